@@ -146,9 +146,13 @@ def classify_landing(landing: DataFrame, loaded_at: str | dt.datetime | None = N
     )
 
 
-def staged_rows(classified: DataFrame, keep_partitions: bool = False) -> DataFrame:
-    """The rows that cast, as the ten contract columns (plus partitions)."""
-    extra = ["year", "month", "day"] if keep_partitions else []
+def staged_rows(classified: DataFrame, keep_partitions: bool = False, carry: list[str] | None = None) -> DataFrame:
+    """The rows that cast, as the ten contract columns.
+
+    ``keep_partitions`` appends the arrival partitions; ``carry`` appends
+    further landing columns, such as a tie-break for changes in one second.
+    """
+    extra = (["year", "month", "day"] if keep_partitions else []) + list(carry or [])
     return classified.filter(F.col("reason").isNull()).select(*STAGED_COLUMNS, *extra)
 
 
@@ -157,9 +161,11 @@ def quarantined_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*LANDING_COLUMNS, "reason", "raw_value")
 
 
-def stage_changes(landing: DataFrame, loaded_at: str | dt.datetime | None = None, keep_partitions: bool = False) -> DataFrame:
+def stage_changes(
+    landing: DataFrame, loaded_at: str | dt.datetime | None = None, keep_partitions: bool = False, carry: list[str] | None = None
+) -> DataFrame:
     """The typed change log of a landing table, quarantined rows left out."""
-    return staged_rows(classify_landing(landing, loaded_at), keep_partitions)
+    return staged_rows(classify_landing(landing, loaded_at), keep_partitions, carry)
 
 
 def cast_failures(landing: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from changeflow.operators import quality, scd, staging
+from changeflow.functions.keys import millis_text, surrogate_key
+from changeflow.operators import history, quality, scd, staging
 from changeflow.session import run_folder, use_utc
 from changeflow.sources.store import TableStore
 from changeflow.sources.tables import read_table
@@ -144,18 +146,43 @@ def scd2_full(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_LO
     return run.store.read("user_scd2")
 
 
+def run_chain(
+    spark: SparkSession, folder: str, first_until: str = FIRST_UNTIL,
+    first_load: str | None = FIRST_LOAD, second_load: str | None = SECOND_LOAD,
+) -> tuple[ModelRun, list[tuple], list[tuple]]:
+    """The model chain twice: a first build on early arrivals, then increments.
+
+    Run 1 stages the rows that arrived before ``first_until`` and builds both
+    dimensions. Run 2 appends staged rows above the log's mark (quarantining
+    late arrivals that do not cast) and upserts both dimensions with the rows
+    above their own marks. Returns the run and the measures after each run.
+    """
+    run = ModelRun.fresh(spark, "chain")
+    store = run.store
+    landing = landing_table(spark, folder)
+    write_staging(run, landing.filter(staging.arrived_before(first_until)), first_load)
+    cdc = store.read("user_cdc")
+    store.replace("user_scd1", scd.scd1(cdc, first_load))
+    store.replace("user_scd2", scd.scd2(cdc, first_load))
+    first = model_measures(run)
+
+    classified = stage_increment(run, landing, second_load)
+    late = staging.quarantined_rows(classified).filter(~staging.arrived_before(first_until))
+    store.append("user_cdc_quarantine", late)
+    cdc = store.read("user_cdc")
+    store.replace("user_scd1", scd.scd1_increment(store.read("user_scd1"), cdc, second_load))
+    store.replace("user_scd2", scd.scd2_increment(store.read("user_scd2"), cdc, second_load))
+    second = model_measures(run, quarantined=store.read("user_cdc_quarantine").count() - first[0][3])
+    return run, first, second
+
+
 def scd1_increment(
     spark: SparkSession, folder: str, first_until: str = FIRST_UNTIL,
     first_load: str | None = FIRST_LOAD, second_load: str | None = SECOND_LOAD,
 ) -> DataFrame:
     """Type 1 after a first build on early arrivals and an upsert above its mark."""
     use_utc(spark)
-    run = ModelRun.fresh(spark, "scd1-increment")
-    landing = landing_table(spark, folder)
-    first = staging.stage_changes(landing.filter(staging.arrived_before(first_until)), first_load)
-    run.store.replace("user_scd1", scd.scd1(first, first_load))
-    everything = staging.stage_changes(landing, second_load)
-    run.store.replace("user_scd1", scd.scd1_increment(run.store.read("user_scd1"), everything, second_load))
+    run, _, _ = run_chain(spark, folder, first_until, first_load, second_load)
     return run.store.read("user_scd1")
 
 
@@ -165,10 +192,186 @@ def scd2_increment(
 ) -> DataFrame:
     """Type 2 after a first build on early arrivals and an upsert above its mark."""
     use_utc(spark)
-    run = ModelRun.fresh(spark, "scd2-increment")
-    landing = landing_table(spark, folder)
-    first = staging.stage_changes(landing.filter(staging.arrived_before(first_until)), first_load)
-    run.store.replace("user_scd2", scd.scd2(first, first_load))
-    everything = staging.stage_changes(landing, second_load)
-    run.store.replace("user_scd2", scd.scd2_increment(run.store.read("user_scd2"), everything, second_load))
+    run, _, _ = run_chain(spark, folder, first_until, first_load, second_load)
     return run.store.read("user_scd2")
+
+
+MEASURE_SCHEMA = (
+    "model string, row_count bigint, current_count bigint, quarantined bigint, "
+    "null_failures bigint, duplicate_keys bigint"
+)
+
+
+def refresh_models_full(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
+    """Stage, build both dimensions from the stored log, then test the log.
+
+    Failing tests are reported in the measures, not raised.
+    """
+    use_utc(spark)
+    run = ModelRun.fresh(spark, "refresh-full")
+    write_staging(run, landing_table(spark, folder), loaded_at)
+    cdc = run.store.read("user_cdc")
+    run.store.replace("user_scd1", scd.scd1(cdc, loaded_at))
+    run.store.replace("user_scd2", scd.scd2(cdc, loaded_at))
+    return spark.createDataFrame(model_measures(run), MEASURE_SCHEMA)
+
+
+def refresh_models_incremental(
+    spark: SparkSession, folder: str, first_until: str = FIRST_UNTIL,
+    first_load: str | None = FIRST_LOAD, second_load: str | None = SECOND_LOAD,
+) -> DataFrame:
+    """The chain twice, with the stored tables' measures after each run."""
+    use_utc(spark)
+    _, first, second = run_chain(spark, folder, first_until, first_load, second_load)
+    rows = [(1, *m) for m in first] + [(2, *m) for m in second]
+    return spark.createDataFrame(rows, "run int, " + MEASURE_SCHEMA)
+
+
+def quality_report(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
+    """The staged log's seven tests with their failing counts."""
+    return quality.quality_report(staged_full(spark, folder, loaded_at))
+
+
+def contract_check(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
+    """Check stand-in outputs against the staging contract before writing them.
+
+    The stand-ins are the staged output unchanged, with an extra column, with
+    a retyped column and with a column missing. Only an output that matches
+    the contract is written; the others are refused.
+    """
+    staged = staged_full(spark, folder, loaded_at)
+    cases = {
+        "ok": staged,
+        "extra": staged.withColumn("note", F.lit(None).cast("string")),
+        "retyped": staged.withColumn("partner_id", F.col("partner_id").cast("string")),
+        "missing": staged.drop("client_name"),
+    }
+    store = TableStore(spark, run_folder(spark, "contract"))
+    for name, df in cases.items():
+        try:
+            quality.enforce_contract(df, staging.STAGING_CONTRACT)
+        except quality.ContractViolation:
+            continue
+        store.replace(f"user_cdc_{name}", df)
+    return quality.contract_report(spark, {n: df.schema for n, df in cases.items()}, staging.STAGING_CONTRACT)
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The change, Type 1 and Type 2 keys of every staged row."""
+    staged = staged_full(spark, folder)
+    return staged.select(
+        "user_id",
+        "updated_at",
+        "user_cdc_id",
+        surrogate_key("user_id").alias("user_scd1_id"),
+        surrogate_key("user_id", millis_text("updated_at")).alias("user_scd2_id"),
+    )
+
+
+def late_rows_skipped(spark: SparkSession, folder: str, first_until: str = FIRST_UNTIL) -> DataFrame:
+    """Landed rows the mark-based increment never stages.
+
+    They arrived on or after ``first_until`` but carry a stamp at or before
+    the mark of the first run.
+    """
+    use_utc(spark)
+    staged = staging.stage_changes(landing_table(spark, folder), FIRST_LOAD, keep_partitions=True)
+    early = staging.arrived_before(first_until)
+    mark = staged.filter(early).agg(F.max("updated_at")).scalar()
+    late = staged.filter(~early & (F.col("updated_at") <= mark))
+    return late.select("user_id", "event_type", "updated_at", "file_path", "year", "month", "day")
+
+
+def increment_vs_full_diff(spark: SparkSession, folder: str, first_until: str = FIRST_UNTIL) -> DataFrame:
+    """Versions on which the incremental Type 2 dimension and a full rebuild disagree."""
+    use_utc(spark)
+    run, _, _ = run_chain(spark, folder, first_until)
+    cols = [c for c in scd.SCD2_COLUMNS if c != "loaded_at"]
+    incremental = run.store.read("user_scd2").select(*cols)
+    full = scd.scd2(staged_full(spark, folder)).select(*cols)
+    return (
+        full.exceptAll(incremental).withColumn("side", F.lit("full_only"))
+        .unionByName(incremental.exceptAll(full).withColumn("side", F.lit("increment_only")))
+        .select("side", *cols)
+    )
+
+
+def scd_consistency_audit(spark: SparkSession, folder: str, first_until: str = FIRST_UNTIL) -> DataFrame:
+    """Problem counts over the incrementally maintained dimensions."""
+    use_utc(spark)
+    run, _, _ = run_chain(spark, folder, first_until)
+    return history.consistency_audit(run.store.read("user_scd1"), run.store.read("user_scd2"))
+
+
+RESTAGE_DAY = "2025-10-05"
+
+
+def restage_partition(
+    spark: SparkSession, folder: str, day: str = RESTAGE_DAY,
+    first_load: str | None = FIRST_LOAD, second_load: str | None = SECOND_LOAD,
+) -> DataFrame:
+    """Rerun staging for one arrival-date partition, replacing only that partition.
+
+    The staged table is stored partitioned by arrival date; the rerun writes
+    with dynamic partition overwrite, so no other partition is rewritten.
+    """
+    use_utc(spark)
+    target = f"{run_folder(spark, 'restage')}/user_cdc"
+    landing = landing_table(spark, folder)
+    staging.stage_changes(landing, first_load, keep_partitions=True).write.partitionBy(
+        "year", "month", "day"
+    ).parquet(target)
+    restage_day(landing, target, day, second_load)
+    return read_partitioned_staging(spark, target)
+
+
+def restage_day(landing: DataFrame, target: str, day: str, loaded_at: str | None) -> None:
+    """Overwrite the staged rows of arrival day ``day`` (``yyyy-MM-dd``) in ``target``."""
+    d = dt.date.fromisoformat(day)
+    one_day = landing.filter(
+        (F.col("year") == f"{d.year:04d}") & (F.col("month") == f"{d.month:02d}") & (F.col("day") == f"{d.day:02d}")
+    )
+    rows = staging.stage_changes(one_day, loaded_at, keep_partitions=True)
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year", "month", "day")
+        .parquet(target)
+    )
+
+
+def read_partitioned_staging(spark: SparkSession, path: str) -> DataFrame:
+    """The date-partitioned staged table, partitions read as zero-padded text."""
+    schema = T.StructType(
+        [*staging.STAGING_CONTRACT.fields, *[T.StructField(c, T.StringType()) for c in ("year", "month", "day")]]
+    )
+    return spark.read.schema(schema).parquet(path)
+
+
+def envelopes_as_landing(envelopes: DataFrame) -> DataFrame:
+    """Envelopes that were never landed, shaped as landing rows.
+
+    They have no landing file, so ``object_key`` (and with it the staged
+    ``file_path``) is NULL; the arrival partitions are the stamp's date.
+    """
+    stamp = F.col("processing_timestamp")
+    return envelopes.withColumns(
+        {
+            "year": F.substring(stamp, 1, 4),
+            "month": F.substring(stamp, 6, 2),
+            "day": F.substring(stamp, 9, 2),
+            "object_key": F.lit(None).cast("string"),
+        }
+    )
+
+
+def history_from_envelopes(envelopes: DataFrame, tie_break: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
+    """Type 2 versions of an envelope feed; ties in one second go to the greatest ``tie_break``."""
+    staged = staging.stage_changes(envelopes_as_landing(envelopes), loaded_at, carry=[tie_break])
+    return scd.scd2(staged, loaded_at, prefer=[tie_break])
+
+
+def current_from_envelopes(envelopes: DataFrame, tie_break: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
+    """Type 1 rows of an envelope feed; ties go to the greatest ``tie_break``."""
+    staged = staging.stage_changes(envelopes_as_landing(envelopes), loaded_at, carry=[tie_break])
+    return scd.scd1(staged, loaded_at, prefer=[tie_break])
