@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -375,3 +376,67 @@ def current_from_envelopes(envelopes: DataFrame, tie_break: str, loaded_at: str
     """Type 1 rows of an envelope feed; ties go to the greatest ``tie_break``."""
     staged = staging.stage_changes(envelopes_as_landing(envelopes), loaded_at, carry=[tie_break])
     return scd.scd1(staged, loaded_at, prefer=[tie_break])
+
+
+# Reference statements in DuckDB SQL over the input tables, used by the tests
+# to check the jobs above row for row. Load times are the jobs' defaults.
+STAGED_CHANGE_LOG_SQL = (Path(__file__).with_name("staged_change_log.sql")).read_text()
+
+_TIE_ORDER = """
+    CASE event_type WHEN 'D' THEN 3 WHEN 'U' THEN 2 WHEN 'I' THEN 1 ELSE 0 END DESC,
+    client_name DESC NULLS LAST, partner_id DESC NULLS LAST, program_id DESC NULLS LAST,
+    program_start_date DESC NULLS LAST, file_path DESC NULLS LAST"""
+
+STAGED_WITH_LOAD_TIME_SQL = f"""
+SELECT *, TIMESTAMP '{FIRST_LOAD}' AS loaded_at FROM ({STAGED_CHANGE_LOG_SQL})
+"""
+
+TYPE1_DIMENSION_SQL = f"""
+WITH staged AS ({STAGED_CHANGE_LOG_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, {_TIE_ORDER}) AS rk
+    FROM staged
+)
+SELECT upper(md5(user_id)) AS user_scd1_id, user_id, event_type, partner_id, program_id,
+       program_start_date, client_name, file_path, updated_at, TIMESTAMP '{FIRST_LOAD}' AS loaded_at
+FROM ranked WHERE rk = 1
+"""
+
+TYPE2_VERSIONS_SQL = f"""
+WITH staged AS ({STAGED_CHANGE_LOG_SQL}),
+collapsed AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id, updated_at ORDER BY {_TIE_ORDER}) AS rk
+        FROM staged
+    ) WHERE rk = 1
+),
+windowed AS (
+    SELECT *, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS next_at FROM collapsed
+)
+SELECT upper(md5(user_id || '|' || strftime(updated_at, '%Y-%m-%d %H:%M:%S.%g'))) AS user_scd2_id,
+       user_id, event_type, partner_id, program_id, program_start_date, client_name,
+       updated_at AS valid_from, coalesce(next_at, TIMESTAMP '9999-12-31 00:00:00') AS valid_to,
+       next_at IS NULL AS is_current, file_path, updated_at, TIMESTAMP '{FIRST_LOAD}' AS loaded_at
+FROM windowed
+"""
+
+QUALITY_TESTS_SQL = f"""
+WITH staged AS ({STAGED_WITH_LOAD_TIME_SQL})
+SELECT 'not_null' AS test, c AS column_name, n AS failures, n = 0 AS passed FROM (
+    SELECT unnest(['user_cdc_id', 'user_id', 'event_type', 'file_path', 'updated_at', 'loaded_at']) AS c,
+           unnest([count(*) FILTER (WHERE user_cdc_id IS NULL), count(*) FILTER (WHERE user_id IS NULL),
+                   count(*) FILTER (WHERE event_type IS NULL), count(*) FILTER (WHERE file_path IS NULL),
+                   count(*) FILTER (WHERE updated_at IS NULL), count(*) FILTER (WHERE loaded_at IS NULL)]) AS n
+    FROM staged
+)
+UNION ALL
+SELECT 'unique', 'user_cdc_id', count(*), count(*) = 0 FROM (
+    SELECT user_cdc_id FROM staged WHERE user_cdc_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+)
+"""
+
+SURROGATE_KEYS_SQL = f"""
+SELECT user_id, updated_at, user_cdc_id, upper(md5(user_id)) AS user_scd1_id,
+       upper(md5(user_id || '|' || strftime(updated_at, '%Y-%m-%d %H:%M:%S.%g'))) AS user_scd2_id
+FROM ({STAGED_CHANGE_LOG_SQL})
+"""
