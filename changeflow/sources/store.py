@@ -9,13 +9,15 @@ immutable parts plus a commit log:
 
 A reader takes the last replaced part and every part appended after it. A
 write that fails leaves an uncommitted part that no reader sees, so the old
-table stays readable until the new one is committed. One writer per table is
-assumed.
+table stays readable until the new one is committed. A write may carry a
+tag, such as a stream's micro-batch id: a write whose tag is already
+committed is skipped, so a replayed micro-batch does not write twice. One
+writer per table is assumed; the commit log is cached by that writer.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +28,18 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("kind", T.StringType()),
         T.StructField("part", T.StringType()),
+        T.StructField("tag", T.StringType()),
     ]
 )
 
+Commit = tuple[int, str, str, str | None]
+
 
 @dataclass
 class TableStore:
     spark: SparkSession
     root: str
+    _log_cache: dict[str, list[Commit]] = field(default_factory=dict, repr=False)
 
     def location(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -41,16 +47,18 @@ class TableStore:
     def _log(self, name: str) -> str:
         return f"{self.location(name)}/_commits"
 
-    def commits(self, name: str) -> list[tuple[int, str, str]]:
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log(name)).collect()
-        except AnalysisException:
-            return []
-        return sorted((r.version, r.kind, r.part) for r in rows)
+    def commits(self, name: str) -> list[Commit]:
+        if name not in self._log_cache:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log(name)).collect()
+            except AnalysisException:
+                rows = []
+            self._log_cache[name] = sorted((r.version, r.kind, r.part, r.tag) for r in rows)
+        return self._log_cache[name]
 
     def parts(self, name: str) -> list[str]:
         live: list[str] = []
-        for _, kind, part in self.commits(name):
+        for _, kind, part, _ in self.commits(name):
             if kind == "replace":
                 live = [part]
             else:
@@ -60,28 +68,39 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.parts(name))
 
+    def has_tag(self, name: str, tag: str) -> bool:
+        return any(c[3] == tag for c in self.commits(name))
+
     def read(self, name: str) -> DataFrame:
         parts = self.parts(name)
         if not parts:
             raise LookupError(f"table {name} has no committed data")
         return self.spark.read.parquet(*parts)
 
-    def _write(self, name: str, df: DataFrame, kind: str, partition_by: list[str] | None) -> str:
+    def _write(self, name: str, df: DataFrame, kind: str, partition_by: list[str] | None, tag: str | None) -> str | None:
+        if tag is not None and self.has_tag(name, tag):
+            return None
         history = self.commits(name)
         version = (history[-1][0] + 1) if history else 1
         part = f"{self.location(name)}/v{version:06d}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(part)
-        commit = self.spark.createDataFrame([(version, kind, part)], COMMIT_SCHEMA)
+        commit = self.spark.createDataFrame([(version, kind, part, tag)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._log(name))
+        self._log_cache[name] = [*history, (version, kind, part, tag)]
         return part
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def compact(self, name: str, max_parts: int = 32) -> None:
+        """Rewrite a table whose appends have piled up as one replaced part."""
+        if len(self.parts(name)) > max_parts:
+            self.replace(name, self.read(name))
+
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None) -> str | None:
         """Write ``df`` as the whole table; readers switch on commit."""
-        return self._write(name, df, "replace", partition_by)
+        return self._write(name, df, "replace", partition_by, tag)
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None) -> str | None:
         """Add ``df`` to the table without rewriting existing parts."""
-        return self._write(name, df, "append", partition_by)
+        return self._write(name, df, "append", partition_by, tag)
