@@ -76,25 +76,26 @@ def contract_report(spark: SparkSession, cases: dict[str, T.StructType], contrac
 
 
 def quality_counts(staged: DataFrame) -> dict[str, object]:
-    """The staged log's test measures as one small aggregate row."""
-    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL_COLUMNS]
-    any_null = F.count_if(F.greatest(*[F.col(c).isNull().cast("int") for c in NOT_NULL_COLUMNS]) == 1)
-    row = staged.agg(F.count(F.lit(1)).alias("rows"), any_null.alias("any_null"), *nulls).first()
-    dupes = duplicate_key_count(staged, UNIQUE_COLUMN)
-    out = row.asDict()
-    out["duplicate_keys"] = dupes
-    return out
-
-
-def duplicate_key_count(df: DataFrame, key: str) -> int:
-    """Distinct non-NULL key values that occur on more than one row."""
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .filter(F.col("count") > 1)
-        .count()
+    """The staged log's test measures, in one aggregation job.
+
+    Rows are first counted per change key (with their NULL counts), a hash
+    aggregate with map-side partial aggregation, and the per-key counts are
+    then summed into one row.
+    """
+    flags = {c: F.col(c).isNull().cast("bigint") for c in NOT_NULL_COLUMNS}
+    any_null = F.greatest(*flags.values())
+    per_key = staged.groupBy(UNIQUE_COLUMN).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(any_null).alias("_any_null"),
+        *[F.sum(flag).alias(f"_null_{c}") for c, flag in flags.items()],
     )
+    row = per_key.agg(
+        F.sum("_n").alias("rows"),
+        F.sum("_any_null").alias("any_null"),
+        F.count_if(F.col(UNIQUE_COLUMN).isNotNull() & (F.col("_n") > 1)).alias("duplicate_keys"),
+        *[F.sum(f"_null_{c}").alias(c) for c in NOT_NULL_COLUMNS],
+    ).first()
+    return {k: (0 if v is None else v) for k, v in row.asDict().items()}
 
 
 def quality_report(staged: DataFrame) -> DataFrame:

@@ -72,15 +72,31 @@ def parse_attributes(df: DataFrame, attributes: str = "user_attributes", stamp:
     Adds ``partner_id``, ``program_id``, ``program_start_date``,
     ``client_name``, ``updated_at``, ``reason`` (NULL when the row casts) and
     ``raw_value`` (the offending text).
+
+    The attribute JSON is parsed once into a variant, and the raw values are
+    produced by a one-row generator. A later filter on ``reason`` then cannot
+    be pushed below the parse and inline it into every reference, which
+    would parse the same text once per check.
     """
-    v = F.try_parse_json(F.col(attributes))
-    with_raw = df.withColumn("_v", v).withColumns(
-        {
-            "_raw_partner": _raw_json(F.col("_v"), "partner_id"),
-            "_raw_program": _raw_json(F.col("_v"), "program_id"),
-            "_raw_date": _raw_json(F.col("_v"), "program_start_date"),
-            "_ts": F.try_to_timestamp(F.col(stamp), F.lit(STAMP_PATTERN)).cast("timestamp_ntz"),
-        }
+    v = F.col("_v")
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(attributes))).select(
+        *df.columns,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col(attributes).isNotNull() & v.isNull(),
+                    _raw_json(v, "partner_id"),
+                    _raw_json(v, "program_id"),
+                    _raw_json(v, "program_start_date"),
+                    F.try_variant_get(v, "$.program_start_date", "string"),
+                    F.try_variant_get(v, "$.client_name", "string"),
+                    F.try_to_timestamp(F.col(stamp), F.lit(STAMP_PATTERN)).cast("timestamp_ntz"),
+                ).cast(
+                    "struct<_bad_json: boolean, _raw_partner: string, _raw_program: string, _raw_date: string,"
+                    " _date_text: string, client_name: string, updated_at: timestamp_ntz>"
+                )
+            )
+        ),
     )
 
     def int_value(raw: str) -> Column:
@@ -93,20 +109,17 @@ def parse_attributes(df: DataFrame, attributes: str = "user_attributes", stamp:
     def missing(raw: str) -> Column:
         return F.col(raw).isNull() | (F.col(raw) == "null")
 
-    date_text = F.try_variant_get(F.col("_v"), "$.program_start_date", "string")
-    typed = with_raw.withColumns(
+    typed = parsed.withColumns(
         {
             "partner_id": int_value("_raw_partner"),
             "program_id": int_value("_raw_program"),
             "program_start_date": F.when(
-                F.col("_raw_date").startswith('"'), F.try_to_date(date_text, DATE_PATTERN)
+                F.col("_raw_date").startswith('"'), F.try_to_date(F.col("_date_text"), DATE_PATTERN)
             ),
-            "client_name": F.try_variant_get(F.col("_v"), "$.client_name", "string"),
-            "updated_at": F.col("_ts"),
         }
     )
-    bad_json = F.col(attributes).isNotNull() & F.col("_v").isNull()
-    bad_ts = F.col("_ts").isNull()
+    bad_json = F.col("_bad_json")
+    bad_ts = F.col("updated_at").isNull()
     bad_partner = ~missing("_raw_partner") & F.col("partner_id").isNull()
     bad_program = ~missing("_raw_program") & F.col("program_id").isNull()
     bad_date = ~missing("_raw_date") & F.col("program_start_date").isNull()
@@ -125,7 +138,7 @@ def parse_attributes(df: DataFrame, attributes: str = "user_attributes", stamp:
         .when(bad_date, F.col("_raw_date"))
     )
     return typed.withColumns({"reason": reason, "raw_value": raw_value}).drop(
-        "_v", "_raw_partner", "_raw_program", "_raw_date", "_ts"
+        "_bad_json", "_raw_partner", "_raw_program", "_raw_date", "_date_text"
     )
 
 

@@ -177,24 +177,43 @@ def run_chain(
     return run, first, second
 
 
+def _increment_dimension(
+    spark: SparkSession, folder: str, name: str, build, increment,
+    first_until: str, first_load: str | None, second_load: str | None,
+) -> DataFrame:
+    """Build dimension ``name`` on early arrivals, then upsert it above its mark."""
+    use_utc(spark)
+    run = ModelRun.fresh(spark, name.replace("_", "-"))
+    landing = landing_table(spark, folder)
+    first = staging.stage_changes(landing.filter(staging.arrived_before(first_until)), first_load)
+    run.store.replace(name, build(first, first_load))
+    everything = staging.stage_changes(landing, second_load)
+    run.store.replace(name, increment(run.store.read(name), everything, second_load))
+    return run.store.read(name)
+
+
 def scd1_increment(
     spark: SparkSession, folder: str, first_until: str = FIRST_UNTIL,
     first_load: str | None = FIRST_LOAD, second_load: str | None = SECOND_LOAD,
 ) -> DataFrame:
-    """Type 1 after a first build on early arrivals and an upsert above its mark."""
-    use_utc(spark)
-    run, _, _ = run_chain(spark, folder, first_until, first_load, second_load)
-    return run.store.read("user_scd1")
+    """Type 1 after a first build on early arrivals and an upsert above its mark.
+
+    The upsert is written as a new table version, so the first version stays
+    readable until it is committed.
+    """
+    return _increment_dimension(spark, folder, "user_scd1", scd.scd1, scd.scd1_increment, first_until, first_load, second_load)
 
 
 def scd2_increment(
     spark: SparkSession, folder: str, first_until: str = FIRST_UNTIL,
     first_load: str | None = FIRST_LOAD, second_load: str | None = SECOND_LOAD,
 ) -> DataFrame:
-    """Type 2 after a first build on early arrivals and an upsert above its mark."""
-    use_utc(spark)
-    run, _, _ = run_chain(spark, folder, first_until, first_load, second_load)
-    return run.store.read("user_scd2")
+    """Type 2 after a first build on early arrivals and an upsert above its mark.
+
+    The upsert is written as a new table version, so the first version stays
+    readable until it is committed.
+    """
+    return _increment_dimension(spark, folder, "user_scd2", scd.scd2, scd.scd2_increment, first_until, first_load, second_load)
 
 
 MEASURE_SCHEMA = (
