@@ -175,3 +175,42 @@ def convert_landing(spark: SparkSession, json_path: str, parquet_path: str, erro
     landing.write_parquet_landing(good, parquet_path)
     landing.write_error_lines(bad, error_path)
     return landing.read_parquet_landing(spark, parquet_path, with_file=False)
+
+
+# Reference statements in DuckDB SQL over the input tables, used by the tests
+# to check the jobs above row for row.
+_FIRST_ATTEMPT_RECORDS = """
+    SELECT DISTINCT r.batch_id, r.record_pos, r.shard_id, r.approx_created_at, i.invoked_at,
+           (epoch_us(i.invoked_at) - epoch_us(r.approx_created_at)) / 1e6 AS lag
+    FROM change_records r JOIN invocations i USING (batch_id) WHERE i.attempt = 1
+"""
+
+DEDUPE_CHANGE_RECORDS_SQL = """
+SELECT event_id, batch_id, record_pos, event_name, approx_created_at, sequence_number, shard_id, keys, new_image, old_image, size_bytes
+FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY event_id ORDER BY i.invoked_at, r.batch_id, r.record_pos) AS rn
+    FROM change_records r JOIN invocations i USING (batch_id)
+) WHERE rn = 1
+"""
+
+REDELIVERED_RECORDS_SQL = """
+SELECT event_id, count(DISTINCT batch_id) AS deliveries, arg_min(batch_id, (invoked_at, batch_id)) AS first_batch_id,
+       max(invoked_at) AS last_invoked_at
+FROM change_records JOIN invocations USING (batch_id)
+GROUP BY event_id HAVING count(DISTINCT batch_id) >= 2
+"""
+
+DELIVERY_LAG_BY_DAY_SQL = f"""
+SELECT approx_created_at::DATE AS change_date, shard_id, count(*) AS records, avg(lag) AS mean_lag_s,
+       max(lag) AS max_lag_s, count(*) FILTER (WHERE lag > 3600) AS late_records
+FROM ({_FIRST_ATTEMPT_RECORDS}) GROUP BY ALL
+"""
+
+SHARD_THROUGHPUT_BY_HOUR_SQL = """
+WITH b AS (
+    SELECT i.batch_id, i.shard_id, date_trunc('hour', i.invoked_at) AS hour,
+           (SELECT count(DISTINCT r.record_pos) FROM change_records r WHERE r.batch_id = i.batch_id) AS n
+    FROM invocations i WHERE i.attempt = 1
+)
+SELECT shard_id, hour, count(*) AS batches, sum(n) AS records, max(n) AS max_batch FROM b GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import documents, history, landing_profile, staging
 from changeflow.operators.scd import upsert
+from changeflow.plans import models as models_sql
 from changeflow.plans.models import landing_table, scd1_full_rows, scd2_full_versions, staged_full
 from changeflow.session import run_folder, use_utc
 from changeflow.sources.store import TableStore
@@ -150,3 +151,190 @@ def export_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents.write_csv_export(setting_docs(spark, folder), target)
     return documents.read_csv_export(spark, target)
 
+
+
+# Reference statements in DuckDB SQL over the input tables, used by the tests
+# to check the jobs above row for row.
+_VERSIONS = f"WITH versions AS ({models_sql.TYPE2_VERSIONS_SQL})"
+_CURRENT = f"WITH current AS ({models_sql.TYPE1_DIMENSION_SQL})"
+_STAGED = f"WITH staged AS ({models_sql.STAGED_CHANGE_LOG_SQL})"
+_ARRIVAL = "make_date(year::INT, month::INT, day::INT)"
+
+DAILY_CHANGE_COUNTS_SQL = f"""
+SELECT {_ARRIVAL} AS arrival_date, cdc_type, count(*) AS rows, count(DISTINCT user_id) AS users
+FROM landed_changes GROUP BY ALL
+"""
+
+DELETED_USERS_SQL = f"""{_VERSIONS}
+SELECT c.user_id, c.valid_from AS deleted_at,
+       (SELECT arg_max_null(v.partner_id, v.valid_from) FROM versions v WHERE v.user_id = c.user_id AND v.event_type <> 'D') AS last_partner_id,
+       (SELECT count(*) FROM versions v WHERE v.user_id = c.user_id) AS versions
+FROM versions c WHERE c.is_current AND c.event_type = 'D'
+"""
+
+REINSERTED_USERS_SQL = f"""{_VERSIONS}
+SELECT user_id, prev_from AS deleted_at, valid_from AS reinserted_at,
+       (epoch(valid_from) - epoch(prev_from))::BIGINT AS gap_seconds
+FROM (
+    SELECT *, lag(event_type) OVER w AS prev_type, lag(valid_from) OVER w AS prev_from
+    FROM versions WINDOW w AS (PARTITION BY user_id ORDER BY valid_from)
+) WHERE event_type = 'I' AND prev_type = 'D'
+"""
+
+PARTNER_TRANSITIONS_SQL = f"""{_VERSIONS}
+SELECT from_partner_id, to_partner_id, count(*) AS moves, count(DISTINCT user_id) AS users
+FROM (
+    SELECT user_id, partner_id AS to_partner_id,
+           lag(partner_id) OVER (PARTITION BY user_id ORDER BY valid_from) AS from_partner_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY valid_from) AS rn
+    FROM versions WHERE event_type <> 'D'
+) WHERE rn > 1 AND from_partner_id IS DISTINCT FROM to_partner_id
+GROUP BY ALL
+"""
+
+ATTRIBUTE_CHURN_SQL = f"""{_VERSIONS},
+pairs AS (
+    SELECT user_id,
+           partner_id IS DISTINCT FROM lag(partner_id) OVER w AS c_partner_id,
+           program_id IS DISTINCT FROM lag(program_id) OVER w AS c_program_id,
+           program_start_date IS DISTINCT FROM lag(program_start_date) OVER w AS c_program_start_date,
+           client_name IS DISTINCT FROM lag(client_name) OVER w AS c_client_name,
+           row_number() OVER w AS rn
+    FROM versions WINDOW w AS (PARTITION BY user_id ORDER BY valid_from)
+)
+SELECT a.attribute, count(*) FILTER (WHERE a.changed) AS changes, count(DISTINCT user_id) FILTER (WHERE a.changed) AS users
+FROM pairs, LATERAL (VALUES ('partner_id', c_partner_id), ('program_id', c_program_id),
+                            ('program_start_date', c_program_start_date), ('client_name', c_client_name)) a(attribute, changed)
+WHERE rn > 1 GROUP BY ALL
+"""
+
+POINT_IN_TIME_SQL = f"""{_VERSIONS}
+SELECT user_id, partner_id, program_id, program_start_date, client_name, valid_from FROM versions
+WHERE valid_from <= TIMESTAMP '{SNAPSHOT_AT}' AND TIMESTAMP '{SNAPSHOT_AT}' < valid_to AND event_type <> 'D'
+"""
+
+CHANGED_USERS_BETWEEN_SQL = f"""{_VERSIONS}
+SELECT user_id,
+       count(*) FILTER (WHERE valid_from >= TIMESTAMP '{WINDOW_START}' AND valid_from < TIMESTAMP '{WINDOW_END}') AS changes,
+       arg_max(event_type, valid_from) FILTER (WHERE valid_from < TIMESTAMP '{WINDOW_START}' AND TIMESTAMP '{WINDOW_START}' <= valid_to) AS type_before,
+       arg_max(event_type, valid_from) FILTER (WHERE valid_from < TIMESTAMP '{WINDOW_END}') AS type_after,
+       arg_max_null(partner_id, valid_from) FILTER (WHERE valid_from < TIMESTAMP '{WINDOW_END}') AS partner_after
+FROM versions GROUP BY user_id HAVING changes > 0
+"""
+
+LIFECYCLE_SUMMARY_SQL = f"""{_VERSIONS}
+SELECT user_id, min(valid_from) AS first_seen, max(valid_from) AS last_change, count(*) AS versions,
+       count(*) FILTER (WHERE event_type = 'D') AS deletes, count(DISTINCT partner_id) AS partners,
+       coalesce(bool_or(is_current AND event_type = 'D'), false) AS is_deleted
+FROM versions GROUP BY user_id
+"""
+
+CURRENT_USERS_BY_PARTNER_SQL = f"""{_CURRENT}
+SELECT partner_id, client_name, count(*) AS users FROM current WHERE event_type <> 'D' GROUP BY ALL
+"""
+
+PROGRAM_START_COHORTS_SQL = f"""{_CURRENT}
+SELECT program_id, date_trunc('month', program_start_date)::DATE AS start_month, count(*) AS users
+FROM current WHERE event_type <> 'D' GROUP BY ALL
+"""
+
+TOP_CHANGED_USERS_SQL = f"""{_STAGED}
+SELECT rank::INT, user_id, changes, changes / (SELECT count(*) FROM staged) AS share FROM (
+    SELECT user_id, count(*) AS changes, row_number() OVER (ORDER BY count(*) DESC, user_id) AS rank
+    FROM staged GROUP BY user_id
+) WHERE rank <= 20
+"""
+
+TIES_PER_SECOND_SQL = f"""{_STAGED}
+SELECT user_id, updated_at, count(*) AS rows, list_sort(list_distinct(list(event_type))) AS event_types,
+       count(DISTINCT (event_type, partner_id, program_id, program_start_date, client_name)) AS distinct_rows
+FROM staged GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LANDING_FILE_STATS_SQL = """
+WITH f AS (
+    SELECT object_key, max(year) AS year, max(month) AS month, max(day) AS day, count(*) AS rows,
+           count(DISTINCT user_id) AS users, min(processing_timestamp) AS min_stamp, max(processing_timestamp) AS max_stamp
+    FROM landed_changes GROUP BY object_key
+), n AS (
+    SELECT object_key, count(DISTINCT notice_id) AS notices, arg_min(size_bytes, (event_time, notice_id)) AS size_bytes
+    FROM object_events GROUP BY object_key
+)
+SELECT f.*, coalesce(n.notices, 0) AS notices, n.size_bytes FROM f LEFT JOIN n USING (object_key)
+"""
+
+PARTITIONS_TO_REFRESH_SQL = f"""
+SELECT regexp_extract(object_key, '(?:^|/)year=([^/]+)/', 1) AS year,
+       regexp_extract(object_key, '(?:^|/)month=([^/]+)/', 1) AS month,
+       regexp_extract(object_key, '(?:^|/)day=([^/]+)/', 1) AS day,
+       count(DISTINCT object_key) AS new_files, min(event_time) AS first_notice
+FROM object_events
+WHERE event_time >= TIMESTAMP '{REFRESH_SINCE}' AND starts_with(object_key, 'landing/parquet/') AND ends_with(object_key, '.parquet')
+GROUP BY ALL
+"""
+
+DUPLICATE_NOTICES_SQL = """
+SELECT notice_id, max(object_key) AS object_key, max(event_time) AS event_time, count(*) AS copies
+FROM object_events GROUP BY notice_id HAVING count(*) >= 2
+"""
+
+DOCUMENT_CHANGE_COUNTS_SQL = """
+SELECT captured_at::DATE AS capture_date, op, count(*) AS rows, count(DISTINCT _id) AS documents
+FROM setting_docs GROUP BY ALL
+"""
+
+DOCUMENT_CURRENT_STATE_SQL = """
+SELECT _id, _doc, op, captured_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY captured_at DESC, (op = 'D') DESC NULLS LAST, _doc DESC) AS rn
+    FROM setting_docs
+) WHERE rn = 1 AND op IS DISTINCT FROM 'D'
+"""
+
+UPSERT_BY_KEY_SQL = """
+WITH delta AS (
+    SELECT _id, _doc, op, captured_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY _id ORDER BY captured_at DESC, (op = 'D') DESC, _doc DESC) AS rn
+        FROM setting_docs WHERE op IS NOT NULL
+    ) WHERE rn = 1
+), target AS (SELECT DISTINCT _id, _doc, op, captured_at FROM setting_docs WHERE op IS NULL)
+SELECT * FROM delta UNION ALL SELECT * FROM target WHERE _id NOT IN (SELECT _id FROM delta)
+"""
+
+ATTRIBUTE_CAST_FAILURES_SQL = """
+WITH a AS (
+    SELECT *, json_valid(user_attributes) AS ok_json,
+           try_strptime(processing_timestamp, '%Y-%m-%d %H:%M:%S') AS ts
+    FROM landed_changes
+), v AS (
+    SELECT *,
+        CASE WHEN ok_json THEN user_attributes::JSON -> '$."partner_id"' END AS pj,
+        CASE WHEN ok_json THEN user_attributes::JSON -> '$."program_id"' END AS gj,
+        CASE WHEN ok_json THEN user_attributes::JSON -> '$."program_start_date"' END AS dj
+    FROM a
+), c AS (
+    SELECT *,
+        pj IS NOT NULL AND json_type(pj) <> 'NULL' AND NOT coalesce(
+            (json_type(pj) IN ('UBIGINT', 'BIGINT') AND TRY_CAST(pj::VARCHAR AS INTEGER) IS NOT NULL)
+            OR (json_type(pj) = 'VARCHAR' AND regexp_full_match(pj ->> '$', '[0-9]+') AND TRY_CAST(pj ->> '$' AS INTEGER) IS NOT NULL), false) AS bad_p,
+        gj IS NOT NULL AND json_type(gj) <> 'NULL' AND NOT coalesce(
+            (json_type(gj) IN ('UBIGINT', 'BIGINT') AND TRY_CAST(gj::VARCHAR AS INTEGER) IS NOT NULL)
+            OR (json_type(gj) = 'VARCHAR' AND regexp_full_match(gj ->> '$', '[0-9]+') AND TRY_CAST(gj ->> '$' AS INTEGER) IS NOT NULL), false) AS bad_g,
+        dj IS NOT NULL AND json_type(dj) <> 'NULL' AND NOT coalesce(
+            json_type(dj) = 'VARCHAR' AND regexp_full_match(dj ->> '$', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            AND try_strptime(dj ->> '$', '%Y-%m-%d') IS NOT NULL, false) AS bad_d
+    FROM v
+), r AS (
+    SELECT *, CASE
+        WHEN user_attributes IS NOT NULL AND NOT ok_json THEN 'bad_json'
+        WHEN ts IS NULL THEN 'bad_timestamp'
+        WHEN bad_p THEN 'bad_partner_id'
+        WHEN bad_g THEN 'bad_program_id'
+        WHEN bad_d THEN 'bad_program_start_date' END AS reason
+    FROM c
+)
+SELECT user_id, processing_timestamp, object_key, reason,
+       CASE reason WHEN 'bad_json' THEN user_attributes WHEN 'bad_timestamp' THEN processing_timestamp
+                   WHEN 'bad_partner_id' THEN pj::VARCHAR WHEN 'bad_program_id' THEN gj::VARCHAR
+                   ELSE dj::VARCHAR END AS raw_value
+FROM r WHERE reason IS NOT NULL
+"""

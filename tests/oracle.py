@@ -21,7 +21,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v, digits: int):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, digits)
+        return None if math.isnan(v) else float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
