@@ -17,7 +17,9 @@ DOC_COLUMNS = ["_id", "_doc", "op", "captured_at"]
 EXPORT_SCHEMA = T.StructType([T.StructField("_id", T.StringType()), T.StructField("_doc", T.StringType())])
 
 # CSV dialect of the export: quoted only when needed, quotes doubled, UTF-8,
-# gzip, no header, and values written without trimming.
+# gzip, no header, and values kept without trimming. An empty text is written
+# as "". Ids and documents are never NULL, so the reader maps no text to NULL
+# (its NULL marker is a NUL character) and empty text reads back as empty.
 CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -26,8 +28,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def _latest_struct() -> F.Column:
@@ -88,7 +91,7 @@ def write_csv_export(docs: DataFrame, folder: str) -> None:
     (
         docs.select("_id", "_doc")
         .write.mode("errorifexists")
-        .options(**CSV_OPTIONS)
+        .options(**CSV_WRITE_OPTIONS)
         .option("compression", "gzip")
         .csv(folder)
     )
@@ -98,7 +101,7 @@ def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export back with the same dialect; values may span lines."""
     return (
         spark.read.schema(EXPORT_SCHEMA)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(folder)
