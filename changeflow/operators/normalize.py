@@ -31,8 +31,12 @@ def cdc_type(event_name: Column | str) -> Column:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (batch_id, record_pos); rows sharing the pair are copies."""
-    return records.dropDuplicates(["batch_id", "record_pos"])
+    """One row per (batch_id, record_pos).
+
+    Rows sharing the pair are exact copies, so a plain ``distinct`` (a hash
+    aggregate on the row, reduced map-side) removes them.
+    """
+    return records.distinct()
 
 
 def date_partitions(ts: Column | str) -> list[Column]:
@@ -62,10 +66,9 @@ def classify_changes(records: DataFrame, invocations: DataFrame, key: str = "use
     decoded chosen image) and the date partitions of the stamp.
     """
     recs = distinct_records(records)
-    stamped = recs.join(batch_stamps(invocations), "batch_id", "inner")
-    parts = envelope_parts("new_image", "keys", key)
+    decoded = recs.withColumn("_env", envelope_parts("new_image", "keys", key))
     return (
-        stamped.withColumn("_env", parts)
+        decoded.join(batch_stamps(invocations), "batch_id", "inner")
         .select(
             *recs.columns,
             F.col("_env.status").alias("status"),

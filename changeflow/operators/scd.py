@@ -60,17 +60,30 @@ def latest_per_key(staged: DataFrame, key: str = "user_id", prefer: list[str] |
     return best.select(key, *[F.col("_w")[c].alias(c) for c in cols if c != "_rank"])
 
 
-def collapse_ties(staged: DataFrame, key: str = "user_id", ts: str = "updated_at", prefer: list[str] | None = None) -> DataFrame:
-    """One row per (key, time): the winner among rows tied at that time."""
+def collapse_ties(
+    staged: DataFrame, key: str = "user_id", ts: str = "updated_at", prefer: list[str] | None = None,
+    carry: list[str] | None = None,
+) -> DataFrame:
+    """One row per (key, time): the winner among rows tied at that time.
+
+    ``carry`` names further grouping columns that depend on (key, time) only,
+    such as a time bucket, so they survive the aggregation.
+    """
     prefer = prefer or []
+    carry = carry or []
     cols = [*prefer, "_rank", "client_name", "partner_id", "program_id", "program_start_date", "file_path", "event_type"]
     packed = F.struct(
         *[F.col(c) for c in prefer], type_rank().alias("_rank"),
         F.col("client_name"), F.col("partner_id"), F.col("program_id"), F.col("program_start_date"),
         F.col("file_path"), F.col("event_type"),
     )
-    best = staged.groupBy(key, ts).agg(F.max(packed).alias("_w"))
-    return best.select(key, ts, *[F.col("_w")[c].alias(c) for c in cols if c != "_rank"])
+    best = staged.groupBy(key, *carry, ts).agg(F.max(packed).alias("_w"))
+    return best.select(key, *carry, ts, *[F.col("_w")[c].alias(c) for c in cols if c != "_rank"])
+
+
+def time_bucket(ts: str, bucket: str = "hour") -> Column:
+    """The bucket of a time that splits one key's rows into bounded groups."""
+    return F.date_trunc(bucket, F.col(ts)).cast("timestamp_ntz")
 
 
 def next_in_group(df: DataFrame, key: str, ts: str, out: str = "next_ts", bucket: str = "hour") -> DataFrame:
@@ -78,18 +91,21 @@ def next_in_group(df: DataFrame, key: str, ts: str, out: str = "next_ts", bucket
 
     Rows are windowed per (key, ``bucket`` of ts), so no window partition holds
     more than one bucket of one key. The last row of a bucket takes the first
-    time of the key's next non-empty bucket from a per-(key, bucket) summary.
+    time of the key's next non-empty bucket from a per-(key, bucket) summary,
+    whose window per key holds one row per bucket. If ``df`` already has a
+    ``_bucket`` column (and is partitioned by key and it), that one is used.
     """
-    b = F.date_trunc(bucket, F.col(ts)).alias("_bucket")
-    with_b = df.withColumn("_bucket", b)
+    with_b = df if "_bucket" in df.columns else df.withColumn("_bucket", time_bucket(ts, bucket))
     inner = Window.partitionBy(key, "_bucket").orderBy(ts)
-    local = with_b.withColumn("_next_local", F.lead(ts).over(inner))
-    firsts = with_b.groupBy(key, "_bucket").agg(F.min(ts).alias("_first"))
+    local = with_b.withColumns(
+        {"_next_local": F.lead(ts).over(inner), "_first_in_bucket": F.row_number().over(inner) == 1}
+    )
+    firsts = local.filter("_first_in_bucket").select(key, "_bucket", F.col(ts).alias("_first"))
     per_key = Window.partitionBy(key).orderBy("_bucket")
     following = firsts.select(key, "_bucket", F.lead("_first").over(per_key).alias("_next_bucket_first"))
     joined = local.join(following, [key, "_bucket"], "left")
     return joined.withColumn(out, F.coalesce("_next_local", "_next_bucket_first")).drop(
-        "_bucket", "_next_local", "_next_bucket_first"
+        "_bucket", "_next_local", "_next_bucket_first", "_first_in_bucket"
     )
 
 
@@ -117,9 +133,19 @@ def versions(collapsed: DataFrame, loaded_at: str | dt.datetime | None = None, b
     )
 
 
+def collapse_for_versions(staged: DataFrame, prefer: list[str] | None = None, bucket: str = "hour") -> DataFrame:
+    """Changes unique per (user, time), partitioned by (user, time bucket).
+
+    Staged rows are shuffled once, by user and bucket; the tie collapse and
+    the version window then both run on that partitioning.
+    """
+    spread = staged.withColumn("_bucket", time_bucket("updated_at", bucket)).repartition("user_id", "_bucket")
+    return collapse_ties(spread, prefer=prefer, carry=["_bucket"])
+
+
 def scd2(staged: DataFrame, loaded_at: str | dt.datetime | None = None, prefer: list[str] | None = None, bucket: str = "hour") -> DataFrame:
     """Type 2 dimension: every change a version with validity and a current flag."""
-    return versions(collapse_ties(staged, prefer=prefer), loaded_at, bucket)
+    return versions(collapse_for_versions(staged, prefer, bucket), loaded_at, bucket)
 
 
 def upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
@@ -148,7 +174,7 @@ def scd2_increment(target: DataFrame, staged: DataFrame, loaded_at: str | dt.dat
     The result is the target upserted on ``user_scd2_id``.
     """
     mark = target.agg(F.max("updated_at")).scalar()
-    new = collapse_ties(newer_than(staged, mark))
+    new = collapse_for_versions(newer_than(staged, mark), bucket=bucket)
     new_versions = versions(new, loaded_at, bucket)
     first_new = new.groupBy("user_id").agg(F.min("updated_at").alias("_first_new"))
     closing = (
