@@ -106,3 +106,10 @@ def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(folder)
     )
+
+
+def read_document_dump(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON Lines dump of a collection: ``_id`` (its ``$oid`` or plain id) and ``_doc``."""
+    lines = spark.read.text(path).withColumnRenamed("value", "_doc")
+    oid = F.coalesce(F.get_json_object("_doc", "$._id.$oid"), F.get_json_object("_doc", "$._id"))
+    return lines.select(oid.alias("_id"), "_doc")

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.operators import documents, history, landing_profile, staging
+from changeflow.operators import documents, history, landing_profile, put_requests, staging
 from changeflow.operators.scd import upsert
 from changeflow.plans import models as models_sql
 from changeflow.plans.models import landing_table, scd1_full_rows, scd2_full_versions, staged_full
@@ -145,6 +145,17 @@ def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("documents")
 
 
+def put_requests_for_current_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Current, not deleted users as type-tagged batch write requests.
+
+    The Type 1 rows are encoded as items of the ``user`` table, ids as text,
+    at most 25 put requests per request.
+    """
+    current = scd1_full_rows(spark, folder).filter("event_type != 'D'")
+    users = current.select("user_id", "program_start_date", "partner_id", "program_id", "client_name")
+    return put_requests.to_put_requests(users, "user", "user_id", as_text=["partner_id", "program_id"])
+
+
 def export_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Export ``_id`` and ``_doc`` as gzip CSV and return the rows read back."""
     target = f"{run_folder(spark, 'export')}/documents"
