@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.operators.scd import ATTRIBUTES, next_in_group
+from changeflow.operators.scd import ATTRIBUTES, next_in_group, time_bucket
 
 
 def _ts(value: str | dt.datetime) -> Column:
@@ -179,36 +179,54 @@ def ties_per_second(staged: DataFrame) -> DataFrame:
     return agg.filter(F.col("rows") >= 2)
 
 
-def consistency_audit(scd1_rows: DataFrame, versions: DataFrame) -> DataFrame:
+def starts_before(versions: DataFrame, queries: DataFrame, bucket: str = "hour") -> DataFrame:
+    """For each query (``user_id``, ``_t``, ``_qid``): how many of the user's
+    versions start strictly before ``_t``, as ``_before``.
+
+    Starts and queries are counted per (user, time bucket) with a running
+    sum, and earlier buckets are added from a per-(user, bucket) summary, so
+    no window holds more than one bucket of one user.
+    """
+    starts = versions.select("user_id", F.col("valid_from").alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_qid"))
+    asks = queries.select("user_id", "_t", F.lit(0).alias("_kind"), "_qid")
+    events = starts.unionByName(asks).withColumn("_b", time_bucket("_t", bucket))
+    inside = Window.partitionBy("user_id", "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = events.withColumn("_in", F.sum("_kind").over(inside))
+    totals = events.groupBy("user_id", "_b").agg(F.sum("_kind").alias("_n"))
+    earlier = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select("user_id", "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_prefix"))
+    answered = running.filter(F.col("_kind") == 0).join(prefix, ["user_id", "_b"], "inner")
+    return answered.select("_qid", (F.col("_in") + F.col("_prefix")).alias("_before"))
+
+
+def consistency_audit(scd1_rows: DataFrame, versions: DataFrame, bucket: str = "hour") -> DataFrame:
     """One row of problem counts over a pair of maintained dimensions.
 
-    ``gaps`` compares each version's end with its successor's start in
-    start order; ``overlaps`` counts intersecting version pairs exactly, as
-    the sum over versions of the later-starting versions that begin before
-    it ends.
+    ``gaps`` compares each version's end with its successor's start in start
+    order. ``overlaps`` counts intersecting version pairs exactly: a pair
+    intersects when the later version starts before the earlier one ends, so
+    each version contributes the versions that start inside its interval.
+    Both use time buckets, so a hot user is split over many tasks.
     """
     per_user = versions.groupBy("user_id").agg(F.count_if("is_current").alias("_current"))
-    users = per_user.agg(
-        F.count(F.lit(1)).alias("users"), F.count_if(F.col("_current") != 1).alias("bad_current")
-    )
-    order = Window.partitionBy("user_id").orderBy("valid_from", "user_scd2_id")
-    ranked = versions.select(
-        "user_id", "valid_from", "valid_to",
-        F.row_number().over(order).alias("_pos"),
-        F.lead("valid_from").over(order).alias("_next_from"),
-    )
-    gaps = ranked.agg(
+    users = per_user.agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("_current") != 1).alias("bad_current"))
+
+    starts = versions.select("user_id", "valid_from", "valid_to")
+    nxt = next_in_group(starts, "user_id", "valid_from", "_next_from", bucket)
+    gaps = nxt.agg(
         F.count_if(F.col("_next_from").isNotNull() & (F.col("valid_to") != F.col("_next_from"))).alias("gaps")
     )
-    starts = versions.select("user_id", F.col("valid_from").alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("int").alias("_pos"))
-    ends = ranked.filter(F.col("valid_from") < F.col("valid_to")).select(
-        "user_id", F.col("valid_to").alias("_t"), F.lit(0).alias("_kind"), F.col("_pos").cast("int")
+
+    with_id = versions.filter(F.col("valid_from") < F.col("valid_to")).select(
+        "user_id", "valid_from", "valid_to", F.col("user_scd2_id").alias("_qid")
     )
-    running = Window.partitionBy("user_id").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = starts.unionByName(ends).withColumn("_started", F.sum("_kind").over(running))
-    overlaps = counted.filter(F.col("_kind") == 0).agg(
-        F.coalesce(F.sum(F.greatest(F.col("_started") - F.col("_pos"), F.lit(0))), F.lit(0)).cast("bigint").alias("overlaps")
+    at_start = starts_before(versions, with_id.select("user_id", F.col("valid_from").alias("_t"), "_qid"), bucket)
+    at_end = starts_before(versions, with_id.select("user_id", F.col("valid_to").alias("_t"), "_qid"), bucket)
+    inside = at_end.withColumnRenamed("_before", "_end").join(at_start.withColumnRenamed("_before", "_start"), "_qid")
+    overlaps = inside.agg(
+        F.coalesce(F.sum(F.greatest(F.col("_end") - F.col("_start") - 1, F.lit(0))), F.lit(0)).cast("bigint").alias("overlaps")
     )
+
     current = versions.filter(F.col("is_current")).select(
         "user_id", F.struct("event_type", *ATTRIBUTES, "file_path", "updated_at").alias("_v2")
     )

@@ -108,3 +108,24 @@ def test_bucketed_next_equals_plain_lead_for_a_hot_key(spark):
     got = scd.next_in_group(df, "k", "ts", "nxt").collect()
     want = df.withColumn("nxt", F.lead("ts").over(Window.partitionBy("k").orderBy("ts"))).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_audit_counts_overlaps_and_gaps_exactly(spark):
+    from changeflow.operators import history
+
+    # Versions of one user made up for the test: two overlapping pairs and three breaks in the chain.
+    rows = [
+        ("u", "a", "10-01 00:00:00", "10-01 05:00:00", False),
+        ("u", "b", "10-01 01:00:00", "10-01 02:00:00", False),
+        ("u", "c", "10-01 03:00:00", "10-01 04:00:00", False),
+        ("u", "d", "10-01 06:00:00", "10-01 07:00:00", False),
+        ("u", "e", "10-01 07:00:00", "9999-12-31 00:00:00", True),
+    ]
+    versions = spark.createDataFrame(
+        [(i, u, "U", None, None, None, None, t(f) if not f.startswith("9999") else None, t(to) if not to.startswith("9999") else dt.datetime(9999, 12, 31), cur, "k", t(f), dt.datetime(2025, 11, 1))
+         for u, i, f, to, cur in rows],
+        "user_scd2_id string, user_id string, event_type string, partner_id int, program_id int, program_start_date date, client_name string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean, file_path string, updated_at timestamp_ntz, loaded_at timestamp_ntz",
+    )
+    one = spark.createDataFrame([("u", "U", None, None, None, None, "k", t("10-01 07:00:00"))], "user_id string, event_type string, partner_id int, program_id int, program_start_date date, client_name string, file_path string, updated_at timestamp_ntz")
+    row = history.consistency_audit(one, versions).first()
+    assert (row.users, row.bad_current, row.overlaps, row.gaps, row.scd1_mismatch) == (1, 0, 2, 3, 0)
