@@ -109,14 +109,17 @@ def stage_landing_increment(
     run = ModelRun.fresh(spark, "stage-increment")
     landing = landing_table(spark, folder)
     write_staging(run, landing.filter(staging.arrived_before(first_until)), first_load)
-    stage_increment(run, landing, second_load)
+    stage_increment(run, landing, second_load, first_until)
     return run.store.read("user_cdc")
 
 
-def stage_increment(run: ModelRun, landing: DataFrame, loaded_at: str | None) -> DataFrame:
+def stage_increment(run: ModelRun, landing: DataFrame, loaded_at: str | None, first_until: str = FIRST_UNTIL) -> int:
     """Append staged rows strictly above the stored log's mark.
 
-    Returns the classified landing rows, for the caller's quarantine.
+    Rows that do not cast never load and never count toward the mark; those
+    that arrived on or after ``first_until`` are appended to the quarantine.
+    The increment must match the stored log's columns and types. Returns the
+    number of rows quarantined by this run.
     """
     store = run.store
     mark = staging.high_water_mark(store.read("user_cdc")) if store.exists("user_cdc") else F.lit(None)
@@ -125,8 +128,10 @@ def stage_increment(run: ModelRun, landing: DataFrame, loaded_at: str | None) ->
     newer = staging.newer_than(staged, mark)
     if store.exists("user_cdc"):
         quality.check_schema_change(newer, store.read("user_cdc").schema)
+    late = staging.quarantined_rows(classified).filter(~staging.arrived_before(first_until))
+    part = store.append("user_cdc_quarantine", late)
     store.append("user_cdc", newer)
-    return classified
+    return store.spark.read.parquet(part).count() if part else 0
 
 
 def scd1_full(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
@@ -167,13 +172,11 @@ def run_chain(
     store.replace("user_scd2", scd.scd2(cdc, first_load))
     first = model_measures(run)
 
-    classified = stage_increment(run, landing, second_load)
-    late = staging.quarantined_rows(classified).filter(~staging.arrived_before(first_until))
-    store.append("user_cdc_quarantine", late)
+    quarantined = stage_increment(run, landing, second_load, first_until)
     cdc = store.read("user_cdc")
     store.replace("user_scd1", scd.scd1_increment(store.read("user_scd1"), cdc, second_load))
     store.replace("user_scd2", scd.scd2_increment(store.read("user_scd2"), cdc, second_load))
-    second = model_measures(run, quarantined=store.read("user_cdc_quarantine").count() - first[0][3])
+    second = model_measures(run, quarantined=quarantined)
     return run, first, second
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +61,29 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/changeflow-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set one session setting for the duration of a block, then restore it.
+
+    A streaming query copies the session's settings when it starts, so this
+    sizes a query without changing the caller's session afterwards.
+    """
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def state_partitions(spark: SparkSession, requested: int | None = None) -> str:
+    """Partitions for a stream's state: as requested, else the cluster's parallelism.
+
+    The number is fixed in the stream's checkpoint at its first start.
+    """
+    return str(requested or spark.sparkContext.defaultParallelism)

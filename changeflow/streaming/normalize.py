@@ -26,6 +26,7 @@ from changeflow.functions.items import DELIVERED, REJECTED
 from changeflow.operators import normalize
 from changeflow.operators.delivery import RECORD_COLUMNS
 from changeflow.operators.normalize import PARTITION_COLUMNS, ndjson_lines
+from changeflow.session import session_setting, state_partitions
 from changeflow.sources.landing import ENVELOPE_FIELDS
 
 RECORD_SCHEMA = T.StructType(
@@ -117,9 +118,14 @@ def record_stream(spark: SparkSession, source: str, files_per_batch: int | None
 
 
 def start_outcomes(
-    records: DataFrame, invocations: DataFrame, layout: StreamLayout, policy: FlushPolicy = FlushPolicy(), catch_up: bool = False
+    records: DataFrame, invocations: DataFrame, layout: StreamLayout, policy: FlushPolicy = FlushPolicy(),
+    catch_up: bool = False, partitions: int | None = None,
 ) -> StreamingQuery:
-    """Stage one: decode each record once and append its outcome."""
+    """Stage one: decode each record once and append its outcome.
+
+    ``partitions`` sizes the de-duplication state (default: the cluster's
+    parallelism); it is fixed in the checkpoint at the first start.
+    """
     classified = normalize.classify_changes(records, invocations)
     raw = F.to_json(F.struct(*RECORD_COLUMNS))
     outcomes = classified.select(
@@ -130,7 +136,9 @@ def start_outcomes(
         .option("checkpointLocation", layout.checkpoint("outcomes"))
         .outputMode("append")
     )
-    return _trigger(writer, policy, catch_up).start(layout.outcomes)
+    spark = records.sparkSession
+    with session_setting(spark, "spark.sql.shuffle.partitions", state_partitions(spark, partitions)):
+        return _trigger(writer, policy, catch_up).start(layout.outcomes)
 
 
 def start_landing(

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changeflow.operators import scd, staging
 from changeflow.operators.landing_profile import is_parquet_landing
 from changeflow.operators.staging import arrival_date
+from changeflow.session import session_setting, state_partitions
 from changeflow.sources.store import TableStore
 
 LANDED_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in staging.LANDING_COLUMNS])
@@ -66,12 +67,14 @@ def start_staging(
 
 
 def start_daily_counts(
-    landed: DataFrame, store: TableStore, checkpoint: str, catch_up: bool = False, interval: str = "60 seconds"
+    landed: DataFrame, store: TableStore, checkpoint: str, catch_up: bool = False, interval: str = "60 seconds",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep rows and distinct users per arrival day and change type.
 
     The stream's state holds one counter per (day, type, user); each
     micro-batch replaces the small result table, tagged with its id.
+    ``partitions`` sizes that state (default: the cluster's parallelism).
     """
     per_user = landed.groupBy(arrival_date().alias("arrival_date"), "cdc_type", "user_id").agg(
         F.count(F.lit(1)).alias("_n")
@@ -84,7 +87,9 @@ def start_daily_counts(
         store.replace("daily_change_counts", result, tag=str(epoch))
 
     writer = per_user.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, catch_up, interval)
+    spark = landed.sparkSession
+    with session_setting(spark, "spark.sql.shuffle.partitions", state_partitions(spark, partitions)):
+        return _start(writer, checkpoint, catch_up, interval)
 
 
 def start_first_arrivals(

@@ -57,3 +57,31 @@ def test_restage_replaces_only_its_partition(spark, sf001):
     assert day.filter(F.col("loaded_at") != F.lit(models.SECOND_LOAD).cast("timestamp_ntz")).count() == 0
     assert other.filter(F.col("loaded_at") != F.lit(models.FIRST_LOAD).cast("timestamp_ntz")).count() == 0
     assert out.count() == models.staged_full(spark, sf001).count()
+
+
+def test_refresh_models_incremental_measures(spark, sf001):
+    from changeflow.operators import staging as st
+
+    landing = models.landing_table(spark, sf001)
+    staged = st.stage_changes(landing, keep_partitions=True)
+    failures = st.parse_attributes(landing).filter("reason IS NOT NULL")
+    early = st.arrived_before(models.FIRST_UNTIL)
+    first = staged.filter(early)
+    mark = first.agg(F.max("updated_at")).first()[0]
+    after = first.unionByName(staged.filter(F.col("updated_at") > F.lit(mark)))
+
+    def measures(rows, quarantined):
+        dupes = rows.groupBy("user_cdc_id").count().filter("count > 1").count()
+        users = rows.select("user_id").distinct().count()
+        versions = rows.select("user_id", "updated_at").distinct().count()
+        return {
+            "user_cdc": (rows.count(), None, quarantined, 0, dupes),
+            "user_scd1": (users, None, 0, None, None),
+            "user_scd2": (versions, users, 0, None, None),
+        }
+
+    want = {1: measures(first, failures.filter(early).count()), 2: measures(after, failures.filter(~early).count())}
+    got = models.refresh_models_incremental(spark, sf001).collect()
+    assert len(got) == 6
+    for r in got:
+        assert (r.row_count, r.current_count, r.quarantined, r.null_failures, r.duplicate_keys) == want[r.run][r.model], r
