@@ -174,6 +174,32 @@ def quarantined_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*LANDING_COLUMNS, "reason", "raw_value")
 
 
+STAGED = "staged"
+QUARANTINED = "quarantined"
+QUARANTINE_COLUMNS = [*LANDING_COLUMNS, "reason", "raw_value"]
+
+
+def outcome_rows(classified: DataFrame, keep: Column | None = None) -> DataFrame:
+    """Classified rows tagged with ``_outcome`` (staged or quarantined).
+
+    Columns that the row's outcome does not use are set to NULL, so a staged
+    row does not carry its raw attribute text. ``keep`` limits which rows are
+    kept at all (a NULL outcome drops the row).
+    """
+    ok = F.col("reason").isNull()
+    outcome = F.when(ok, F.lit(STAGED)).otherwise(F.lit(QUARANTINED))
+    if keep is not None:
+        outcome = F.when(keep, outcome)
+    only_quarantine = [c for c in QUARANTINE_COLUMNS if c not in STAGED_COLUMNS]
+    only_staged = [c for c in STAGED_COLUMNS if c not in QUARANTINE_COLUMNS]
+    return (
+        classified.withColumn("_outcome", outcome)
+        .filter(F.col("_outcome").isNotNull())
+        .withColumns({c: F.when(~ok, F.col(c)) for c in only_quarantine})
+        .withColumns({c: F.when(ok, F.col(c)) for c in only_staged})
+    )
+
+
 def stage_changes(
     landing: DataFrame, loaded_at: str | dt.datetime | None = None, keep_partitions: bool = False, carry: list[str] | None = None
 ) -> DataFrame:

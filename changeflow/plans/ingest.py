@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.items import DELIVERED, REJECTED
-from changeflow.operators import delivery, normalize, scd, staging
+from changeflow.operators import delivery, normalize, scd
+from changeflow.plans.models import stage_into
 from changeflow.operators.delivery import RECORD_COLUMNS
 from changeflow.session import run_folder, use_utc
 from changeflow.sources import landing
@@ -156,9 +157,7 @@ def changes_to_dimensions(spark: SparkSession, folder: str, loaded_at: str | Non
     normalise_and_land(spark, records, invocations, run)
     landed = landing.read_parquet_landing(spark, run.parquet)
     store = TableStore(spark, f"{run.root}/models")
-    classified = staging.classify_landing(landed, loaded_at)
-    store.replace("user_cdc_quarantine", staging.quarantined_rows(classified))
-    store.replace("user_cdc", staging.staged_rows(classified))
+    stage_into(store, landed, loaded_at)
     cdc = store.read("user_cdc")
     store.replace("user_scd1", scd.scd1(cdc, loaded_at))
     store.replace("user_scd2", scd.scd2(cdc, loaded_at))

@@ -57,22 +57,35 @@ class ModelRun:
         return cls(TableStore(spark, run_folder(spark, label)))
 
 
-def write_staging(run: ModelRun, landing: DataFrame, loaded_at: str | None, append: bool = False) -> None:
-    """Stage ``landing`` into ``user_cdc`` and its quarantine.
-
-    The contract is checked before anything is written; an append must also
-    match the stored table's columns and types.
+STAGING_OUTPUTS = {
+    "user_cdc": (staging.STAGED, staging.STAGED_COLUMNS),
+    "user_cdc_quarantine": (staging.QUARANTINED, staging.QUARANTINE_COLUMNS),
+}
+
+
+def stage_into(
+    store: TableStore, landing: DataFrame, loaded_at: str | None, kind: str = "replace",
+    keep=None, mark=None, tag: str | None = None,
+) -> dict[str, int]:
+    """Stage ``landing`` into ``user_cdc`` and its quarantine in one pass.
+
+    The contract is checked before anything is written. Each landed row is
+    parsed once; staged and quarantined rows are written together and
+    committed as two tables. ``mark`` keeps only staged rows strictly above
+    it; ``keep`` limits the quarantined rows. Returns rows per table.
     """
     classified = staging.classify_landing(landing, loaded_at)
-    staged = quality.enforce_contract(staging.staged_rows(classified), staging.STAGING_CONTRACT)
-    store = run.store
-    if append and store.exists("user_cdc"):
-        quality.check_schema_change(staged, store.read("user_cdc").schema)
-        store.append("user_cdc_quarantine", staging.quarantined_rows(classified))
-        store.append("user_cdc", staged)
-    else:
-        store.replace("user_cdc_quarantine", staging.quarantined_rows(classified))
-        store.replace("user_cdc", staged)
+    quality.enforce_contract(staging.staged_rows(classified), staging.STAGING_CONTRACT)
+    ok = F.col("reason").isNull()
+    staged_keep = F.lit(True) if mark is None else (mark.isNull() | (F.col("updated_at") > mark))
+    quarantine_keep = F.lit(True) if keep is None else keep
+    rows = staging.outcome_rows(classified, F.when(ok, staged_keep).otherwise(quarantine_keep))
+    return store.write_outcomes(rows, "_outcome", STAGING_OUTPUTS, kind=kind, tag=tag)
+
+
+def write_staging(run: ModelRun, landing: DataFrame, loaded_at: str | None) -> dict[str, int]:
+    """Stage ``landing`` into ``user_cdc`` and its quarantine, replacing both."""
+    return stage_into(run.store, landing, loaded_at)
 
 
 def model_measures(run: ModelRun, quarantined: int | None = None) -> list[tuple]:
@@ -123,15 +136,13 @@ def stage_increment(run: ModelRun, landing: DataFrame, loaded_at: str | None, fi
     """
     store = run.store
     mark = staging.high_water_mark(store.read("user_cdc")) if store.exists("user_cdc") else F.lit(None)
-    classified = staging.classify_landing(landing, loaded_at)
-    staged = quality.enforce_contract(staging.staged_rows(classified), staging.STAGING_CONTRACT)
-    newer = staging.newer_than(staged, mark)
     if store.exists("user_cdc"):
-        quality.check_schema_change(newer, store.read("user_cdc").schema)
-    late = staging.quarantined_rows(classified).filter(~staging.arrived_before(first_until))
-    part = store.append("user_cdc_quarantine", late)
-    store.append("user_cdc", newer)
-    return store.spark.read.parquet(part).count() if part else 0
+        probe = staging.staged_rows(staging.classify_landing(landing.limit(0), loaded_at))
+        quality.check_schema_change(probe, store.read("user_cdc").schema)
+    counts = stage_into(
+        store, landing, loaded_at, kind="append", keep=~staging.arrived_before(first_until), mark=mark
+    )
+    return counts.get("user_cdc_quarantine", 0)
 
 
 def scd1_full(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:

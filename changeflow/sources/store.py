@@ -17,10 +17,12 @@ writer per table is assumed; the commit log is cached by that writer.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -29,10 +31,11 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("part", T.StringType()),
         T.StructField("tag", T.StringType()),
+        T.StructField("schema", T.StringType()),
     ]
 )
 
-Commit = tuple[int, str, str, str | None]
+Commit = tuple[int, str, str, str | None, str | None]
 
 
 @dataclass
@@ -53,12 +56,12 @@ class TableStore:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log(name)).collect()
             except AnalysisException:
                 rows = []
-            self._log_cache[name] = sorted((r.version, r.kind, r.part, r.tag) for r in rows)
+            self._log_cache[name] = sorted((r.version, r.kind, r.part, r.tag, r.schema) for r in rows)
         return self._log_cache[name]
 
     def parts(self, name: str) -> list[str]:
         live: list[str] = []
-        for _, kind, part, _ in self.commits(name):
+        for _, kind, part, _, _ in self.commits(name):
             if kind == "replace":
                 live = [part]
             else:
@@ -71,11 +74,19 @@ class TableStore:
     def has_tag(self, name: str, tag: str) -> bool:
         return any(c[3] == tag for c in self.commits(name))
 
+    def schema(self, name: str) -> T.StructType | None:
+        """The table's columns as of its last commit."""
+        history = self.commits(name)
+        text = history[-1][4] if history else None
+        return T.StructType.fromJson(json.loads(text)) if text else None
+
     def read(self, name: str) -> DataFrame:
         parts = self.parts(name)
         if not parts:
             raise LookupError(f"table {name} has no committed data")
-        return self.spark.read.parquet(*parts)
+        schema = self.schema(name)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*parts)
 
     def _write(self, name: str, df: DataFrame, kind: str, partition_by: list[str] | None, tag: str | None) -> str | None:
         if tag is not None and self.has_tag(name, tag):
@@ -87,11 +98,46 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(part)
-        commit = self.spark.createDataFrame([(version, kind, part, tag)], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(self._log(name))
-        self._log_cache[name] = [*history, (version, kind, part, tag)]
+        self._commit(name, kind, part, tag, df.schema)
         return part
 
+    def _commit(self, name: str, kind: str, part: str, tag: str | None, schema: T.StructType) -> None:
+        history = self.commits(name)
+        version = (history[-1][0] + 1) if history else 1
+        entry = (version, kind, part, tag, schema.json())
+        self.spark.createDataFrame([entry], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log(name))
+        self._log_cache[name] = [*history, entry]
+
+    def write_outcomes(
+        self, df: DataFrame, by: str, outputs: dict[str, tuple[str, list[str]]], kind: str = "replace", tag: str | None = None,
+    ) -> dict[str, int]:
+        """Write several tables from one pass over ``df``.
+
+        ``df`` is written once, partitioned by its column ``by``; each table in
+        ``outputs`` (name: (value of ``by``, columns)) then commits the folder
+        of its value, read with just its columns. Row counts per table come
+        from the same pass. Returns them.
+        """
+        pending = [n for n in outputs if not (tag is not None and self.has_tag(n, tag))]
+        if not pending:
+            return {}
+        first = pending[0]
+        history = self.commits(first)
+        version = (history[-1][0] + 1) if history else 1
+        part = f"{self.location(first)}/v{version:06d}-outcomes"
+        seen = Observation("outcomes")
+        counted = df.observe(seen, *[F.count_if(F.col(by) == outputs[n][0]).alias(n) for n in pending])
+        counted.write.mode("overwrite").partitionBy(by).parquet(part)
+        counts = seen.get
+        for n in pending:
+            value, columns = outputs[n]
+            schema = df.select(*columns).schema
+            if counts[n]:
+                self._commit(n, kind, f"{part}/{by}={value}", tag, schema)
+            else:
+                self._write(n, self.spark.createDataFrame([], schema), kind, None, tag)
+        return {n: counts[n] for n in pending}
+
     def compact(self, name: str, max_parts: int = 32) -> None:
         """Rewrite a table whose appends have piled up as one replaced part."""
         if len(self.parts(name)) > max_parts:

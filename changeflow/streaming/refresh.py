@@ -137,9 +137,9 @@ def rebuild_dimensions(store: TableStore, new_staged: DataFrame, loaded_at: str
 def stage_and_rebuild(store: TableStore, landed_rows: DataFrame, loaded_at: str | dt.datetime | None, tag: str) -> None:
     """Append the staged form of ``landed_rows`` and rebuild affected users."""
     classified = staging.classify_landing(landed_rows, loaded_at)
-    store.append("user_cdc_quarantine", staging.quarantined_rows(classified), tag=tag)
-    store.append("user_cdc", staging.staged_rows(classified), tag=tag)
-    own_part = [part for _, _, part, t in store.commits("user_cdc") if t == tag]
+    outputs = {"user_cdc": (staging.STAGED, staging.STAGED_COLUMNS), "user_cdc_quarantine": (staging.QUARANTINED, staging.QUARANTINE_COLUMNS)}
+    store.write_outcomes(staging.outcome_rows(classified), "_outcome", outputs, kind="append", tag=tag)
+    own_part = [c[2] for c in store.commits("user_cdc") if c[3] == tag]
     new_rows = store.spark.read.parquet(*own_part) if own_part else store.read("user_cdc").limit(0)
     rebuild_dimensions(store, new_rows, loaded_at, tag)
     store.compact("user_cdc")
