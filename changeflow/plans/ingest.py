@@ -51,6 +51,7 @@ class LandingRun:
 
 
 def records_and_batches(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The change records and their delivery batches, in a UTC session."""
     use_utc(spark)
     return read_table(spark, folder, "change_records"), read_table(spark, folder, "invocations")
 
@@ -102,46 +103,55 @@ def decode_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def image_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Per modification, the top-level attributes whose decoded old and new values differ."""
     records, _ = records_and_batches(spark, folder)
     return delivery.image_diff(records)
 
 
 def noop_modifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Change records whose decoded new item equals the old one."""
     records, _ = records_and_batches(spark, folder)
     return delivery.noop_modifications(records)
 
 
 def dedupe_change_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per change: its earliest delivery by batch time, batch id and position."""
     records, invocations = records_and_batches(spark, folder)
     return delivery.dedupe_records(records, invocations)
 
 
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes delivered in more than one batch, with the first batch and the last delivery time."""
     records, invocations = records_and_batches(spark, folder)
     return delivery.redelivered_records(records, invocations)
 
 
 def rebuild_item_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's final item replayed in source order; users whose last change is a delete are absent."""
     records, invocations = records_and_batches(spark, folder)
     return delivery.rebuild_item_state(records, invocations)
 
 
 def delivery_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per change date and shard: records, mean and maximum delay to the normaliser, and late records."""
     records, invocations = records_and_batches(spark, folder)
     return delivery.delivery_lag_by_day(records, invocations)
 
 
 def approx_delivery_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard: records and approximate 50th, 90th and 99th percentile delivery delay."""
     records, invocations = records_and_batches(spark, folder)
     return delivery.delivery_lag_quantiles(records, invocations)
 
 
 def shard_throughput_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard and processing hour: first-attempt batches, their records and the largest batch."""
     records, invocations = records_and_batches(spark, folder)
     return delivery.shard_throughput_by_hour(records, invocations)
 
 
 def approx_hot_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users holding at least 0.75% of all changes, with their change counts."""
     records, _ = records_and_batches(spark, folder)
     return delivery.hot_users(records)
 

@@ -27,6 +27,7 @@ FIRST_UNTIL = "2025-10-11"
 
 
 def landing_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table's envelope, partition and file columns."""
     return read_table(spark, folder, "landed_changes", staging.LANDING_COLUMNS)
 
 

@@ -25,109 +25,133 @@ REFRESH_SINCE = "2025-10-15 00:00:00"
 
 
 def deleted_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose current version is a delete: when, the partner they last had, and their number of versions."""
     return history.deleted_users(scd2_full_versions(spark, folder))
 
 
 def reinserted_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts that directly follow a delete of the same user, with the seconds in between."""
     return history.reinserted_users(scd2_full_versions(spark, folder))
 
 
 def partner_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """From-to counts of partner moves between consecutive live versions, deletes skipped over."""
     return history.partner_transitions(scd2_full_versions(spark, folder))
 
 
 def attribute_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tracked attribute: changes between consecutive versions and the users that saw one."""
     return history.attribute_churn(scd2_full_versions(spark, folder))
 
 
 def point_in_time_snapshot(spark: SparkSession, folder: str, as_of: str | dt.datetime = SNAPSHOT_AT) -> DataFrame:
+    """Each user's live attributes at ``as_of``; users deleted or not yet present then are absent."""
     return history.point_in_time(scd2_full_versions(spark, folder), as_of)
 
 
 def changed_users_between(
     spark: SparkSession, folder: str, t1: str | dt.datetime = WINDOW_START, t2: str | dt.datetime = WINDOW_END
 ) -> DataFrame:
+    """Users with versions starting in [t1, t2): how many, their type just before t1 and their state at t2."""
     return history.changed_between(scd2_full_versions(spark, folder), t1, t2)
 
 
 def user_lifecycle_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's first and last change, versions, deletes, partners held and whether deleted now."""
     return history.lifecycle_summary(scd2_full_versions(spark, folder))
 
 
 def current_users_by_partner(spark: SparkSession, folder: str) -> DataFrame:
+    """Current, not deleted users per partner and exact client name, from the Type 1 rows."""
     return history.current_by_partner(scd1_full_rows(spark, folder))
 
 
 def program_start_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current, not deleted users per program and month of program start."""
     return history.start_cohorts(scd1_full_rows(spark, folder))
 
 
 def top_changed_users(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` users with most staged changes, with their share of all changes."""
     return history.top_changed(staged_full(spark, folder), k)
 
 
 def ties_per_second(spark: SparkSession, folder: str) -> DataFrame:
+    """(user, second) pairs held by several staged rows: rows, change types and distinct contents."""
     return history.ties_per_second(staged_full(spark, folder))
 
 
 def daily_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows and distinct users per arrival day and change type."""
     use_utc(spark)
     return landing_profile.daily_change_counts(landing_table(spark, folder))
 
 
 def approx_distinct_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows per arrival day with a HyperLogLog estimate of distinct users."""
     use_utc(spark)
     return landing_profile.approx_distinct_users_by_day(landing_table(spark, folder))
 
 
 def landing_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Every top-level attribute name in landed envelopes, the rows carrying it and its JSON types."""
     return landing_profile.attribute_schema(landing_table(spark, folder))
 
 
 def attribute_key_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute names that differ only by letter case, with their spellings and rows."""
     return landing_profile.key_case_collisions(landing_table(spark, folder))
 
 
 def attribute_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows that staging quarantines, with the first failing check and the offending value."""
     use_utc(spark)
     return staging.cast_failures(landing_table(spark, folder))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per arrival day and reason, with their share of that day's landed rows."""
     use_utc(spark)
     return landing_profile.reject_summary(landing_table(spark, folder))
 
 
 def landing_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: partition, rows, users, stamp range, notices and the noticed size."""
     notices = read_table(spark, folder, "object_events", ["object_key", "notice_id", "event_time", "size_bytes"])
     return landing_profile.landing_file_stats(landing_table(spark, folder), notices)
 
 
 def partitions_to_refresh(spark: SparkSession, folder: str, since: str | dt.datetime = REFRESH_SINCE) -> DataFrame:
+    """Date partitions that received new Parquet landing files since ``since``, from the notices."""
     use_utc(spark)
     notices = read_table(spark, folder, "object_events", ["object_key", "event_time"])
     return landing_profile.partitions_to_refresh(notices, since)
 
 
 def duplicate_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """New-object notices delivered more than once, with their number of copies."""
     notices = read_table(spark, folder, "object_events", ["notice_id", "object_key", "event_time"])
     return landing_profile.duplicate_notices(notices)
 
 
 def setting_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """The document dump table: ids, documents, operations and capture times."""
     use_utc(spark)
     return read_table(spark, folder, "setting_docs", documents.DOC_COLUMNS)
 
 
 def document_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured document rows and distinct documents per capture day and operation."""
     return documents.change_counts(setting_docs(spark, folder))
 
 
 def document_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's latest state from the full load and captured changes, deletes left out."""
     return documents.current_state(setting_docs(spark, folder))
 
 
 def document_schema_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level fields of current documents, how many carry each, and their JSON types."""
     return documents.field_inventory(documents.current_state(setting_docs(spark, folder)))
 
 
