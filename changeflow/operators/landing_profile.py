@@ -141,3 +141,29 @@ def reject_summary(landing: DataFrame) -> DataFrame:
     return rejected.join(totals, "arrival_date", "inner").select(
         "arrival_date", "reason", "rejected", (F.col("rejected") / F.col("_all")).alias("share")
     )
+
+
+def quarantine_by_file(landing: DataFrame) -> DataFrame:
+    """Quarantined rows per landing file and reason, with the users they hold.
+
+    Points at the files, and so the producer runs, that wrote bad rows.
+    """
+    failing = parse_attributes(landing).filter(F.col("reason").isNotNull())
+    return failing.groupBy("object_key", "year", "month", "day", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users")
+    )
+
+
+def late_arrivals_by_day(staged_with_partitions: DataFrame) -> DataFrame:
+    """Per arrival day: staged rows, those stamped on an earlier day, and the longest delay in days.
+
+    Rows that land after their stamp's day are the ones a mark-based increment
+    can skip.
+    """
+    arrival = arrival_date()
+    days_late = F.datediff(arrival, F.to_date("updated_at"))
+    return staged_with_partitions.groupBy(arrival.alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(days_late >= 1).alias("late_rows"),
+        F.max(days_late).alias("max_days_late"),
+    )

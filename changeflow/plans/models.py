@@ -421,6 +421,10 @@ _TIE_ORDER = """
     client_name DESC NULLS LAST, partner_id DESC NULLS LAST, program_id DESC NULLS LAST,
     program_start_date DESC NULLS LAST, file_path DESC NULLS LAST"""
 
+STAGED_WITH_ARRIVAL_SQL = STAGED_CHANGE_LOG_SQL.replace(
+    "    ts AS updated_at\nFROM t", "    ts AS updated_at,\n    year, month, day\nFROM t"
+)
+
 STAGED_WITH_LOAD_TIME_SQL = f"""
 SELECT *, TIMESTAMP '{FIRST_LOAD}' AS loaded_at FROM ({STAGED_CHANGE_LOG_SQL})
 """

@@ -115,6 +115,19 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return landing_profile.reject_summary(landing_table(spark, folder))
 
 
+def quarantine_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined landed rows per landing file, partition and reason, with distinct users."""
+    use_utc(spark)
+    return landing_profile.quarantine_by_file(landing_table(spark, folder))
+
+
+def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day: staged rows, rows stamped on an earlier day, and the longest delay in days."""
+    use_utc(spark)
+    staged = staging.stage_changes(landing_table(spark, folder), keep_partitions=True)
+    return landing_profile.late_arrivals_by_day(staged)
+
+
 def landing_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file: partition, rows, users, stamp range, notices and the noticed size."""
     notices = read_table(spark, folder, "object_events", ["object_key", "notice_id", "event_time", "size_bytes"])
@@ -373,3 +386,19 @@ SELECT user_id, processing_timestamp, object_key, reason,
                    ELSE dj::VARCHAR END AS raw_value
 FROM r WHERE reason IS NOT NULL
 """
+
+_FAILURES_WITH_PARTITIONS = ATTRIBUTE_CAST_FAILURES_SQL.replace(
+    "SELECT user_id, processing_timestamp, object_key, reason,", "SELECT user_id, processing_timestamp, object_key, year, month, day, reason,"
+)
+
+QUARANTINE_BY_FILE_SQL = f"""
+SELECT object_key, year, month, day, reason, count(*) AS rows, count(DISTINCT user_id) AS users
+FROM ({_FAILURES_WITH_PARTITIONS}) GROUP BY ALL
+"""
+
+LATE_ARRIVALS_BY_DAY_SQL = f"""
+SELECT {_ARRIVAL} AS arrival_date, count(*) AS rows,
+       count(*) FILTER (WHERE {_ARRIVAL} - updated_at::DATE >= 1) AS late_rows,
+       max({_ARRIVAL} - updated_at::DATE) AS max_days_late
+FROM ({models_sql.STAGED_WITH_ARRIVAL_SQL}) GROUP BY 1
+"""

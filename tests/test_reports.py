@@ -26,6 +26,8 @@ CASES = [
     ("document_change_counts", reports.DOCUMENT_CHANGE_COUNTS_SQL),
     ("document_current_state", reports.DOCUMENT_CURRENT_STATE_SQL),
     ("upsert_by_key", reports.UPSERT_BY_KEY_SQL),
+    ("quarantine_by_file", reports.QUARANTINE_BY_FILE_SQL),
+    ("late_arrivals_by_day", reports.LATE_ARRIVALS_BY_DAY_SQL),
 ]
 
 
