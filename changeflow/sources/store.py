@@ -105,7 +105,10 @@ class TableStore:
         history = self.commits(name)
         version = (history[-1][0] + 1) if history else 1
         entry = (version, kind, part, tag, schema.json())
-        self.spark.createDataFrame([entry], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log(name))
+        row = self.spark.range(0, 1, 1, 1).select(
+            *[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(entry, COMMIT_SCHEMA.fields)]
+        )
+        row.write.mode("append").json(self._log(name))
         self._log_cache[name] = [*history, entry]
 
     def write_outcomes(
