@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -86,7 +87,10 @@ class TableStore:
             raise LookupError(f"table {name} has no committed data")
         schema = self.schema(name)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*parts)
+        # Each part is its own root: partition folders inside it (if any) are
+        # discovered relative to the part, not across parts.
+        frames = [reader.option("basePath", part).parquet(part) for part in parts]
+        return reduce(DataFrame.unionByName, frames)
 
     def _write(self, name: str, df: DataFrame, kind: str, partition_by: list[str] | None, tag: str | None) -> str | None:
         if tag is not None and self.has_tag(name, tag):
@@ -112,14 +116,16 @@ class TableStore:
         self._log_cache[name] = [*history, entry]
 
     def write_outcomes(
-        self, df: DataFrame, by: str, outputs: dict[str, tuple[str, list[str]]], kind: str = "replace", tag: str | None = None,
+        self, df: DataFrame, by: str, outputs: dict[str, tuple[str, list[str]]], kind: str = "replace",
+        tag: str | None = None, sub_partition: str | None = None,
     ) -> dict[str, int]:
         """Write several tables from one pass over ``df``.
 
-        ``df`` is written once, partitioned by its column ``by``; each table in
-        ``outputs`` (name: (value of ``by``, columns)) then commits the folder
-        of its value, read with just its columns. Row counts per table come
-        from the same pass. Returns them.
+        ``df`` is written once, partitioned by its column ``by`` (and then by
+        ``sub_partition``, if given); each table in ``outputs`` (name: (value
+        of ``by``, columns)) then commits the folder of its value, read with
+        just its columns. Row counts per table come from the same pass.
+        Returns them.
         """
         pending = [n for n in outputs if not (tag is not None and self.has_tag(n, tag))]
         if not pending:
@@ -130,7 +136,7 @@ class TableStore:
         part = f"{self.location(first)}/v{version:06d}-outcomes"
         seen = Observation("outcomes")
         counted = df.observe(seen, *[F.count_if(F.col(by) == outputs[n][0]).alias(n) for n in pending])
-        counted.write.mode("overwrite").partitionBy(by).parquet(part)
+        counted.write.mode("overwrite").partitionBy(by, *([sub_partition] if sub_partition else [])).parquet(part)
         counts = seen.get
         for n in pending:
             value, columns = outputs[n]
@@ -138,13 +144,15 @@ class TableStore:
             if counts[n]:
                 self._commit(n, kind, f"{part}/{by}={value}", tag, schema)
             else:
-                self._write(n, self.spark.createDataFrame([], schema), kind, None, tag)
+                empty = self.spark.createDataFrame([], schema)
+                nested = [sub_partition] if sub_partition and sub_partition in columns else None
+                self._write(n, empty, kind, nested, tag)
         return {n: counts[n] for n in pending}
 
-    def compact(self, name: str, max_parts: int = 32) -> None:
+    def compact(self, name: str, max_parts: int = 32, partition_by: list[str] | None = None) -> None:
         """Rewrite a table whose appends have piled up as one replaced part."""
         if len(self.parts(name)) > max_parts:
-            self.replace(name, self.read(name))
+            self.replace(name, self.read(name), partition_by=partition_by)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None) -> str | None:
         """Write ``df`` as the whole table; readers switch on commit."""

@@ -10,6 +10,7 @@ skips it, so no row is written twice.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,15 @@ NOTICE_SCHEMA = T.StructType(
 )
 FIRST_ARRIVAL_COLUMNS = ["event_id", "batch_id", "record_pos", "event_name", "approx_created_at", "keys"]
 
+# The staged table a stream keeps is partitioned by a hash bucket of the
+# user, so rebuilding the affected users reads only their buckets.
+USER_BUCKETS = 64
+USER_BUCKET = "_user_bucket"
+
+
+def user_bucket(key: str = "user_id") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(USER_BUCKETS)).cast("int")
+
 
 def _start(writer, checkpoint: str, catch_up: bool, interval: str, path: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -124,8 +134,9 @@ def rebuild_dimensions(store: TableStore, new_staged: DataFrame, loaded_at: str
     Rows of files that arrive late are therefore placed where they belong,
     unlike the mark-based increment. Users without new rows are untouched.
     """
-    affected = new_staged.select("user_id").distinct()
-    history = store.read("user_cdc").join(affected, "user_id", "left_semi")
+    affected = new_staged.select(USER_BUCKET, "user_id").distinct()
+    history = store.read("user_cdc").join(affected, [USER_BUCKET, "user_id"], "left_semi")
+    affected = affected.select("user_id")
     for name, build in (("user_scd2", scd.scd2), ("user_scd1", scd.scd1)):
         rebuilt = build(history, loaded_at)
         if store.exists(name):
@@ -137,12 +148,17 @@ def rebuild_dimensions(store: TableStore, new_staged: DataFrame, loaded_at: str
 def stage_and_rebuild(store: TableStore, landed_rows: DataFrame, loaded_at: str | dt.datetime | None, tag: str) -> None:
     """Append the staged form of ``landed_rows`` and rebuild affected users."""
     classified = staging.classify_landing(landed_rows, loaded_at)
-    outputs = {"user_cdc": (staging.STAGED, staging.STAGED_COLUMNS), "user_cdc_quarantine": (staging.QUARANTINED, staging.QUARANTINE_COLUMNS)}
-    store.write_outcomes(staging.outcome_rows(classified), "_outcome", outputs, kind="append", tag=tag)
+    outputs = {
+        "user_cdc": (staging.STAGED, [*staging.STAGED_COLUMNS, USER_BUCKET]),
+        "user_cdc_quarantine": (staging.QUARANTINED, staging.QUARANTINE_COLUMNS),
+    }
+    rows = staging.outcome_rows(classified).withColumn(USER_BUCKET, user_bucket())
+    store.write_outcomes(rows, "_outcome", outputs, kind="append", tag=tag, sub_partition=USER_BUCKET)
     own_part = [c[2] for c in store.commits("user_cdc") if c[3] == tag]
-    new_rows = store.spark.read.parquet(*own_part) if own_part else store.read("user_cdc").limit(0)
+    reader = store.spark.read.schema(store.schema("user_cdc"))
+    new_rows = reduce(DataFrame.unionByName, [reader.option("basePath", p).parquet(p) for p in own_part])
     rebuild_dimensions(store, new_rows, loaded_at, tag)
-    store.compact("user_cdc")
+    store.compact("user_cdc", partition_by=[USER_BUCKET])
     store.compact("user_cdc_quarantine")
 
 
