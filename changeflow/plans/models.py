@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from changeflow.functions.keys import millis_text, surrogate_key
 from changeflow.operators import history, quality, scd, staging
-from changeflow.session import run_folder, use_utc
+from changeflow.session import run_folder, shared_root, use_utc
 from changeflow.sources.store import TableStore
 from changeflow.sources.tables import read_table
 
@@ -38,8 +38,16 @@ def staged_full(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_
 
 
 def scd2_full_versions(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
-    """Type 2 versions of the whole landing table (not written)."""
-    return scd.scd2(staged_full(spark, folder, loaded_at), loaded_at)
+    """Type 2 versions of the whole landing table, for reports.
+
+    The staged rows are checkpointed into the shared checkpoint folder first:
+    the version build reads its input twice (rows and a per-bucket summary),
+    and the checkpoint makes that two reads of typed columns instead of two
+    parses of the landed JSON, and cuts the lineage.
+    """
+    shared_root(spark)
+    staged = staged_full(spark, folder, loaded_at).checkpoint()
+    return scd.scd2(staged, loaded_at)
 
 
 def scd1_full_rows(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
