@@ -408,15 +408,20 @@ def envelopes_as_landing(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def keyed(envelopes: DataFrame) -> DataFrame:
+    """Envelopes that name a user; a change without a key has no place in a dimension."""
+    return envelopes.filter(F.col("user_id").isNotNull())
+
+
 def history_from_envelopes(envelopes: DataFrame, tie_break: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
     """Type 2 versions of an envelope feed; ties in one second go to the greatest ``tie_break``."""
-    staged = staging.stage_changes(envelopes_as_landing(envelopes), loaded_at, carry=[tie_break])
+    staged = staging.stage_changes(envelopes_as_landing(keyed(envelopes)), loaded_at, carry=[tie_break])
     return scd.scd2(staged, loaded_at, prefer=[tie_break])
 
 
 def current_from_envelopes(envelopes: DataFrame, tie_break: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
     """Type 1 rows of an envelope feed; ties go to the greatest ``tie_break``."""
-    staged = staging.stage_changes(envelopes_as_landing(envelopes), loaded_at, carry=[tie_break])
+    staged = staging.stage_changes(envelopes_as_landing(keyed(envelopes)), loaded_at, carry=[tie_break])
     return scd.scd1(staged, loaded_at, prefer=[tie_break])
 
 
