@@ -85,3 +85,19 @@ def test_refresh_models_incremental_measures(spark, sf001):
     assert len(got) == 6
     for r in got:
         assert (r.row_count, r.current_count, r.quarantined, r.null_failures, r.duplicate_keys) == want[r.run][r.model], r
+
+
+def test_restaging_twice_gives_the_same_table(spark, sf001):
+    from changeflow.session import run_folder
+
+    target = f"{run_folder(spark, 'restage-twice')}/user_cdc"
+    landing = models.landing_table(spark, sf001)
+    from changeflow.operators import staging as st
+
+    staging_rows = st.stage_changes(landing, models.FIRST_LOAD, keep_partitions=True)
+    staging_rows.write.partitionBy("year", "month", "day").parquet(target)
+    models.restage_day(landing, target, "2025-10-05", models.SECOND_LOAD)
+    once = models.read_partitioned_staging(spark, target).collect()
+    models.restage_day(landing, target, "2025-10-05", models.SECOND_LOAD)
+    twice = models.read_partitioned_staging(spark, target).collect()
+    assert sorted(map(repr, once)) == sorted(map(repr, twice))
