@@ -491,3 +491,10 @@ SELECT user_id, updated_at, user_cdc_id, upper(md5(user_id)) AS user_scd1_id,
        upper(md5(user_id || '|' || strftime(updated_at, '%Y-%m-%d %H:%M:%S.%g'))) AS user_scd2_id
 FROM ({STAGED_CHANGE_LOG_SQL})
 """
+
+LATE_ROWS_SKIPPED_SQL = f"""
+WITH s AS ({STAGED_WITH_ARRIVAL_SQL})
+SELECT user_id, event_type, updated_at, file_path, year, month, day FROM s
+WHERE year || month || day >= '{FIRST_UNTIL.replace("-", "")}'
+  AND updated_at <= (SELECT max(updated_at) FROM s WHERE year || month || day < '{FIRST_UNTIL.replace("-", "")}')
+"""

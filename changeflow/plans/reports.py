@@ -402,3 +402,11 @@ SELECT {_ARRIVAL} AS arrival_date, count(*) AS rows,
        max({_ARRIVAL} - updated_at::DATE) AS max_days_late
 FROM ({models_sql.STAGED_WITH_ARRIVAL_SQL}) GROUP BY 1
 """
+
+REJECT_SUMMARY_SQL = f"""
+WITH f AS ({_FAILURES_WITH_PARTITIONS}),
+totals AS (SELECT {_ARRIVAL} AS arrival_date, count(*) AS n FROM landed_changes GROUP BY 1)
+SELECT {_ARRIVAL} AS arrival_date, reason, count(*) AS rejected, count(*) / any_value(t.n) AS share
+FROM f JOIN totals t ON t.arrival_date = {_ARRIVAL}
+GROUP BY 1, 2
+"""

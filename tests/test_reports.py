@@ -28,6 +28,7 @@ CASES = [
     ("upsert_by_key", reports.UPSERT_BY_KEY_SQL),
     ("quarantine_by_file", reports.QUARANTINE_BY_FILE_SQL),
     ("late_arrivals_by_day", reports.LATE_ARRIVALS_BY_DAY_SQL),
+    ("reject_summary", reports.REJECT_SUMMARY_SQL),
 ]
 
 
@@ -40,3 +41,11 @@ def test_report_matches_reference(spark, sf001, name, sql):
 def test_report_matches_reference_on_odd_rows(spark, data_root, name, sql):
     odd = str(data_root / "odd")
     assert_same_rows(getattr(reports, name)(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_rows_skipped_matches_reference(spark, data_root, folder):
+    from changeflow.plans import models
+
+    d = str(data_root / folder)
+    assert_same_rows(models.late_rows_skipped(spark, d), duck(d), models.LATE_ROWS_SKIPPED_SQL)
