@@ -240,3 +240,34 @@ def test_batch_metrics_match_brute_force(spark, sf001):
     for r in ingest.batch_metrics(spark, sf001).collect():
         c = counts.get(r.batch_id, {"received": 0, "delivered": 0, "skipped": 0, "rejected": 0})
         assert (r.received, r.delivered, r.skipped, r.rejected) == (c["received"], c["delivered"], c["skipped"], c["rejected"])
+
+
+def test_landing_folders_read_back_as_the_envelopes(spark, sf001):
+    from changeflow.session import run_folder
+    from changeflow.sources import landing
+
+    records, invocations = ingest.records_and_batches(spark, sf001)
+    run = ingest.LandingRun(run_folder(spark, "landing-test"))
+    stored = ingest.normalise_and_land(spark, records, invocations, run)
+    delivered = stored.filter("status = 'delivered'")
+
+    def canon(rows, attrs_field):
+        out = []
+        for r in rows:
+            attrs = getattr(r, attrs_field)
+            attrs = json.dumps(attrs if isinstance(attrs, dict) else json.loads(attrs), sort_keys=True)
+            out.append((r.user_id, r.cdc_type, r.processing_timestamp, attrs, r.year, r.month, r.day))
+        return sorted(out)
+
+    want = canon(delivered.collect(), "user_attributes")
+    parquet = landing.read_parquet_landing(spark, run.parquet, with_file=False).collect()
+    assert canon(parquet, "user_attributes") == want
+    lines = landing.read_json_lines(spark, run.json).collect()
+    parsed = [
+        type("Line", (), {**json.loads(r.value), "year": r.year, "month": r.month, "day": r.day})
+        for r in lines
+    ]
+    assert canon(parsed, "user_attributes") == want
+    assert all(len(r.month) == 2 and len(r.day) == 2 for r in lines)
+    rejects = spark.read.text(run.errors).count()
+    assert rejects == stored.filter("status = 'rejected'").count()
