@@ -52,3 +52,19 @@ def test_export_of_setting_docs_round_trips(spark, sf001):
     back = reports.export_documents(spark, sf001)
     source = spark.read.parquet(f"{sf001}/setting_docs.parquet").select("_id", "_doc")
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_document_upsert_is_idempotent(spark, sf001):
+    from changeflow.operators.scd import upsert
+    from changeflow.plans import reports
+
+    docs = reports.setting_docs(spark, sf001)
+    store = TableStore(spark, run_folder(spark, "upsert-twice"))
+    store.replace("documents", documents.full_load(docs))
+    delta = documents.latest_changes(docs)
+    store.replace("documents", upsert(store.read("documents"), delta, "_id"))
+    once = sorted(map(tuple, store.read("documents").collect()), key=repr)
+    store.replace("documents", upsert(store.read("documents"), delta, "_id"))
+    twice = sorted(map(tuple, store.read("documents").collect()), key=repr)
+    assert once == twice
+    assert len({r[0] for r in once}) == len(once)
