@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -129,3 +131,32 @@ def test_audit_counts_overlaps_and_gaps_exactly(spark):
     one = spark.createDataFrame([("u", "U", None, None, None, None, "k", t("10-01 07:00:00"))], "user_id string, event_type string, partner_id int, program_id int, program_start_date date, client_name string, file_path string, updated_at timestamp_ntz")
     row = history.consistency_audit(one, versions).first()
     assert (row.users, row.bad_current, row.overlaps, row.gaps, row.scd1_mismatch) == (1, 0, 2, 3, 0)
+
+
+change = st.tuples(
+    st.sampled_from(["1", "2", "3", "0"]),
+    st.integers(0, 600),
+    st.sampled_from(["I", "U", "D"]),
+    st.one_of(st.none(), st.integers(2000, 2003)),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(change, min_size=1, max_size=25), st.integers(0, 600))
+def test_increment_equals_full_refresh_for_any_split(spark, changes, cut):
+    base = dt.datetime(2025, 10, 1)
+    rows = []
+    for user, minute, cdc, partner in changes:
+        stamp = (base + dt.timedelta(minutes=minute)).strftime("%m-%d %H:%M:%S")
+        rows.append((user, cdc, stamp, None if cdc == "D" else partner, None if cdc == "D" else "c"))
+    all_rows = landed(spark, rows)
+    everything = staging.stage_changes(all_rows)
+    first = everything.filter(F.col("updated_at") < F.lit(base + dt.timedelta(minutes=cut)))
+    cols2 = [c for c in scd.SCD2_COLUMNS if c != "loaded_at"]
+    inc2 = scd.scd2_increment(scd.scd2(first), everything).select(cols2)
+    full2 = scd.scd2(everything).select(cols2)
+    assert sorted(map(repr, inc2.collect())) == sorted(map(repr, full2.collect()))
+    cols1 = [c for c in scd.SCD1_COLUMNS if c != "loaded_at"]
+    inc1 = scd.scd1_increment(scd.scd1(first), everything).select(cols1)
+    full1 = scd.scd1(everything).select(cols1)
+    assert sorted(map(repr, inc1.collect())) == sorted(map(repr, full1.collect()))
