@@ -35,7 +35,7 @@ _PAIR = np.uint64(1)  # the lowest bit tells pairs from single words
 def _token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Words with an end token after each text, and where texts end."""
     parts, counts = [], []
-    for part in slices([len(t or "") for t in texts], 2 << 20):
+    for part in slices([len(t or "") for t in texts], 1 << 20):
         words, ends = word_hashes(texts[part])
         parts.append(np.insert(words, ends, END))
         counts.append(np.diff(ends, prepend=0) + 1)
@@ -96,26 +96,23 @@ def _bucket(context: np.ndarray) -> np.ndarray:
 
 def _held_out_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Training words with alike estimates summed up: per bucket and step of a
-    quarter power of two in both estimates, how many and their sums."""
-    sums: dict[tuple[int, int, int], np.ndarray] = {}
+    quarter power of two in both estimates, packed into one ``cell``, how many and their sums."""
+    sums: dict[int, np.ndarray] = {}
     for batch in batches:
         total = batch["train_tokens"][0].as_py() if batch.num_rows else 0
         texts = list(_counts(batch))
         for part in slices([len(x[0]) for x in texts], 1 << 20):
             single, pair, context = (np.concatenate(x) - 1 for x in zip(*texts[part], strict=True))
             p2, p1 = pair / np.maximum(context, 1), single / max(total - 1, 1)
-            key = np.stack([_bucket(context), *(
-                np.where(p > 0, np.round(4 * np.log2(np.maximum(p, 1e-300))), 999).astype(np.int64) for p in (p2, p1))])
-            cells, place = np.unique(key, axis=1, return_inverse=True)
-            place = place.ravel()
+            steps = [np.where(p > 0, np.round(4 * np.log2(np.maximum(p, 1e-99))), 1) for p in (p2, p1)]
+            key = (_bucket(context) << 24) + ((steps[0] + 2048).astype(np.int64) << 12) + (steps[1] + 2048).astype(np.int64)
+            cells, place = np.unique(key, return_inverse=True)
             made = np.stack([np.bincount(place), np.bincount(place, p2), np.bincount(place, p1)], axis=1)
-            for cell, x in zip(map(tuple, cells.T.tolist()), made, strict=True):
+            for cell, x in zip(cells.tolist(), made, strict=True):
                 sums[cell] = sums.get(cell, 0) + x
-    names = ("bucket", "s2", "s1", "n", "p2", "p1")
-    rows = [(*k, *v.tolist()) for k, v in sums.items()]
-    kinds = [pa.int64()] * 3 + [pa.float64()] * 3
-    columns = zip(*rows, strict=True) if rows else [()] * 6
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=list(names))
+    values = np.array(list(sums.values())).reshape(-1, 3)
+    columns = [pa.array(list(sums), pa.int64()), *(pa.array(x, pa.float64()) for x in values.T)]
+    yield pa.RecordBatch.from_arrays(columns, names=["cell", "n", "p2", "p1"])
 
 
 def learn_weights(bucket: np.ndarray, n: np.ndarray, estimates: np.ndarray) -> np.ndarray:
@@ -143,16 +140,15 @@ def score_documents(spark: SparkSession, docs: DataFrame, folds: int = 10) -> Da
     resolved = stored(spark, with_counts(rows, _extract, _resolve, _RESOLVED, _summary), "model-counts")
     cells = (
         resolved.where("not held_out")
-        .mapInArrow(_held_out_cells, "bucket long, s2 long, s1 long, n double, p2 double, p1 double")
-        .groupBy("bucket", "s2", "s1").agg(F.sum("n"), F.sum("p2"), F.sum("p1"))
+        .mapInArrow(_held_out_cells, "cell long, n double, p2 double, p1 double")
+        .groupBy("cell").agg(F.sum("n"), F.sum("p2"), F.sum("p1"))
         .toPandas().to_numpy()
     )
     first = resolved.select("vocabulary").first()
     even = 1 / ((first[0] if first else 0) + 1)
-    n = cells[:, 3]
-    weights = learn_weights(
-        cells[:, 0].astype(int), n, np.stack([cells[:, 4] / n, cells[:, 5] / n, np.full(len(n), even)], axis=1)
-    )
+    n = cells[:, 1]
+    estimates = np.stack([cells[:, 2] / n, cells[:, 3] / n, np.full(len(n), even)], axis=1)
+    weights = learn_weights(cells[:, 0].astype(np.int64) >> 24, n, estimates)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
