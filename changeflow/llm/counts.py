@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 #: Bytes of text in a block, and those whose items make up a range.
 BLOCK_BYTES = 8 << 20
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 12 << 20
 
 #: From texts to (items, how many each text has up to its end, what each counts).
 Extract = Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
