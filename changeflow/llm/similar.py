@@ -11,10 +11,11 @@ distinct shingles. The join is exact and works in steps:
 4. What remains is parted into groups of similar documents by a minimum hash.
    Within a group all pairs are compared, and linked documents merge; a few
    rounds with other hashes merge what groups had kept apart.
-5. The token-group matrix: each group has the union of its members' shingles. A
-   document whose rarest shingles lead to a group of another component is held
-   against the union first; only if enough of its shingles are in there are the
-   group's members opened. The smaller component asks, the larger one answers.
+5. The token-group matrix: the groups are now the components, large ones in
+   parts, and each has the union of its members' shingles. A document whose
+   rarest shingles lead to another component is held against the unions first;
+   only if enough of its shingles are in one are that group's members opened.
+   The smaller component asks, the larger one answers.
 
 Shingles are 64-bit hashes. Defined cases: a text with fewer than five words is
 one shingle; null texts and texts without words have none and link to nothing;
@@ -46,7 +47,7 @@ ROUNDS = 3
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """Each text's distinct shingles, sorted."""
     sets = []
-    for part in slices([len(t or "") for t in texts], 2 << 20):
+    for part in slices([len(t or "") for t in texts], 1 << 20):
         words, ends = word_hashes(texts[part])
         windows = window_hashes(words, SHINGLE)
         start = 0
@@ -165,36 +166,44 @@ def _grouped(spark: SparkSession, sets: DataFrame, seed: int) -> DataFrame:
 def _components(spark: SparkSession, sets: DataFrame) -> DataFrame:
     """(doc_id, component) of the documents in ``sets`` (doc_id, shingles, rare)."""
     labels = sets.select("doc_id", F.col("doc_id").alias("component"))
-    first = None
     for seed in range(ROUNDS):
         # After the first round a component is stood for by its smallest document.
         standing = sets.join(labels.where("doc_id = component"), "doc_id").select("doc_id", "component", "shingles")
         groups = stored(spark, _grouped(spark, standing, seed), "similar-groups")
-        first = first or groups.select("doc_id", "g")
         labels = merged(spark, labels, groups.groupBy("g").applyInArrow(_link_members, "a long, b long"))
 
-    members = stored(spark, sets.join(labels, "doc_id").join(first, "doc_id"), "similar-members")
-    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    rows = members.select("doc_id", "component", "g", F.explode("rare").alias("token")).join(sizes, "component")
-    # Shingles on which several components meet, and where each of those has them.
+    members = stored(spark, sets.join(labels, "doc_id"), "similar-members")
+    n = (F.octet_length("shingles") / 8).cast("long")
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"), F.min(n).alias("low"), F.max(n).alias("high"))
+    sizes = stored(spark, sizes, "similar-sizes")
+    n = (F.octet_length("shingles") / 8).cast("long").alias("n")
+    rows = members.select("doc_id", "component", n, F.explode("rare").alias("token"))
+    # Shingles on which several components meet, and which components those are.
     open_ = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rows = stored(spark, rows.join(open_.select("token"), "token"), "similar-open")
-    held = rows.select("token", "g", F.col("component").alias("to"), F.col("size").alias("to_size")).distinct()
+    rows = stored(spark, rows.join(open_.select("token"), "token").join(sizes, "component"), "similar-open")
+    held = rows.select("token", F.col("component").alias("to"), F.col("size").alias("to_size"), "low", "high").distinct()
     asks = (
-        rows.drop("g").join(held, "token")
-        .where("component <> to and (size < to_size or (size = to_size and component > to))")
-        .select("doc_id", "g").distinct()
+        rows.drop("low", "high").join(held, "token")
+        # Sets of too different size can't link.
+        .where(f"100 * n >= {PERCENT} * low and 100 * high >= {PERCENT} * n and component <> to")
+        .where("size < to_size or (size = to_size and component > to)")
+        .select("doc_id", "to", "to_size").distinct()
     )
-    asks = stored(spark, asks, "similar-asks")
-    parts = asks.groupBy("g").agg(F.ceil(F.count("*") / ASKING_DOCS).alias("parts"))
+    # A component's members make one group for every GROUP_DOCS of them.
+    group = F.explode(F.expr(f"sequence(0L, (to_size - 1) div {GROUP_DOCS})")).alias("g")
+    asks = stored(spark, asks.select("doc_id", "to", group), "similar-asks")
+    parts = asks.groupBy("to", "g").agg(F.ceil(F.count("*") / ASKING_DOCS).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
-    asking = asks.join(parts, "g").select("doc_id", "g", part).join(
+    asking = asks.join(parts, ["to", "g"]).select("doc_id", "to", "g", part).join(
         members.select("doc_id", "component", "shingles"), "doc_id"
-    ).toDF("doc_id", "g", "part", "component", "shingles")
-    answering = members.select("component", "shingles", "g").join(parts, "g").select(
-        "component", "shingles", "g", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")
+    ).toDF("doc_id", "to", "g", "part", "component", "shingles")
+    own_group = F.expr(f"pmod(xxhash64(doc_id), (size - 1) div {GROUP_DOCS} + 1)").alias("g")
+    answering = members.join(sizes, "component").select(F.col("component").alias("to"), own_group, "component", "shingles")
+    answering = answering.join(parts, ["to", "g"]).select(
+        "to", "g", "component", "shingles", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")
     )
-    links = answering.groupBy("g", "part").cogroup(asking.groupBy("g", "part")).applyInArrow(_link_asking, "a long, b long")
+    key = ["to", "g", "part"]
+    links = answering.groupBy(*key).cogroup(asking.groupBy(*key)).applyInArrow(_link_asking, "a long, b long")
     return merged(spark, labels, links)
 
 
