@@ -107,7 +107,9 @@ def rebuild_item_state(records: DataFrame, invocations: DataFrame, key: str = "u
     parts = deduped.withColumn("_e", envelope_parts("new_image", "keys", key)).filter(F.col("_e.status") == DELIVERED)
     packed = F.struct(
         F.col("approx_created_at"),
-        F.col("sequence_number").cast("decimal(38,0)").alias("_seq"),
+        # As an integer of any length: more digits are more, equal ones compare as text.
+        F.length(F.ltrim(F.col("sequence_number"), F.lit("0"))).alias("_digits"),
+        F.ltrim(F.col("sequence_number"), F.lit("0")).alias("_seq"),
         cdc_type("event_name").alias("cdc_type"),
         F.col("_e.item").alias("item"),
         F.col("sequence_number"),
@@ -125,7 +127,10 @@ def _tagged_key_text(tagged_json: Column, key: str) -> Column:
     """The key's value of a type-tagged item as text (``S`` as is, ``N`` normalised)."""
     v = F.try_parse_json(tagged_json)
     s = F.try_variant_get(v, f"$.{key}.S", "string")
-    n = F.try_variant_get(v, f"$.{key}.N", "string").try_cast("decimal(38,0)").cast("string")
+    number = F.try_variant_get(v, f"$.{key}.N", "string")
+    whole = number.try_cast("decimal(38,0)")
+    exact = number.try_cast("double") == whole.cast("double")
+    n = F.when(exact, whole.cast("string")).otherwise(number.try_cast("double").cast("string"))
     return F.coalesce(s, n)
 
 

@@ -30,13 +30,13 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "lineSep": "\n"}
 
 
 def _latest_struct() -> F.Column:
     """Greatest capture time first; at a tie a delete wins, then the greatest document."""
     return F.struct(
-        F.col("captured_at"), (F.col("op") == "D").alias("_is_delete"), F.col("_doc"), F.col("op")
+        F.col("captured_at"), F.col("op").eqNullSafe("D").alias("_is_delete"), F.col("_doc"), F.col("op")
     )
 
 

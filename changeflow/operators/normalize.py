@@ -33,10 +33,10 @@ def cdc_type(event_name: Column | str) -> Column:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (batch_id, record_pos).
 
-    Rows sharing the pair are exact copies, so a plain ``distinct`` (a hash
-    aggregate on the row, reduced map-side) removes them.
+    Rows sharing the pair are exact copies, so any one of them will do. A
+    stream keeps only the pair in its state.
     """
-    return records.distinct()
+    return records.dropDuplicates(["batch_id", "record_pos"])
 
 
 def date_partitions(ts: Column | str) -> list[Column]:
@@ -58,17 +58,28 @@ def batch_stamps(invocations: DataFrame) -> DataFrame:
     )
 
 
-def classify_changes(records: DataFrame, invocations: DataFrame, key: str = "user_id") -> DataFrame:
+def classify_changes(records: DataFrame, invocations: DataFrame | None = None, key: str = "user_id") -> DataFrame:
     """Every distinct record with its normalisation outcome.
 
+    A batch is stamped with its time in ``invocations``. One that isn't there
+    (yet), or any batch without that table, is stamped from the clock.
+
     Columns: the record's own columns, ``status`` (delivered, skipped or
     rejected), the envelope fields (NULL unless delivered), ``item`` (the
     decoded chosen image) and the date partitions of the stamp.
     """
     recs = distinct_records(records)
     decoded = recs.withColumn("_env", envelope_parts("new_image", "keys", key))
+    now = F.current_timestamp()
+    clock = [F.date_format(now, STAMP_FORMAT).alias("processing_timestamp"), *date_partitions(now)]
+    names = ["processing_timestamp", *PARTITION_COLUMNS]
+    if invocations is None:
+        stamped = decoded.withColumns(dict(zip(names, clock)))
+    else:
+        looked_up = decoded.join(batch_stamps(invocations), "batch_id", "left")
+        stamped = looked_up.withColumns({n: F.coalesce(F.col(n), c) for n, c in zip(names, clock)})
     return (
-        decoded.join(batch_stamps(invocations), "batch_id", "inner")
+        stamped
         .select(
             *recs.columns,
             F.col("_env.status").alias("status"),
@@ -89,7 +100,7 @@ def envelopes(classified: DataFrame, key: str = "user_id") -> DataFrame:
     )
 
 
-def normalize_changes(records: DataFrame, invocations: DataFrame, key: str = "user_id") -> DataFrame:
+def normalize_changes(records: DataFrame, invocations: DataFrame | None = None, key: str = "user_id") -> DataFrame:
     """Change records to envelopes stamped with their batch's processing time."""
     return envelopes(classify_changes(records, invocations, key), key)
 

@@ -43,10 +43,12 @@ def tagged_items(df: DataFrame, as_text: list[str] | None = None) -> Column:
 
 def to_put_requests(
     df: DataFrame, table: str, key: str, as_text: list[str] | None = None,
-    batch_size: int = BATCH_SIZE, buckets: int = 4096,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """One row per request: ``request_id``, ``items`` and the request JSON."""
     item = F.to_json(F.struct(F.struct(tagged_items(df, as_text).alias("Item")).alias("PutRequest")))
+    # Forty full requests a bucket: at most one request in forty is not full.
+    buckets = df.count() // (40 * batch_size) + 1
     bucketed = df.select(
         F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket"), F.col(key).alias("_key"), item.alias("_item")
     )

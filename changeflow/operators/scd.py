@@ -103,7 +103,10 @@ def next_in_group(df: DataFrame, key: str, ts: str, out: str = "next_ts", bucket
     firsts = local.filter("_first_in_bucket").select(key, "_bucket", F.col(ts).alias("_first"))
     per_key = Window.partitionBy(key).orderBy("_bucket")
     following = firsts.select(key, "_bucket", F.lead("_first").over(per_key).alias("_next_bucket_first"))
-    joined = local.join(following, [key, "_bucket"], "left")
+    # A NULL key is a group like any other.
+    following = following.toDF("_key", "_at", "_next_bucket_first")
+    same = local[key].eqNullSafe(following["_key"]) & (local["_bucket"] == following["_at"])
+    joined = local.join(following, same, "left").drop("_key", "_at")
     return joined.withColumn(out, F.coalesce("_next_local", "_next_bucket_first")).drop(
         "_bucket", "_next_local", "_next_bucket_first", "_first_in_bucket"
     )
@@ -134,13 +137,12 @@ def versions(collapsed: DataFrame, loaded_at: str | dt.datetime | None = None, b
 
 
 def collapse_for_versions(staged: DataFrame, prefer: list[str] | None = None, bucket: str = "hour") -> DataFrame:
-    """Changes unique per (user, time), partitioned by (user, time bucket).
+    """Changes unique per (user, time), with their time bucket.
 
-    Staged rows are shuffled once, by user and bucket; the tie collapse and
-    the version window then both run on that partitioning.
+    Ties collapse before anything is shuffled, as far as they meet in one
+    task, and then by user and time, so no task gets all rows of a busy hour.
     """
-    spread = staged.withColumn("_bucket", time_bucket("updated_at", bucket)).repartition("user_id", "_bucket")
-    return collapse_ties(spread, prefer=prefer, carry=["_bucket"])
+    return collapse_ties(staged.withColumn("_bucket", time_bucket("updated_at", bucket)), prefer=prefer, carry=["_bucket"])
 
 
 def scd2(staged: DataFrame, loaded_at: str | dt.datetime | None = None, prefer: list[str] | None = None, bucket: str = "hour") -> DataFrame:

@@ -12,7 +12,8 @@ Casting is strict and case-sensitive on attribute names:
   fits an INT; absent or JSON null gives NULL.
 * ``program_start_date``: a ``yyyy-MM-dd`` string naming a real date.
 * ``client_name``: the text unchanged.
-* ``processing_timestamp``: ``yyyy-MM-dd HH:mm:ss`` naming a real time.
+* ``processing_timestamp``: ``yyyy-MM-dd HH:mm:ss`` naming a real time, with or
+  without a fraction.
 
 The attribute JSON is parsed once per row into a variant, and every check
 and extraction reads that one value.
@@ -26,9 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.functions.json_text import parse_whole
 from changeflow.functions.keys import surrogate_key
 
-STAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
+STAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 DATE_PATTERN = "yyyy-MM-dd"
 
 # The ten-column staging contract, in order.
@@ -62,8 +64,12 @@ def load_time(at: str | dt.datetime | None = None) -> Column:
 
 
 def _raw_json(v: Column, name: str) -> Column:
-    """The attribute's value as JSON text; NULL when absent."""
-    return F.to_json(F.try_variant_get(v, f"$.{name}", "variant"))
+    """The attribute's value as JSON text; NULL when absent. A number written
+    with a fraction or exponent keeps a mark of it, even if it is whole."""
+    value = F.try_variant_get(v, f"$.{name}", "variant")
+    text = F.to_json(value)
+    fraction = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE|FLOAT)") & ~text.rlike("[.eE]")
+    return F.when(fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def parse_attributes(df: DataFrame, attributes: str = "user_attributes", stamp: str = "processing_timestamp") -> DataFrame:
@@ -79,7 +85,7 @@ def parse_attributes(df: DataFrame, attributes: str = "user_attributes", stamp:
     would parse the same text once per check.
     """
     v = F.col("_v")
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(attributes))).select(
+    parsed = df.withColumn("_v", parse_whole(attributes)).select(
         *df.columns,
         F.inline(
             F.array(

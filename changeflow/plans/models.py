@@ -374,13 +374,9 @@ def restage_day(landing: DataFrame, target: str, day: str, loaded_at: str | None
     one_day = landing.filter(
         (F.col("year") == f"{d.year:04d}") & (F.col("month") == f"{d.month:02d}") & (F.col("day") == f"{d.day:02d}")
     )
-    rows = staging.stage_changes(one_day, loaded_at, keep_partitions=True)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month", "day")
-        .parquet(target)
-    )
+    # Written to the partition's own folder, so a day without rows is emptied too.
+    folder = f"{target}/year={d.year:04d}/month={d.month:02d}/day={d.day:02d}"
+    staging.stage_changes(one_day, loaded_at).write.mode("overwrite").parquet(folder)
 
 
 def read_partitioned_staging(spark: SparkSession, path: str) -> DataFrame:
@@ -408,20 +404,15 @@ def envelopes_as_landing(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def keyed(envelopes: DataFrame) -> DataFrame:
-    """Envelopes that name a user; a change without a key has no place in a dimension."""
-    return envelopes.filter(F.col("user_id").isNotNull())
-
-
 def history_from_envelopes(envelopes: DataFrame, tie_break: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
     """Type 2 versions of an envelope feed; ties in one second go to the greatest ``tie_break``."""
-    staged = staging.stage_changes(envelopes_as_landing(keyed(envelopes)), loaded_at, carry=[tie_break])
+    staged = staging.stage_changes(envelopes_as_landing(envelopes), loaded_at, carry=[tie_break])
     return scd.scd2(staged, loaded_at, prefer=[tie_break])
 
 
 def current_from_envelopes(envelopes: DataFrame, tie_break: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
     """Type 1 rows of an envelope feed; ties go to the greatest ``tie_break``."""
-    staged = staging.stage_changes(envelopes_as_landing(keyed(envelopes)), loaded_at, carry=[tie_break])
+    staged = staging.stage_changes(envelopes_as_landing(envelopes), loaded_at, carry=[tie_break])
     return scd.scd1(staged, loaded_at, prefer=[tie_break])
 
 

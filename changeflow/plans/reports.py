@@ -333,7 +333,7 @@ FROM setting_docs GROUP BY ALL
 
 DOCUMENT_CURRENT_STATE_SQL = """
 SELECT _id, _doc, op, captured_at FROM (
-    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY captured_at DESC, (op = 'D') DESC NULLS LAST, _doc DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY captured_at DESC, coalesce(op = 'D', false) DESC, _doc DESC) AS rn
     FROM setting_docs
 ) WHERE rn = 1 AND op IS DISTINCT FROM 'D'
 """

@@ -28,7 +28,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All stamps are UTC wall-clock times; make formatting and parsing agree."""
+    """All stamps are UTC wall-clock times; make formatting and parsing agree.
+    JSON objects may repeat a name, which is valid JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 

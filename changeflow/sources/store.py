@@ -55,7 +55,9 @@ class TableStore:
         if name not in self._log_cache:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._log(name)).collect()
-            except AnalysisException:
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._log_cache[name] = sorted((r.version, r.kind, r.part, r.tag, r.schema) for r in rows)
         return self._log_cache[name]

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators import scd, staging
-from changeflow.operators.landing_profile import is_parquet_landing, key_partitions
+from changeflow.operators.landing_profile import is_parquet_landing
 from changeflow.operators.staging import arrival_date
 from changeflow.session import session_setting, state_partitions
 from changeflow.sources.store import TableStore
@@ -170,9 +170,8 @@ def start_notice_refresh(
 
     ``landed`` is the landing table with each row's ``object_key``. Notices
     for JSON copies and error files are ignored, and a key noticed again is
-    not loaded again. The date partitions named in a micro-batch's keys (a
-    handful of days) bound the landing read, so a date-partitioned landing
-    table is pruned to those days.
+    not loaded again. Rows are found by their file alone, whatever dates its
+    name or they carry.
     """
 
     def refresh(batch: DataFrame, epoch: int) -> None:
@@ -181,12 +180,6 @@ def start_notice_refresh(
         if store.exists("loaded_files"):
             keys = keys.join(store.read("loaded_files"), "object_key", "left_anti")
         rows = landed.join(keys, "object_key", "left_semi")
-        days = keys.select(*key_partitions(F.col("object_key"))).distinct().collect()
-        if days:
-            in_days = F.lit(False)
-            for d in days:
-                in_days = in_days | ((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
-            rows = rows.filter(in_days)
         stage_and_rebuild(store, rows, loaded_at, tag)
         store.append("loaded_files", keys, tag=tag)
 

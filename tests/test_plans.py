@@ -19,17 +19,16 @@ def test_normaliser_decodes_in_one_python_stage(spark, sf001):
     assert "BatchEvalPython" not in plan
 
 
-def test_versions_shuffle_staged_rows_once(spark, sf001):
+def test_versions_collapse_ties_before_the_first_shuffle(spark, sf001):
     stored = f"{run_folder(spark, 'plan-test')}/user_cdc"
     models.staged_full(spark, sf001).write.parquet(stored)
-    plan = plan_text(scd.scd2(spark.read.parquet(stored)))
-    scans = [line.split("ReadSchema: ", 1)[1] for line in plan.splitlines() if "ReadSchema: " in line]
-    # The full rows are read and shuffled once, by user and hour; the bucket
-    # summary reads just the two columns it needs.
-    assert plan.count("REPARTITION_BY_COL") == 2
+    lines = plan_text(scd.scd2(spark.read.parquet(stored))).splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line]
+    scans = [i for i, line in enumerate(lines) if "ReadSchema: " in line]
     assert len(scans) == 2
-    assert "struct<user_id:string,updated_at:timestamp_ntz>" in scans
-    assert not any("updated_at#" in line and "hashpartitioning(user_id#" in line and "_bucket" not in line for line in plan.splitlines())
+    for scan in scans:
+        first = max(i for i in shuffles if i < scan)
+        assert "Aggregate(key" in lines[first + 1]
 
 
 def test_staging_scan_reads_only_landing_columns(spark, sf001):
