@@ -84,7 +84,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, path: str, tokenizer: str
     name, data = row["hash"], bytes(row["data"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(data) if data else None)
+        coder = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(data) if data else None)
         file = f"{path}/blobs/{uuid.uuid4().hex}.ids"
         store, local = file_at(file)
         place = before = 0

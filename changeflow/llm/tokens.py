@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
-import numpy as np
-
 #: Pieces that a worker process remembers; further ones are encoded each time.
-MAX_PIECES = 600_000
-
-#: White space before a word goes with the word. No token crosses from a
-#: character that isn't white space to a space or line feed, so a text's ids
-#: are those of its pieces. Texts with other white space are encoded as one.
-_PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+MAX_PIECES = 1_000_000
+
+#: Where a text can be cut without changing its ids: between a character that
+#: isn't white space and a space or line feed, and after a run of Latin letters
+#: that no further letter or accent follows. A piece is white space with such a
+#: run, or with all up to the next space. Texts with other white space are
+#: encoded as one.
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af"
+_PIECES = re.compile(rf"[ \n]*[{_LATIN}]+(?![^\W\d_]|[\u0300-\u036f])|[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
@@ -36,7 +38,7 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
