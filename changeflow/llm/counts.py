@@ -8,6 +8,7 @@ all texts is thus sent once per block, and no task holds more than its range.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 #: Bytes of text in a block, and those whose items make up a range.
 BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 12 << 20
+#: Bytes of text behind each packed array, at least: with more input, blocks and
+#: ranges grow by its square root (10 TB: 170 MB), and the arrays only by its size.
+ARRAY_BYTES = 3000
 
 #: From texts to (items, how many each text has up to its end, what each counts).
 Extract = Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -45,7 +49,8 @@ def with_counts(
 ) -> DataFrame:
     """``resolve`` applied to every block of ``texts`` (doc_id, text and others)."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, ranges = size // BLOCK_BYTES + 1, size // RANGE_BYTES + 1
+    least = math.isqrt(ARRAY_BYTES * size)
+    blocks, ranges = (size // max(x, least) + 1 for x in (BLOCK_BYTES, RANGE_BYTES))
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     step = -(-(1 << 64) // ranges)
 

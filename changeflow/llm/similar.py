@@ -19,8 +19,10 @@ distinct shingles. The join is exact and works in steps:
 
 Shingles are 64-bit hashes. Defined cases: a text with fewer than five words is
 one shingle; null texts and texts without words have none and link to nothing;
-repeated rows are exact copies; an empty table gives an empty result; other
-columns of the input are ignored.
+repeated rows are exact copies; texts that share a doc_id keep their own sizes,
+but links of one may count for all; rows without a doc_id get their size and no
+group; an empty table gives an empty result; other columns of the input are
+ignored.
 """
 
 from __future__ import annotations
@@ -43,6 +45,9 @@ GROUP_DOCS = 256
 ASKING_DOCS = 1024
 ROUNDS = 3
 
+#: Stands for a missing doc_id: the greatest number, so that copies with an id come first.
+_NO_ID = (1 << 63) - 1
+
 
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """Each text's distinct shingles, sorted."""
@@ -71,7 +76,7 @@ def _extract(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return items, np.cumsum([len(s) for s in sets]), np.ones(len(items))
 
 
-_SETS = "doc_id long, n_shingles long, shingles binary, rare array<bigint>"
+_SETS = "doc_id long, digest binary, n_shingles long, shingles binary, rare array<bigint>"
 
 
 def _resolve(table: pa.Table, items: np.ndarray, ends: np.ndarray, totals: np.ndarray, told: np.ndarray) -> pa.Table:
@@ -90,10 +95,12 @@ def _resolve(table: pa.Table, items: np.ndarray, ends: np.ndarray, totals: np.nd
             sets.append(own.tobytes())
             rare.append(own[order].view(np.int64))
         start = end
+    # Repeated rows all come in one table; one of them is enough.
+    rows = zip(table["doc_id"].to_pylist(), table["digest"].to_pylist(), strict=True)
     return pa.table({
-        "doc_id": table["doc_id"], "n_shingles": pa.array(np.diff(ends, prepend=0), pa.int64()),
+        "doc_id": table["doc_id"], "digest": table["digest"], "n_shingles": pa.array(np.diff(ends, prepend=0), pa.int64()),
         "shingles": pa.array(sets, pa.binary()), "rare": pa.array(rare, pa.list_(pa.int64())),
-    })
+    }).take(list({row: i for i, row in enumerate(rows)}.values()))
 
 
 class Matrix:
@@ -165,7 +172,7 @@ def _grouped(spark: SparkSession, sets: DataFrame, seed: int) -> DataFrame:
 
 def _components(spark: SparkSession, sets: DataFrame) -> DataFrame:
     """(doc_id, component) of the documents in ``sets`` (doc_id, shingles, rare)."""
-    labels = sets.select("doc_id", F.col("doc_id").alias("component"))
+    labels = sets.select("doc_id", F.col("doc_id").alias("component")).distinct()
     for seed in range(ROUNDS):
         # After the first round a component is stood for by its smallest document.
         standing = sets.join(labels.where("doc_id = component"), "doc_id").select("doc_id", "component", "shingles")
@@ -210,25 +217,33 @@ def _components(spark: SparkSession, sets: DataFrame) -> DataFrame:
 def link_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, ``n_shingles`` and
     ``component_id``, the smallest doc_id that links lead to, itself included."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    digests = texts.select("doc_id", F.unhex(F.md5("text")).alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = stored(spark, digests.join(firsts, "digest").select("doc_id", "first"), "similar-copies")
+    ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id")
+    texts = docs.select(ids, F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.unhex(F.md5("text")))
+    digests = texts.select("doc_id", "digest")
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = stored(spark, digests.join(firsts, "digest"), "similar-copies")
 
     ones = texts.join(copies.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
     sized = stored(spark, with_counts(ones, _extract, _resolve, _SETS), "similar-sets")
-    labels = _components(spark, sized.where("shingles is not null").select("doc_id", "shingles", "rare"))
-    known = sized.select("doc_id", "n_shingles").join(labels, "doc_id", "left").select(
-        F.col("doc_id").alias("first"), "n_shingles", F.coalesce("component", "doc_id").alias("component")
+    labels = _components(spark, sized.where(f"shingles is not null and doc_id <> {_NO_ID}").select("doc_id", "shingles", "rare"))
+    known = sized.select("doc_id", "digest", "n_shingles").join(labels, "doc_id", "left").select(
+        F.col("doc_id").alias("first"), "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
-    return copies.join(known, "first").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")
+    named = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
+    has_id = F.col("doc_id") != _NO_ID
+    return copies.join(known, ["first", "digest"]).select(
+        F.when(has_id, F.col("doc_id")).alias("doc_id"), "n_shingles", F.when(has_id, named).alias("component_id")
     )
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every component, columns unchanged: the one
-    the component is called by."""
-    linked = link_similar(spark, docs)
+    the component is called by. Of repeated rows one stays; rows without a doc_id
+    all stay, since nothing tells them apart."""
+    linked = stored(spark, link_similar(spark, docs).where("doc_id is not null"), "similar-linked")
     extra = linked.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, docs["doc_id"].eqNullSafe(extra["doc_id"]), "left_anti")
+    repeated = linked.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(extra, docs["doc_id"] == extra["doc_id"], "left_anti")
+    once = kept.join(repeated, kept["doc_id"] == repeated["doc_id"], "left_anti")
+    again = kept.join(repeated, kept["doc_id"] == repeated["doc_id"], "left_semi")
+    return once.union(again.dropDuplicates(["doc_id", "text"]))
