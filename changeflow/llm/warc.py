@@ -13,8 +13,8 @@ that chain is payload. Each range is then read from its proven first record.
 
 Defined cases: a null html is an empty payload, a null url an empty target;
 equal payloads count from ``dedup_bytes`` on; rows that repeat the largest
-page_id are all responses; an empty table gives an empty archive; other columns
-of the input are ignored.
+page_id are all responses, and so are rows without a page_id; an empty table
+gives an empty archive; other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
     block = F.concat(http, F.when(F.col("again"), "").otherwise(F.col("html")))
     record = F.concat(
         F.lit(VERSION.decode() + "WARC-Type: "), F.when(F.col("again"), "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), "page_id", F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), target,
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), target,
         F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest",
         F.when(F.col("again"), F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -130,7 +130,8 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return found and found[1]
 
     def number(name: bytes | None) -> int | None:
-        return name and int(name[len(b"<urn:page:") : -1])
+        digits = name and name[len(b"<urn:page:") : -1]
+        return int(digits) if digits else None
 
     for batch in batches:
         for file, at, end in zip(*(batch[n].to_pylist() for n in ("file", "at", "end")), strict=True):
