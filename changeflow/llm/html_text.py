@@ -14,6 +14,7 @@ gives an empty result; other columns of the input are ignored.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -97,6 +98,7 @@ class Renderer(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = [Element("", False)]
+        self.depths: Counter[str] = Counter()  # how many of each tag are open
         self.flows = [Flow()]
         self.verbatim = 0
 
@@ -119,7 +121,7 @@ class Renderer(HTMLParser):
                 inner = len(self.open) > 1 and tag in ("ul", "ol") and flow.depth
                 flow.end_line(apart=tag in SPACED and not inner)
             if tag == "li":
-                around = next((x for x in reversed(self.open) if x.tag in ("ul", "ol", "menu")), self.open[0])
+                around = self._innermost("ul", "ol", "menu") or self.open[0]
                 around.items += 1
                 flow.mark = f"{around.items}. " if around.numbered else "- "
             elif tag in ("ul", "ol"):
@@ -128,10 +130,11 @@ class Renderer(HTMLParser):
                 self.verbatim += 1
             elif tag in ("td", "th"):
                 self.flows.append(Flow())
-            elif tag == "tr" and (table := self._table()):
+            elif tag == "tr" and (table := self._innermost("table")):
                 table.rows.append([])
         if tag not in VOID:
             self.open.append(Element(tag, hidden, numbered=tag == "ol"))
+            self.depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in VOID:
@@ -142,30 +145,32 @@ class Renderer(HTMLParser):
         if not self.open[-1].hidden:
             self.flows[-1].text(data, kept=self.verbatim > 0)
 
-    def _table(self) -> Element | None:
-        return next((x for x in reversed(self.open) if x.tag == "table"), None)
+    def _innermost(self, *tags: str) -> Element | None:
+        if not any(self.depths[t] for t in tags):
+            return None
+        return next(x for x in reversed(self.open) if x.tag in tags)
 
     def _close(self, tags: set[str], shields: set[str], through: bool = False) -> None:
         """Close the innermost open element of ``tags`` that no shield encloses,
         with all inside it; without ``through``, all such elements."""
-        at = None
+        at, left = None, sum(self.depths[t] for t in tags)
         for i in range(len(self.open) - 1, 0, -1):
+            if not left or self.open[i].tag in shields - tags:
+                break
             if self.open[i].tag in tags:
                 at = i
-                if through:
-                    break
-            elif self.open[i].tag in shields:
-                break
+                left = 0 if through else left - 1
         while at is not None and len(self.open) > at:
             self._leave(self.open.pop())
 
     def _leave(self, element: Element) -> None:
         tag = element.tag
+        self.depths[tag] -= 1
         if element.hidden:
             return
         if tag in ("td", "th"):
             text = self.flows.pop().all()
-            table = self._table()
+            table = self._innermost("table")
             if table is None:
                 self.flows[-1].text(text + " ")
             else:
