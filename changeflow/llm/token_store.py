@@ -74,14 +74,19 @@ def _train(docs: DataFrame, tokenizer: str, end: bytes) -> DataFrame:
     return sample.select(start).coalesce(1).mapInArrow(train, "hash string, data binary")
 
 
+def _dictionary(spark: SparkSession, path: str) -> tuple[str, bytes]:
+    """The store's dictionary, its hash first; both are empty without documents."""
+    row = spark.read.parquet(f"{path}/dictionary").first()
+    return (row["hash"], bytes(row["data"])) if row else ("", b"")
+
+
 def write_tokens(spark: SparkSession, docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
     """Encode every whole text of ``docs`` (doc_id, text), append ``end_id``, and
     write the store to the new folder ``path``."""
     end = np.array([end_id], dtype="<u4").tobytes()
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     _train(docs, tokenizer, end).write.parquet(f"{path}/dictionary")
-    row = spark.read.parquet(f"{path}/dictionary").first()
-    name, data = row["hash"], bytes(row["data"])
+    name, data = _dictionary(spark, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(data) if data else None)
@@ -115,8 +120,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, path: str, tokenizer: str
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Per document: doc_id, ``start`` (ids of all documents before it),
     n_tokens and ``ids`` (little-endian unsigned 32-bit)."""
-    row = spark.read.parquet(f"{path}/dictionary").first()
-    name, data = row["hash"], bytes(row["data"])
+    name, data = _dictionary(spark, path)
     index = spark.read.parquet(f"{path}/index")
     # One row per file: where it begins in the whole corpus.
     files = index.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("n"))
@@ -148,11 +152,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def read_document(spark: SparkSession, path: str, doc_id: int) -> np.ndarray:
     """The ids of one document, reading only its own bytes."""
-    row = spark.read.parquet(f"{path}/dictionary").first()
+    _, data = _dictionary(spark, path)
     at = spark.read.parquet(f"{path}/index").where(F.col("doc_id") == doc_id).first()
     if at is None:
         raise KeyError(doc_id)
-    data = bytes(row["data"])
     coder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data) if data else None)
     store, local = file_at(at["file"])
     with store.open_input_file(local) as source:

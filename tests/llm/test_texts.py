@@ -184,8 +184,41 @@ def test_plans_use_every_piece_once(seed):
     assert sum(t for _, t in plan) <= 1.02 * total / 100 + 1
 
 
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Repeated rows, rows without an id, and a text that two ids share."""
+    made = [(1, text(1, 80)), (2, text(2, 80)), (2, text(2, 80)), (3, text(1, 80)), (None, text(3, 80)), (None, None), (None, text(1, 80))]
+    return spark.createDataFrame([(*r, None, None) for r in made], "doc_id long, text string, lang string, source string")
+
+
+def test_similar_rows_without_id_and_repeated_ones(spark, odd):
+    got = sorted(map(str, (tuple(r) for r in similar.link_similar(spark, odd).collect())))
+    assert got == sorted(map(str, [(1, 76, 1), (2, 76, 2), (2, 76, 2), (3, 76, 1), (None, 76, None), (None, 0, None), (None, 76, None)]))
+    kept = [r.doc_id for r in similar.keep_one_of_similar(spark, odd).collect()]
+    assert sorted(kept, key=str) == [1, 2, None, None, None]
+
+
+def test_every_odd_row_gets_its_result(spark, odd):
+    assert language_model.score_documents(spark, odd).count() == 7
+    assert quality.judge_quality(spark, odd).count() == 7
+    path = run_folder(spark, "tokens-odd")
+    token_store.write_tokens(spark, odd, path, tokens.tokenizer_file("word_bpe_49k.json"))
+    assert token_store.read_tokens(spark, path).count() == 7
+    pages = odd.selectExpr("doc_id as page_id", "lang as url", "text as html")
+    path = run_folder(spark, "warc-odd")
+    warc.write_archives(pages.coalesce(1), path)
+    assert sorted(str(r.refers_to) for r in warc.read_archives(spark, path).collect()) == ["3"] + 6 * ["None"]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    assert visible_text("<span>" * 20_000 + "<p>x" * 20_000 + "<td>y").count("x") == 20_000
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
+    path = run_folder(spark, "tokens-empty")
+    token_store.write_tokens(spark, none, path, tokens.tokenizer_file("word_bpe_49k.json"))
+    assert token_store.read_tokens(spark, path).count() == 0
     assert similar.link_similar(spark, none).count() == 0
     assert quality.judge_quality(spark, none).count() == 0
     assert language_model.score_documents(spark, none).count() == 0
