@@ -9,6 +9,8 @@ any other.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,20 +136,29 @@ def _tagged_key_text(tagged_json: Column, key: str) -> Column:
     return F.coalesce(s, n)
 
 
+#: Entries of the sketch that finds hot users.
+TRACKED_USERS = 20_000
+
+
 def hot_users(records: DataFrame, share: float = 0.0075, key: str = "user_id") -> DataFrame:
     """Users with at least ``share`` of all changes, one count per change.
 
-    Counting is a hash aggregate with partial aggregation, so memory per task
-    is bounded by the distinct users it sees, spilling beyond that; the total
-    is a scalar over the same aggregate.
+    Users are counted in one pass by a frequent-items sketch of TRACKED_USERS
+    entries, whatever their number; a count is off by a few in TRACKED_USERS of
+    all changes at most.
     """
     changes = records.select(
         "event_id", F.coalesce(_tagged_key_text(F.col("keys"), key), _tagged_key_text(F.col("new_image"), key)).alias(key)
     )
     one_per_change = changes.groupBy("event_id").agg(F.max(key).alias(key)).filter(F.col(key).isNotNull())
-    counts = one_per_change.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    return counts.filter(F.col("_n") >= total * F.lit(share)).select(key, F.col("_n").cast("double").alias("records_estimate"))
+    most = math.ceil(2 / share)
+    sketch = one_per_change.agg(
+        F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k({key}, {most}, {max(TRACKED_USERS, most)})").alias("_top")
+    )
+    found = sketch.select("_total", F.inline("_top").alias(key, "_n"))
+    return found.filter(F.col("_n") >= F.col("_total") * F.lit(share)).select(
+        key, F.col("_n").cast("double").alias("records_estimate")
+    )
 
 
 def decoded_pairs(records: DataFrame) -> DataFrame:
