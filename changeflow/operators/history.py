@@ -205,7 +205,8 @@ def consistency_audit(scd1_rows: DataFrame, versions: DataFrame, bucket: str = "
     ``gaps`` compares each version's end with its successor's start in start
     order. ``overlaps`` counts intersecting version pairs exactly: a pair
     intersects when the later version starts before the earlier one ends, so
-    each version contributes the versions that start inside its interval.
+    each version contributes the versions that start inside its interval; what
+    that counts too often, itself and pairs that start together, is taken off.
     Both use time buckets, so a hot user is split over many tasks.
     """
     per_user = versions.groupBy("user_id").agg(F.count_if("is_current").alias("_current"))
@@ -217,15 +218,13 @@ def consistency_audit(scd1_rows: DataFrame, versions: DataFrame, bucket: str = "
         F.count_if(F.col("_next_from").isNotNull() & (F.col("valid_to") != F.col("_next_from"))).alias("gaps")
     )
 
-    with_id = versions.filter(F.col("valid_from") < F.col("valid_to")).select(
-        "user_id", "valid_from", "valid_to", F.col("user_scd2_id").alias("_qid")
-    )
-    at_start = starts_before(versions, with_id.select("user_id", F.col("valid_from").alias("_t"), "_qid"), bucket)
-    at_end = starts_before(versions, with_id.select("user_id", F.col("valid_to").alias("_t"), "_qid"), bucket)
-    inside = at_end.withColumnRenamed("_before", "_end").join(at_start.withColumnRenamed("_before", "_start"), "_qid")
-    overlaps = inside.agg(
-        F.coalesce(F.sum(F.greatest(F.col("_end") - F.col("_start") - 1, F.lit(0))), F.lit(0)).cast("bigint").alias("overlaps")
+    solid = starts.filter(F.col("valid_from") < F.col("valid_to"))
+    asked = solid.select(
+        "user_id", F.explode(F.create_map(F.lit("end"), "valid_to", F.lit("start"), "valid_from")).alias("_qid", "_t")
     )
+    before = starts_before(solid, asked, bucket).select(F.when(F.col("_qid") == "end", F.col("_before")).otherwise(-F.col("_before")).alias("_n"))
+    together = solid.groupBy("user_id", "valid_from").count().select(F.expr("-(count * (count + 1) div 2)").alias("_n"))
+    overlaps = before.unionAll(together).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("overlaps"))
 
     current = versions.filter(F.col("is_current")).select(
         "user_id", F.struct("event_type", *ATTRIBUTES, "file_path", "updated_at").alias("_v2")

@@ -131,6 +131,9 @@ def test_audit_counts_overlaps_and_gaps_exactly(spark):
     one = spark.createDataFrame([("u", "U", None, None, None, None, "k", t("10-01 07:00:00"))], "user_id string, event_type string, partner_id int, program_id int, program_start_date date, client_name string, file_path string, updated_at timestamp_ntz")
     row = history.consistency_audit(one, versions).first()
     assert (row.users, row.bad_current, row.overlaps, row.gaps, row.scd1_mismatch) == (1, 0, 2, 3, 0)
+    # A version that is there twice overlaps its copy, and both overlap what either did.
+    twice = versions.unionAll(versions.where("user_scd2_id = 'b'"))
+    assert history.consistency_audit(one, twice).first().overlaps == 4
 
 
 change = st.tuples(
