@@ -14,6 +14,8 @@ empty result; columns of the input other than the named ones are ignored.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,20 +28,48 @@ MAX_REPEAT_PERCENT = 50
 SUBSET_SHARE = 0.75
 STEPS = 3
 
-#: Squared Mahalanobis distance beyond which a document is an outlier. Texts
-#: have longer tails than a normal distribution, so the bound is far out.
-MAX_DISTANCE = 75.0
+#: Share of a normally distributed group that may lie beyond the bound. Texts
+#: have longer tails than that, so it is very small.
+TAIL = 1e-9
 
 #: Statistic vectors: a transformed value and the least spread it is given, so
 #: that a group whose bulk is identical doesn't reject every small deviation.
+#: Length has a wide one, since a long text isn't a bad one. Most texts have no
+#: symbols or repeats at all, so there the least spread decides: about one symbol
+#: in twenty characters is too many, and repeats alone are left to the floor.
 FEATURES: dict[str, tuple[str, float]] = {
-    "x_length": ("ln(n_words)", 0.8),
-    "x_word": ("ln(word_chars / n_words)", 0.08),
-    "x_symbols": ("sqrt(n_symbols / word_chars)", 0.04),
+    "x_length": ("ln(n_words)", 1.0),
+    "x_word": ("ln(word_chars / n_words)", 0.05),
+    "x_symbols": ("sqrt(n_symbols / word_chars)", 0.03),
     "x_lines": ("ln(1 + n_dup_lines)", 0.5),
-    "x_repeats": ("sqrt(n_repeat_words / n_words)", 0.08),
+    "x_repeats": ("sqrt(n_repeat_words / n_words)", 0.1),
 }
 
+
+def _chi_squared(x: float, degrees: int) -> float:
+    """Share of a chi-squared distribution below ``x``."""
+    share = math.erf(math.sqrt(x / 2)) if degrees % 2 else 1.0
+    for k in range(2 + degrees % 2, degrees + 1, 2):
+        share -= (x / 2) ** (k / 2 - 1) * math.exp(-x / 2) / math.gamma(k / 2)
+    return share
+
+
+def _quantile(share: float, degrees: int) -> float:
+    """The value that ``share`` of a chi-squared distribution lies below."""
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if _chi_squared(middle, degrees) < share else (low, middle)
+    return high
+
+
+#: Squared Mahalanobis distance beyond which a document is an outlier.
+MAX_DISTANCE = _quantile(1 - TAIL, len(FEATURES))
+
+#: The closest SUBSET_SHARE of a normal group spreads less than the whole group;
+#: its covariance times this factor is the group's.
+CONSISTENCY = SUBSET_SHARE / _chi_squared(_quantile(SUBSET_SHARE, len(FEATURES)), len(FEATURES) + 2)
+
 _GROUP = ["g_lang", "g_source"]
 _SPACE = " \t\n\x0b\x0c\r"
 
@@ -105,11 +135,11 @@ def _distance() -> Column:
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and whitening matrix of each group's rows, as one row per group."""
+    """Mean and whitening matrix of each group, from its closest rows, as one row per group."""
     names = list(FEATURES)
     d = len(names)
     aggs = [F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)]
-    aggs += [F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(d) for j in range(i + 1)]
+    aggs += [(F.covar_pop(names[i], names[j]) * CONSISTENCY).alias(f"c_{i}_{j}") for i in range(d) for j in range(i + 1)]
     est = rows.groupBy(*_GROUP).agg(*aggs)
     for i, (_, least) in enumerate(FEATURES.values()):
         est = est.withColumn(f"c_{i}_{i}", F.col(f"c_{i}_{i}") + F.lit(least * least))
@@ -135,22 +165,23 @@ def _estimate(rows: DataFrame) -> DataFrame:
     )
 
 
+def _middle(rows: DataFrame) -> DataFrame:
+    """A first estimate that junk in up to a quarter of a group can't move: the
+    median and the quartiles' range of every statistic, each for itself."""
+    quartiles = (F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"r_{i}") for i, n in enumerate(FEATURES))
+    columns = []
+    for i, (_, least) in enumerate(FEATURES.values()):
+        spread = (F.col(f"r_{i}")[2] - F.col(f"r_{i}")[0]) / 1.349  # of a normal distribution
+        columns += [F.col(f"r_{i}")[1].alias(f"m_{i}"), *(F.lit(0.0).alias(f"w_{i}_{j}") for j in range(i))]
+        columns.append((1 / F.sqrt(spread * spread + least * least)).alias(f"w_{i}_{i}"))
+    return rows.groupBy(*_GROUP).agg(*quartiles).select(*_GROUP, *columns)
+
+
 def _group_estimates(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates: start from the middle of every
     statistic, then repeatedly re-estimate from the closest SUBSET_SHARE of the
     group's rows."""
-    tail = (1 - SUBSET_SHARE) / 4
-    ranges = rows.groupBy(*_GROUP).agg(
-        *(F.percentile_approx(n, [tail, 1 - tail], 1000).alias(f"r_{n}") for n in FEATURES)
-    )
-    inside = F.lit(True)
-    for n in FEATURES:
-        inside = inside & F.col(n).between(F.col(f"r_{n}")[0], F.col(f"r_{n}")[1])
-    # A group without any row inside all ranges starts from all of its rows.
-    core = rows.join(ranges, _GROUP).withColumn("q_in", inside)
-    some = core.groupBy(*_GROUP).agg(F.max("q_in").alias("q_any"))
-    start = core.join(some, _GROUP).where(F.col("q_in") | ~F.col("q_any"))
-    est = stored(spark, _estimate(start), "quality-estimate")
+    est = stored(spark, _middle(rows), "quality-estimate")
     for _ in range(STEPS):
         far = rows.join(est, _GROUP).select(*_GROUP, *FEATURES, _distance().alias("d2"))
         bound = far.groupBy(*_GROUP).agg(F.percentile_approx("d2", SUBSET_SHARE, 1000).alias("q_bound"))

@@ -67,6 +67,15 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert {r.doc_id for r in quality.keep_good_documents(spark, rows).collect()} == set(range(200))
 
 
+def test_lists_of_fragments_go_and_long_texts_stay(spark):
+    plain = [(i, text(i, 100 + i % 50), "en", "s") for i in range(200)]
+    plain += [(200, text(200, 20_000), "en", "s"), (201, text(201, 60_000), "en", "s")]
+    # Made-up fragments between bars, in a fifth of the group.
+    junk = [(1000 + i, re.sub("((?: ?[^ ]+){3})", r"\1 |", text(i, 120)), "en", "s") for i in range(50)]
+    rows = spark.createDataFrame(plain + junk, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.keep_good_documents(spark, rows).collect()} == set(range(202))
+
+
 def test_similar_documents_match_all_pairs(spark, docs, rows):
     sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := words(t)) else set() for i, t in rows}
     root = {i: i for i in sets}
