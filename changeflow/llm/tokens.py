@@ -48,7 +48,7 @@ class Encoder:
         if len(known) + len(fresh) <= MAX_PIECES:
             known.update(fresh)
             fresh = known
-        get = known.__getitem__ if fresh is known else lambda p: fresh.get(p) or known[p]
+        get = known.__getitem__ if fresh is known else lambda p: fresh[p] if p in fresh else known[p]
         return [
             self._encode([t])[0] if s is None else b"".join(map(get, s)) for t, s in zip(texts, split, strict=True)
         ]

@@ -180,6 +180,15 @@ def test_stored_tokens_come_back(spark, docs, rows):
     assert token_store.read_document(spark, path, 3).tolist() == np.frombuffer(got[3].ids, "<u4").tolist()
 
 
+def test_ids_are_the_same_once_memory_is_full(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_PIECES", 2)
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encoder = tokens.Encoder(tokens.tokenizer_file(name))
+        for t in ("one two", "one three \n ", "\n\n  ", "one two  "):
+            ids = encoder.tokenizer.encode(t, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.ids([t])[0], "<u4").tolist() == ids
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plans_use_every_piece_once(seed):
     counts = dict(Counter(np.random.default_rng(seed).integers(1, 101, 2000).tolist()))
