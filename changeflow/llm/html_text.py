@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("head title script style template noscript datalist iframe object svg".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
+#: What can stand in a head; any other tag or text ends one that is still open.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCKS = SPACED | set(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header "
     "html legend li main menu nav search section summary tr".split()
@@ -103,6 +105,8 @@ class Renderer(HTMLParser):
         self.verbatim = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close({"head"}, set())
         ends, shields = CLOSES.get(tag, (set(), set()))
         if tag in BLOCKS and tag not in ("html", "body"):
             ends, shields = ends | {"p"}, shields or {"table", "td", "th", "li", "button"}
@@ -142,6 +146,8 @@ class Renderer(HTMLParser):
         self._close({tag}, {"table"} if tag not in ("table", "body", "html") else set(), through=True)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and _GAPS.sub("", data):
+            self._close({"head"}, set())
         if not self.open[-1].hidden:
             self.flows[-1].text(data, kept=self.verbatim > 0)
 

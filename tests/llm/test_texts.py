@@ -151,6 +151,12 @@ def test_layout_of_visible_text(spark):
     assert [r.text for r in extract_text(pages).collect()] == ["", ""]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<body>", "<p>", "<span>", "", "<img>", "</head>", "</head><body>", "<html><body>"])
+def test_a_head_ends_where_the_body_starts(start):
+    page = f"<html><head>\n<meta charset=x><title>t</title>\n<style>s</style> {start}text<p>more"
+    assert visible_text(page) == "text\n\nmore"
+
+
 def test_archives_reject_record_starts_inside_payloads(spark):
     inside = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 9\r\n\r\nWARC/1.1\r\n"
     made = [(i, "http://x/", None if i == 0 else inside * (i % 4) + "é" * (i % 9)) for i in range(60)]
