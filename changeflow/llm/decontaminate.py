@@ -5,15 +5,16 @@ SEED_WORDS words that both have are seeds. From them the longest common run is
 marked in both texts, then the longest among what is left, and so on, as long as
 runs have SEED_WORDS words. A document leaks an item if the tiles cover enough
 of the item, in whatever order they stand. Runs are compared by Karp-Rabin
-hashes, which give the hash of any run from two sums.
+hashes, which give the hash of any run from two sums. Items of fewer than
+SEED_WORDS words leak where a document has all their words in one run, so an item
+of one common word is found in every document with that word.
 
 The benchmark is taken in blocks of bounded size; each block is held against all
 documents where they lie, without moving them.
 
-Defined cases: null and empty texts match nothing, and neither do items of fewer
-than SEED_WORDS words, which can't be told from chance; repeated rows are judged
-row by row; an empty table on either side gives an empty result; other columns
-of the input are ignored.
+Defined cases: null and empty texts match nothing; repeated rows are judged row
+by row; an empty table on either side gives an empty result; other columns of the
+input are ignored.
 """
 
 from __future__ import annotations
@@ -92,6 +93,37 @@ def tile(doc: Runs, item: Runs, seeds: list[tuple[int, int]]) -> list[tuple[int,
     return tiles
 
 
+def _short_items(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By length, the sorted hashes of all items below SEED_WORDS words, and the items."""
+    found = {}
+    for n in range(1, SEED_WORDS):
+        items = np.flatnonzero(ends - starts == n)
+        if len(items):
+            hashes = window_hashes(words, n)[starts[items]]
+            order = np.argsort(hashes, kind="stable")
+            found[n] = hashes[order], items[order]
+    return found
+
+
+def _whole_runs(
+    words: np.ndarray, ends: np.ndarray, short: dict[int, tuple[np.ndarray, np.ndarray]]
+) -> Iterator[tuple[int, int, int, int]]:
+    """Text, item, place in the text and length where a text first has a short item."""
+    for n, (hashes, items) in short.items():
+        windows = window_hashes(words, n)
+        first = np.searchsorted(hashes, windows)
+        hits = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == windows)
+        texts = np.searchsorted(ends, hits, side="right")
+        inside = hits + n <= ends[texts]
+        hits, texts = hits[inside], texts[inside]
+        _, once = np.unique(texts * len(hashes) + first[hits], return_index=True)
+        for at, k in zip(hits[once].tolist(), texts[once].tolist(), strict=True):
+            g = int(first[at])
+            while g < len(hashes) and hashes[g] == windows[at]:
+                yield k, int(items[g]), at - (int(ends[k - 1]) if k else 0), n
+                g += 1
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
@@ -116,17 +148,21 @@ def _leaks_of(docs: DataFrame, items: list[tuple[int, str]], min_coverage: float
     places = np.flatnonzero(inside)
     places = places[np.argsort(grams[places], kind="stable")]
     grams = grams[places]
+    short = _short_items(words, starts, ends)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[int, Runs] = {}
         for batch in batches:
             texts, doc_ids = batch["text"].to_pylist(), batch["doc_id"].to_pylist()
             for part in slices([len(t or "") for t in texts], 1 << 20):
-                rows = []
                 own, own_ends = word_hashes(texts[part])
+                rows = [
+                    (doc_ids[part][k], items[item][0], 1.0, [(at, 0, n)])
+                    for k, item, at, n in _whole_runs(own, own_ends, short)
+                ]
                 windows = window_hashes(own, SEED_WORDS)
                 first = np.searchsorted(grams, windows)
-                hits = np.flatnonzero(grams[np.minimum(first, len(grams) - 1)] == windows)
+                hits = np.flatnonzero(grams[np.minimum(first, len(grams) - 1)] == windows) if len(grams) else first[:0]
                 texts_hit = np.searchsorted(own_ends, hits, side="right")
                 hits = hits[hits + SEED_WORDS <= own_ends[texts_hit]]
                 texts_hit = np.searchsorted(own_ends, hits, side="right")
@@ -163,7 +199,7 @@ def _leaks_of(docs: DataFrame, items: list[tuple[int, str]], min_coverage: float
                         names=["doc_id", "item_id", "coverage", "tiles"],
                     )
 
-    return docs.mapInArrow(search, _FOUND) if len(grams) else docs.sparkSession.createDataFrame([], _FOUND)
+    return docs.mapInArrow(search, _FOUND) if len(grams) or short else docs.sparkSession.createDataFrame([], _FOUND)
 
 
 def find_leaks(

@@ -114,6 +114,15 @@ def test_reordered_passages_leak(spark):
     assert decontaminate.find_leaks(spark, docs, items.limit(0)).count() == 0
 
 
+def test_short_items_leak_as_whole_runs(spark):
+    docs = spark.createDataFrame([(1, "Two words"), (2, "two other words"), (3, "so two words, two words"), (4, "two"), (5, "words")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "two words"), (8, "TWO  words"), (9, "a b c d")], "item_id long, text string")
+    for more in (items, items.union(spark.createDataFrame([(10, text(5, 40))], items.schema))):
+        found = decontaminate.find_leaks(spark, docs, more).collect()
+        got = sorted((r.doc_id, r.item_id, r.coverage, *map(tuple, r.tiles)) for r in found)
+        assert got == [(1, 7, 1.0, (0, 0, 2)), (1, 8, 1.0, (0, 0, 2)), (3, 7, 1.0, (3, 0, 2)), (3, 8, 1.0, (3, 0, 2))]
+
+
 def test_packed_sequences_hold_all_tokens(spark, docs, rows):
     file = tokens.tokenizer_file("byte_bpe_50k.json")
     pieces = stored(spark, packing.cut_documents(docs, file, size=256), "packing-test")
