@@ -2,7 +2,8 @@
 
 Tags open and close elements as a browser would have it: a list item ends the
 one before, a block ends an open paragraph, a cell ends a cell. Scripts, styles,
-the head and whatever is marked hidden are left out; all else is kept. Blocks
+the head and whatever is marked hidden are left out; all else is kept, with the
+texts that drawings show, one after the other. Blocks
 stand on lines of their own, paragraphs and headings apart, list items have
 their marks and depth, and table cells are aligned in columns.
 
@@ -24,7 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head title script style template noscript datalist iframe object svg".split())
+HIDDEN = set("head title script style template noscript datalist iframe object".split())
+#: What a drawing doesn't show where it stands, and the elements whose text it shows.
+UNDRAWN = set("clippath defs desc marker mask metadata pattern symbol".split())
+DRAWN = ("text", "foreignobject")
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 #: What can stand in a head; any other tag or text ends one that is still open.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -107,6 +111,8 @@ class Renderer(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self._close({"head"}, set())
+        if self.depths["svg"] and tag in BLOCKS:
+            self._close({"svg"}, {"foreignobject", "desc"})
         ends, shields = CLOSES.get(tag, (set(), set()))
         if tag in BLOCKS and tag not in ("html", "body"):
             ends, shields = ends | {"p"}, shields or {"table", "td", "th", "li", "button"}
@@ -114,9 +120,11 @@ class Renderer(HTMLParser):
             self._close(ends, shields)
         given = dict(attrs)
         hidden = (
-            self.open[-1].hidden or tag in HIDDEN or "hidden" in given or given.get("aria-hidden") == "true"
-            or bool(_UNSEEN.search(given.get("style") or ""))
+            self.open[-1].hidden or tag in HIDDEN or "hidden" in given or bool(_UNSEEN.search(given.get("style") or ""))
         )
+        if self.depths["svg"]:
+            unseen = given.get("display") == "none" or given.get("visibility") in ("hidden", "collapse")
+            hidden = hidden or tag in UNDRAWN or unseen
         flow = self.flows[-1]
         if not hidden:
             if tag == "br":
@@ -124,7 +132,9 @@ class Renderer(HTMLParser):
             elif tag in BLOCKS:
                 inner = len(self.open) > 1 and tag in ("ul", "ol") and flow.depth
                 flow.end_line(apart=tag in SPACED and not inner)
-            if tag == "li":
+            if tag == "text" and self.depths["svg"]:
+                flow.text(" ")
+            elif tag == "li":
                 around = self._innermost("ul", "ol", "menu") or self.open[0]
                 around.items += 1
                 flow.mark = f"{around.items}. " if around.numbered else "- "
@@ -148,7 +158,8 @@ class Renderer(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and _GAPS.sub("", data):
             self._close({"head"}, set())
-        if not self.open[-1].hidden:
+        undrawn = self.depths["svg"] and not any(self.depths[t] for t in DRAWN)
+        if not self.open[-1].hidden and not undrawn:
             self.flows[-1].text(data, kept=self.verbatim > 0)
 
     def _innermost(self, *tags: str) -> Element | None:
@@ -185,6 +196,8 @@ class Renderer(HTMLParser):
                 table.rows[-1].append(" ".join(text.split()))
             return
         flow = self.flows[-1]
+        if tag == "text" and self.depths["svg"]:
+            flow.text(" ")
         if tag == "table":
             flow.end_line()
             flow.lines += [" " * 2 * flow.depth + x for x in aligned(element.rows)]

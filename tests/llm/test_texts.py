@@ -166,6 +166,12 @@ def test_a_head_ends_where_the_body_starts(start):
     assert visible_text(page) == "text\n\nmore"
 
 
+def test_drawn_and_unspoken_texts_are_visible():
+    drawing = "<svg> <title>t</title><defs><text>d</text></defs><g>g<text>one</text><text>t<tspan>wo</tspan></text></g><text display=none>n</text></svg>"
+    assert visible_text(f"<p>a{drawing}b<i aria-hidden=true>c</i>") == "a one two bc"
+    assert visible_text("<svg><path><p>after") == "after"
+
+
 def test_archives_reject_record_starts_inside_payloads(spark):
     inside = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 9\r\n\r\nWARC/1.1\r\n"
     made = [(i, "http://x/", None if i == 0 else inside * (i % 4) + "é" * (i % 9)) for i in range(60)]
