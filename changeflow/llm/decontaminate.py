@@ -10,7 +10,8 @@ SEED_WORDS words leak where a document has all their words in one run, so an ite
 of one common word is found in every document with that word.
 
 The benchmark is taken in blocks of bounded size; each block is held against all
-documents where they lie, without moving them.
+documents where they lie, without moving them, and its result is written before
+the next one is read, so that only one or two are in memory.
 
 Defined cases: null and empty texts match nothing; repeated rows are judged row
 by row; an empty table on either side gives an empty result; other columns of the
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.storage import stored
 from changeflow.llm.tokens import slices
 from changeflow.llm.words import window_hashes, word_hashes
 
@@ -210,7 +212,7 @@ def find_leaks(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = spark.createDataFrame([], _FOUND)
     for block in _blocks(benchmark):
-        found = found.unionByName(_leaks_of(docs, block, min_coverage))
+        found = found.unionByName(stored(spark, _leaks_of(docs, block, min_coverage), "leaks"))
     return found
 
 

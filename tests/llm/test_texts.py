@@ -123,6 +123,15 @@ def test_short_items_leak_as_whole_runs(spark):
         assert got == [(1, 7, 1.0, (0, 0, 2)), (1, 8, 1.0, (0, 0, 2)), (3, 7, 1.0, (3, 0, 2)), (3, 8, 1.0, (3, 0, 2))]
 
 
+def test_blocks_of_the_benchmark_are_done_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 10)
+    made = [(i, text(i, 40)) for i in range(3)]
+    docs, items = spark.createDataFrame(made, "doc_id long, text string"), spark.createDataFrame(made, "item_id long, text string")
+    found = decontaminate.find_leaks(spark, docs, items)
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_packed_sequences_hold_all_tokens(spark, docs, rows):
     file = tokens.tokenizer_file("byte_bpe_50k.json")
     pieces = stored(spark, packing.cut_documents(docs, file, size=256), "packing-test")
