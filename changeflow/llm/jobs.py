@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.chat import read_turns
 from changeflow.llm.decontaminate import find_leaks
+from changeflow.llm.filter_audit import audit_orders, failed_filters
 from changeflow.llm.html_text import extract_text
 from changeflow.llm.language_model import score_documents
+from changeflow.llm.mixing import measured, plan_mix, with_copies
 from changeflow.llm.packing import cut_documents, pack
 from changeflow.llm.quality import judge_quality
 from changeflow.llm.similar import link_similar
@@ -102,3 +109,66 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language-model scores of every document."""
     return score_documents(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words the training mix takes of each document: one and a half
+    times the corpus, sources in turn weighing 3, 1 and 2, none taken more than twice."""
+    weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("source_rank") % 3 + 1).cast("int"))
+    sized = stored(spark, measured(spark.read.parquet(f"{sf_dir}/documents.parquet")), "mix-documents")
+    taken = with_copies(sized, plan_mix(spark, sized, weight))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes per language, in every order of them."""
+    docs, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return audit_orders(spark, stored(spark, failed_filters(spark, docs, labels), "audit-counts"))
+
+
+def trie_digests(nodes: DataFrame, ends: DataFrame) -> DataFrame:
+    """Nodes of a prefix trie, each with a digest of the conversations that end there."""
+    return nodes.join(id_digests(ends), "sequence", "left").withColumn(
+        "ends_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))
+    ).drop("sequence", "sha256")
+
+
+def id_digests(ends: DataFrame) -> DataFrame:
+    """Per ``sequence`` the SHA-256 of its conv_ids in ascending order, joined by commas.
+
+    Ids are first joined where their range lies, so that the task which digests
+    a sequence of very many gets them as a few long texts."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(c.to_pylist() for c in batch.columns), strict=True)
+            runs = [(key, [i for _, i in ids]) for key, ids in groupby(rows, key=lambda r: r[0])]
+            yield pa.RecordBatch.from_pydict({
+                "sequence": pa.array([key for key, _ in runs], pa.binary()), "first": pa.array([ids[0] for _, ids in runs], pa.int64()),
+                "ids": [",".join(map(str, ids)) for _, ids in runs],
+            })
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, sha = None, None
+        for batch in batches:
+            done = []
+            for sequence, ids in zip(batch["sequence"].to_pylist(), batch["ids"].to_pylist(), strict=True):
+                if sequence == key:
+                    sha.update(b"," + ids.encode())
+                else:
+                    if sha:
+                        done.append((key, sha.hexdigest()))
+                    key, sha = sequence, hashlib.sha256(ids.encode())
+            yield _digests(done)
+        if sha:
+            yield _digests([(key, sha.hexdigest())])
+
+    def _digests(rows: list[tuple[bytes, str]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "sequence": pa.array([k for k, _ in rows], pa.binary()), "sha256": pa.array([x for _, x in rows], pa.string()),
+        })
+
+    parts = ends.sparkSession.sparkContext.defaultParallelism
+    ranges = ends.repartitionByRange(parts, "sequence", "conv_id").sortWithinPartitions("sequence", "conv_id")
+    texts = ranges.mapInArrow(join, "sequence binary, first long, ids string")
+    return texts.repartition("sequence").sortWithinPartitions("sequence", "first").mapInArrow(digest, "sequence binary, sha256 string")
