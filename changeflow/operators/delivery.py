@@ -14,8 +14,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.items import DELIVERED, decode_image, envelope_parts
+from changeflow.functions.items import DELIVERED, decode_image, envelope_parts, image_states
+from changeflow.operators.asof import with_previous
 from changeflow.operators.normalize import cdc_type, distinct_records
+from changeflow.operators.staging import ATTRIBUTE_COLUMNS, uncastable_attributes
 
 RECORD_COLUMNS = [
     "event_id", "batch_id", "record_pos", "event_name", "approx_created_at", "sequence_number",
@@ -202,3 +204,53 @@ def image_diff(records: DataFrame) -> DataFrame:
         F.to_json(F.col("_new")[F.col("attribute")]).alias("new_value"),
     )
     return values.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def image_chain(records: DataFrame, invocations: DataFrame, key: str = "user_id") -> DataFrame:
+    """One narrow row per change: its key, place in source order, and what its
+    images say. Changes without a usable key are left out."""
+    states = dedupe_records(records, invocations).withColumn("_s", image_states("keys", "new_image", "old_image", key))
+    return states.select(
+        "event_id", F.col("_s.key").alias(key), "approx_created_at", "sequence_number", "_s.new_state", "_s.old_state"
+    ).filter(F.col(key).isNotNull())
+
+
+def chain_breaks(chain: DataFrame, key: str = "user_id") -> DataFrame:
+    """Changes whose old image isn't the new image of the key's change just
+    before: something in between was lost or damaged."""
+    # As an integer of any length: more digits are more, equal ones compare as text.
+    number = F.ltrim(F.col("sequence_number"), F.lit("0"))
+    linked = with_previous(
+        chain, key, "approx_created_at", [F.length(number), number, F.col("event_id")], ["event_id", "approx_created_at", "new_state"]
+    )
+    broken = linked.filter(F.col("previous").isNotNull() & ~F.col("old_state").eqNullSafe(F.col("previous.new_state")))
+    return broken.select(
+        "event_id", key, F.col("previous.event_id").alias("previous_event_id"),
+        lag_seconds("previous.approx_created_at", "approx_created_at").alias("gap_seconds"),
+    )
+
+
+def reconcile(items: DataFrame, versions: DataFrame) -> DataFrame:
+    """Users on whom the source's final items and the dimension's current,
+    not deleted rows disagree.
+
+    ``problem`` is ``missing`` (only the source has the user), ``not_deleted``
+    (only the dimension), ``uncastable`` (the source holds values that staging
+    refuses) or ``differs``; ``attributes`` names those concerned.
+    """
+    source = uncastable_attributes(items.select("user_id", "item", F.col("last_changed_at").alias("source_changed_at")), "item")
+    current = versions.filter(F.col("is_current") & (F.col("event_type") != "D"))
+    current = current.select("user_id", F.col("updated_at").alias("dimension_updated_at"), F.struct(*ATTRIBUTE_COLUMNS).alias("_d"))
+    both = source.join(current, "user_id", "full")
+    differing = F.array_compact(F.array(*(
+        F.when(~F.col(c).eqNullSafe(F.col(f"_d.{c}")), F.lit(c)) for c in sorted(ATTRIBUTE_COLUMNS)
+    )))
+    one_sided = F.when(F.col("_d").isNull(), "missing").when(F.col("source_changed_at").isNull(), "not_deleted")
+    problem = F.coalesce(
+        one_sided, F.when(F.size("uncastable") > 0, "uncastable"), F.when(F.size("_differing") > 0, "differs")
+    )
+    none = F.array().cast("array<string>")
+    attributes = F.when(F.col("problem") == "uncastable", F.col("uncastable")).when(F.col("problem") == "differs", F.col("_differing"))
+    return both.withColumn("_differing", differing).withColumn("problem", problem).filter("problem is not null").select(
+        "user_id", "problem", F.coalesce(attributes, none).alias("attributes"), "source_changed_at", "dimension_updated_at"
+    )

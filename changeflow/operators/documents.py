@@ -7,10 +7,14 @@ struct per document id, reduced map-side before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.functions.json_text import parse_whole, same_json
+from changeflow.operators.asof import as_of_join
 from changeflow.operators.landing_profile import json_type, object_fields
 
 DOC_COLUMNS = ["_id", "_doc", "op", "captured_at"]
@@ -72,6 +76,47 @@ def field_inventory(current: DataFrame) -> DataFrame:
     return per_field.unionByName(unparsed)
 
 
+def captured_changes(docs: DataFrame) -> DataFrame:
+    """One row per distinct captured change: ``_id``, ``op``, ``captured_at`` and
+    the document's own ``user_id``, NULL unless it is text. A deleted document
+    holds only its id."""
+    changes = docs.filter(F.col("op").isNotNull()).distinct()
+    user = F.try_variant_get(parse_whole("_doc"), "$.user_id", "variant")
+    text = F.when(F.schema_of_variant(user) == "STRING", F.try_variant_get(user, "$", "string"))
+    return changes.select("_id", "op", "captured_at", text.alias("user_id"))
+
+
+def link_to_users(changes: DataFrame, users: DataFrame, versions: DataFrame) -> DataFrame:
+    """Captured changes with the keys of both user dimensions.
+
+    ``user_scd2_id`` names the user's version valid at the capture, delete
+    versions included, and ``user_scd1_id`` the user. Either is NULL where there
+    is no such row, so no change is lost or multiplied.
+    """
+    placed = as_of_join(changes, versions, "user_id", "captured_at", "valid_from", ["user_scd2_id"])
+    named = placed.join(users.select("user_id", "user_scd1_id"), "user_id", "left")
+    return named.select("_id", "op", "captured_at", "user_id", "user_scd1_id", "user_scd2_id")
+
+
+def changes_between(docs: DataFrame, t1: str | dt.datetime, t2: str | dt.datetime) -> DataFrame:
+    """Inserts, updates and deletes that turn the collection as of ``t1`` into
+    that of ``t2``: ``_id``, ``op``, ``old_doc`` and ``new_doc``.
+
+    Documents compare as JSON values. Only those whose texts differ are parsed
+    for it.
+    """
+    def dump(until: str | dt.datetime, name: str) -> DataFrame:
+        state = current_state(docs.filter(F.col("captured_at") <= F.lit(until).cast("timestamp_ntz")))
+        return state.select("_id", F.col("_doc").alias(name), F.lit(True).alias(f"_{name}"))
+
+    both = dump(t1, "old_doc").join(dump(t2, "new_doc"), "_id", "full")
+    differing = both.filter(~F.col("old_doc").eqNullSafe(F.col("new_doc")) | F.col("_old_doc").isNull() | F.col("_new_doc").isNull())
+    op = F.when(F.col("_old_doc").isNull(), "I").when(F.col("_new_doc").isNull(), "D").otherwise("U")
+    same = same_json("old_doc", "new_doc")
+    changed = differing.withColumn("op", op).withColumn("_same", same)
+    return changed.filter((F.col("op") != "U") | ~F.col("_same")).select("_id", "op", "old_doc", "new_doc")
+
+
 def full_load(docs: DataFrame) -> DataFrame:
     """The distinct full-load rows."""
     return docs.filter(F.col("op").isNull()).select(*DOC_COLUMNS).distinct()

@@ -11,10 +11,12 @@ broadcasts when the batch table is small enough at run time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.items import DELIVERED, REJECTED, SKIPPED, decode_image, envelope_parts
+from changeflow.functions.items import DELIVERED, REJECTED, SKIPPED, change_parts, decode_image, envelope_parts
 
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -93,6 +95,56 @@ def classify_changes(records: DataFrame, invocations: DataFrame | None = None, k
     )
 
 
+def document_records(documents: DataFrame) -> DataFrame:
+    """Delivery batches, one JSON ``document`` with a ``Records`` list each, as
+    one row per record.
+
+    Adds ``record_pos`` (place in the list, from 0), ``record`` (its own text,
+    exactly as it came), ``event_name`` and ``change`` to the other columns. A
+    document that isn't one JSON object with such a list stays one row, with
+    itself as ``record`` and no ``record_pos``.
+    """
+    # As the only element of an array, so that text behind the document shows.
+    parsed = F.from_json(F.concat(F.lit("["), "document", F.lit("]")), "array<struct<Records: array<string>>>")
+    listed = documents.withColumn("_docs", parsed).withColumn("_list", F.when(F.size("_docs") == 1, F.col("_docs")[0]["Records"]))
+    others = [c for c in documents.columns if c != "document"]
+    # An empty list delivers nothing; a missing one leaves the document itself.
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("record_pos"), F.col("document").alias("record")))
+    rows = F.transform("_list", lambda r, i: F.struct(i.alias("record_pos"), r.alias("record")))
+    records = listed.select(*others, F.inline(F.coalesce(rows, whole)))
+    fields = F.from_json("record", "eventName string, dynamodb string")
+    return records.withColumn("_f", F.when(F.col("record_pos").isNotNull(), fields)).select(
+        *others, "record_pos", "record", F.col("_f.eventName").alias("event_name"), F.col("_f.dynamodb").alias("change")
+    )
+
+
+def classify_documents(documents: DataFrame, handled_at: str | dt.datetime | None = None, key: str = "user_id") -> DataFrame:
+    """Every record of batch documents with its outcome, as ``classify_changes``
+    gives it, plus ``raw_record`` (the text of a rejected one).
+
+    All records are stamped with the time at which the batch is handled: the
+    clock, or ``handled_at``. Nothing is looked up, compared or shuffled, so a
+    stream of documents keeps no state.
+    """
+    now = F.current_timestamp() if handled_at is None else F.lit(handled_at).cast("timestamp_ntz")
+    records = document_records(documents)
+    decoded = records.withColumn("_env", change_parts("change", key))
+    unread = F.col("record_pos").isNull() | ~F.coalesce(F.col("record").startswith("{"), F.lit(False))
+    status = F.when(unread, REJECTED).otherwise(F.col("_env.status"))
+    others = [c for c in documents.columns if c != "document"]
+    return decoded.select(
+        *others,
+        "record_pos",
+        F.col("_env.key").alias(key),
+        cdc_type("event_name").alias("cdc_type"),
+        F.date_format(now, STAMP_FORMAT).alias("processing_timestamp"),
+        F.col("_env.attributes").alias("user_attributes"),
+        *date_partitions(now),
+        status.alias("status"),
+        F.when(status == REJECTED, F.col("record")).alias("raw_record"),
+    )
+
+
 def envelopes(classified: DataFrame, key: str = "user_id") -> DataFrame:
     """The delivered envelopes with their batch position and partitions."""
     return classified.filter(F.col("status") == DELIVERED).select(

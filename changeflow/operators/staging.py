@@ -72,12 +72,8 @@ def _raw_json(v: Column, name: str) -> Column:
     return F.when(fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
-def parse_attributes(df: DataFrame, attributes: str = "user_attributes", stamp: str = "processing_timestamp") -> DataFrame:
-    """Add typed attributes, the typed stamp and the first failing check.
-
-    Adds ``partner_id``, ``program_id``, ``program_start_date``,
-    ``client_name``, ``updated_at``, ``reason`` (NULL when the row casts) and
-    ``raw_value`` (the offending text).
+def _cast_attributes(df: DataFrame, attributes: str, stamp: str) -> DataFrame:
+    """Add typed attributes, the typed stamp, ``_bad_json`` and the raw values.
 
     The attribute JSON is parsed once into a variant, and the raw values are
     produced by a one-row generator. A later filter on ``reason`` then cannot
@@ -112,10 +108,7 @@ def parse_attributes(df: DataFrame, attributes: str = "user_attributes", stamp:
             .when(r.rlike(r'^"[0-9]+"$'), F.expr(f"substring({raw}, 2, length({raw}) - 2)").try_cast("int"))
         )
 
-    def missing(raw: str) -> Column:
-        return F.col(raw).isNull() | (F.col(raw) == "null")
-
-    typed = parsed.withColumns(
+    return parsed.withColumns(
         {
             "partner_id": int_value("_raw_partner"),
             "program_id": int_value("_raw_program"),
@@ -124,11 +117,37 @@ def parse_attributes(df: DataFrame, attributes: str = "user_attributes", stamp:
             ),
         }
     )
+
+
+#: Attributes that can fail to cast, with the raw value of each.
+_RAW_VALUES = {"partner_id": "_raw_partner", "program_id": "_raw_program", "program_start_date": "_raw_date"}
+
+
+def _fails(name: str) -> Column:
+    """An attribute that is there but doesn't cast."""
+    raw = F.col(_RAW_VALUES[name])
+    return raw.isNotNull() & (raw != "null") & F.col(name).isNull()
+
+
+def uncastable_attributes(df: DataFrame, attributes: str) -> DataFrame:
+    """``df`` with the typed attributes of a JSON column, and ``uncastable``: the
+    sorted names of those that are there but don't cast."""
+    typed = _cast_attributes(df.withColumn("_stamp", F.lit(None).cast("string")), attributes, "_stamp")
+    failing = F.array_compact(F.array(*(F.when(_fails(c), F.lit(c)) for c in sorted(_RAW_VALUES))))
+    return typed.select(*df.columns, *ATTRIBUTE_COLUMNS, failing.alias("uncastable"))
+
+
+def parse_attributes(df: DataFrame, attributes: str = "user_attributes", stamp: str = "processing_timestamp") -> DataFrame:
+    """Add typed attributes, the typed stamp and the first failing check.
+
+    Adds ``partner_id``, ``program_id``, ``program_start_date``,
+    ``client_name``, ``updated_at``, ``reason`` (NULL when the row casts) and
+    ``raw_value`` (the offending text).
+    """
+    typed = _cast_attributes(df, attributes, stamp)
     bad_json = F.col("_bad_json")
     bad_ts = F.col("updated_at").isNull()
-    bad_partner = ~missing("_raw_partner") & F.col("partner_id").isNull()
-    bad_program = ~missing("_raw_program") & F.col("program_id").isNull()
-    bad_date = ~missing("_raw_date") & F.col("program_start_date").isNull()
+    bad_partner, bad_program, bad_date = (_fails(c) for c in _RAW_VALUES)
     reason = (
         F.when(bad_json, "bad_json")
         .when(bad_ts, "bad_timestamp")

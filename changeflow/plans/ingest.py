@@ -18,7 +18,7 @@ from changeflow.functions.items import DELIVERED, REJECTED
 from changeflow.operators import delivery, normalize, scd
 from changeflow.plans.models import stage_into
 from changeflow.operators.delivery import RECORD_COLUMNS
-from changeflow.session import run_folder, use_utc
+from changeflow.session import run_folder, shared_root, use_utc
 from changeflow.sources import landing
 from changeflow.sources.store import TableStore
 from changeflow.sources.tables import read_table
@@ -64,9 +64,13 @@ def normalise_and_land(spark: SparkSession, records: DataFrame, invocations: Dat
     """
     classified = normalize.classify_changes(records, invocations)
     raw = F.to_json(F.struct(*RECORD_COLUMNS))
-    outcomes = classified.select(
+    return land_outcomes(spark, classified.select(
         *OUTPUT_COLUMNS, "status", F.when(F.col("status") == REJECTED, raw).alias("raw_record")
-    )
+    ), run)
+
+
+def land_outcomes(spark: SparkSession, outcomes: DataFrame, run: LandingRun) -> DataFrame:
+    """Store normalisation outcomes, then land envelopes and rejects from there."""
     outcomes.write.mode("errorifexists").parquet(run.outcomes)
     stored = spark.read.parquet(run.outcomes)
     delivered = stored.filter(F.col("status") == DELIVERED)
@@ -90,6 +94,19 @@ def normalize_change_batches(spark: SparkSession, folder: str) -> DataFrame:
     return stored.filter(F.col("status") == DELIVERED).select(*OUTPUT_COLUMNS)
 
 
+def normalize_documents(spark: SparkSession, documents: DataFrame, handled_at: str | None = None) -> DataFrame:
+    """Normalise delivery batches as they come: ``documents`` holds a
+    ``batch_id`` and a JSON ``document`` with a ``Records`` list.
+
+    Envelopes land as NDJSON and Parquet by date, rejected records in an error
+    folder. Returns the delivered envelopes with their place in the batch.
+    """
+    use_utc(spark)
+    run = LandingRun(run_folder(spark, "normalise-documents"))
+    stored = land_outcomes(spark, normalize.classify_documents(documents, handled_at), run)
+    return stored.filter(F.col("status") == DELIVERED).select(*OUTPUT_COLUMNS)
+
+
 def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery batch: received, delivered, skipped and rejected records."""
     records, invocations = records_and_batches(spark, folder)
@@ -174,6 +191,22 @@ def changes_to_dimensions(spark: SparkSession, folder: str, loaded_at: str | Non
     return store.read("user_scd2")
 
 
+def change_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes whose old image isn't what the user's change before left behind.
+
+    The images are read once and checkpointed as digests, so the look back over
+    each user's changes moves narrow rows only.
+    """
+    records, invocations = records_and_batches(spark, folder)
+    shared_root(spark)
+    return delivery.chain_breaks(delivery.image_chain(records, invocations).checkpoint())
+
+
+def reconcile_source_with_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose current dimension row isn't the source table's final item."""
+    return delivery.reconcile(rebuild_item_state(spark, folder), changes_to_dimensions(spark, folder))
+
+
 def convert_landing(spark: SparkSession, json_path: str, parquet_path: str, error_path: str) -> DataFrame:
     """Convert an NDJSON landing folder to the four-string Parquet landing.
 

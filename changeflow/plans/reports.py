@@ -11,10 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import documents, history, landing_profile, put_requests, staging
-from changeflow.operators.scd import upsert
+from changeflow.operators.scd import scd1, scd2, upsert
 from changeflow.plans import models as models_sql
-from changeflow.plans.models import landing_table, scd1_full_rows, scd2_full_versions, staged_full
-from changeflow.session import run_folder, use_utc
+from changeflow.plans.models import (
+    FIRST_LOAD, ModelRun, landing_table, scd1_full_rows, scd2_full_versions, staged_full, write_staging,
+)
+from changeflow.session import run_folder, shared_root, use_utc
 from changeflow.sources.store import TableStore
 from changeflow.sources.tables import read_table
 
@@ -22,6 +24,8 @@ SNAPSHOT_AT = "2025-10-01 00:00:00"
 WINDOW_START = "2025-10-01 00:00:00"
 WINDOW_END = "2025-10-08 00:00:00"
 REFRESH_SINCE = "2025-10-15 00:00:00"
+DUMP_BEFORE = "2025-10-01 00:00:00"
+DUMP_AFTER = "2025-10-15 00:00:00"
 
 
 def deleted_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,6 +172,30 @@ def document_schema_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return documents.field_inventory(documents.current_state(setting_docs(spark, folder)))
 
 
+def document_change_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact table of captured document changes, each linked to its user
+    and to the user's version valid at that moment."""
+    use_utc(spark)
+    shared_root(spark)
+    docs = read_table(spark, folder, "setting_docs")
+    run = ModelRun.fresh(spark, "document-facts")
+    write_staging(run, landing_table(spark, folder), FIRST_LOAD)
+    cdc = run.store.read("user_cdc")
+    run.store.replace("user_scd1", scd1(cdc, FIRST_LOAD))
+    run.store.replace("user_scd2", scd2(cdc, FIRST_LOAD))
+    changes = documents.captured_changes(docs).checkpoint()
+    facts = documents.link_to_users(changes, run.store.read("user_scd1"), run.store.read("user_scd2"))
+    run.store.replace("document_changes", facts)
+    return run.store.read("document_changes")
+
+
+def changes_between_dumps(
+    spark: SparkSession, folder: str, t1: str | dt.datetime = DUMP_BEFORE, t2: str | dt.datetime = DUMP_AFTER
+) -> DataFrame:
+    """The inserts, updates and deletes between two full dumps of the collection."""
+    return documents.changes_between(setting_docs(spark, folder), t1, t2)
+
+
 def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Store the full load, then upsert each document's latest change into it.
 
@@ -410,3 +438,16 @@ SELECT {_ARRIVAL} AS arrival_date, reason, count(*) AS rejected, count(*) / any_
 FROM f JOIN totals t ON t.arrival_date = {_ARRIVAL}
 GROUP BY 1, 2
 """
+
+DOCUMENT_CHANGE_FACTS_SQL = f"""{_VERSIONS},
+changes AS (
+    SELECT _id, op, captured_at,
+           CASE WHEN json_valid(_doc) AND json_type(_doc, '$.user_id') = 'VARCHAR' THEN _doc ->> '$.user_id' END AS user_id
+    FROM (SELECT DISTINCT * FROM setting_docs WHERE op IS NOT NULL)
+)
+SELECT c._id, c.op, c.captured_at, c.user_id,
+       CASE WHEN c.user_id IN (SELECT user_id FROM versions) THEN upper(md5(c.user_id)) END AS user_scd1_id,
+       (SELECT v.user_scd2_id FROM versions v
+        WHERE v.user_id = c.user_id AND v.valid_from <= c.captured_at AND c.captured_at < v.valid_to) AS user_scd2_id
+FROM changes c
+"""
