@@ -62,20 +62,24 @@ def latest_per_key(staged: DataFrame, key: str = "user_id", prefer: list[str] |
 
 def collapse_ties(
     staged: DataFrame, key: str = "user_id", ts: str = "updated_at", prefer: list[str] | None = None,
-    carry: list[str] | None = None,
+    carry: list[str] | None = None, also: list[str] | None = None,
 ) -> DataFrame:
     """One row per (key, time): the winner among rows tied at that time.
 
+    ``also`` names further columns to keep; the greatest value wins where rows
+    differ in nothing else.
+
     ``carry`` names further grouping columns that depend on (key, time) only,
     such as a time bucket, so they survive the aggregation.
     """
     prefer = prefer or []
     carry = carry or []
-    cols = [*prefer, "_rank", "client_name", "partner_id", "program_id", "program_start_date", "file_path", "event_type"]
+    also = also or []
+    cols = [*prefer, "_rank", "client_name", "partner_id", "program_id", "program_start_date", "file_path", "event_type", *also]
     packed = F.struct(
         *[F.col(c) for c in prefer], type_rank().alias("_rank"),
         F.col("client_name"), F.col("partner_id"), F.col("program_id"), F.col("program_start_date"),
-        F.col("file_path"), F.col("event_type"),
+        F.col("file_path"), F.col("event_type"), *also,
     )
     best = staged.groupBy(key, *carry, ts).agg(F.max(packed).alias("_w"))
     return best.select(key, *carry, ts, *[F.col("_w")[c].alias(c) for c in cols if c != "_rank"])
@@ -122,12 +126,14 @@ def scd1(staged: DataFrame, loaded_at: str | dt.datetime | None = None, prefer:
     )
 
 
-def versions(collapsed: DataFrame, loaded_at: str | dt.datetime | None = None, bucket: str = "hour") -> DataFrame:
+def versions(
+    collapsed: DataFrame, loaded_at: str | dt.datetime | None = None, bucket: str = "hour", also: list[str] | None = None
+) -> DataFrame:
     """Type 2 rows from changes already unique per (user, time)."""
     nxt = next_in_group(collapsed, "user_id", "updated_at", "_next", bucket)
     return nxt.select(
         surrogate_key("user_id", millis_text("updated_at")).alias("user_scd2_id"),
-        "user_id", "event_type", *ATTRIBUTES,
+        "user_id", "event_type", *ATTRIBUTES, *(also or []),
         F.col("updated_at").alias("valid_from"),
         F.coalesce(F.col("_next"), F.lit(OPEN_END).cast("timestamp_ntz")).alias("valid_to"),
         F.col("_next").isNull().alias("is_current"),
@@ -136,18 +142,26 @@ def versions(collapsed: DataFrame, loaded_at: str | dt.datetime | None = None, b
     )
 
 
-def collapse_for_versions(staged: DataFrame, prefer: list[str] | None = None, bucket: str = "hour") -> DataFrame:
+def collapse_for_versions(
+    staged: DataFrame, prefer: list[str] | None = None, bucket: str = "hour", also: list[str] | None = None
+) -> DataFrame:
     """Changes unique per (user, time), with their time bucket.
 
     Ties collapse before anything is shuffled, as far as they meet in one
     task, and then by user and time, so no task gets all rows of a busy hour.
     """
-    return collapse_ties(staged.withColumn("_bucket", time_bucket("updated_at", bucket)), prefer=prefer, carry=["_bucket"])
+    bucketed = staged.withColumn("_bucket", time_bucket("updated_at", bucket))
+    return collapse_ties(bucketed, prefer=prefer, carry=["_bucket"], also=also)
+
 
+def scd2(
+    staged: DataFrame, loaded_at: str | dt.datetime | None = None, prefer: list[str] | None = None, bucket: str = "hour",
+    also: list[str] | None = None,
+) -> DataFrame:
+    """Type 2 dimension: every change a version with validity and a current flag.
 
-def scd2(staged: DataFrame, loaded_at: str | dt.datetime | None = None, prefer: list[str] | None = None, bucket: str = "hour") -> DataFrame:
-    """Type 2 dimension: every change a version with validity and a current flag."""
-    return versions(collapse_for_versions(staged, prefer, bucket), loaded_at, bucket)
+    ``also`` names further attributes that the staged log carries."""
+    return versions(collapse_for_versions(staged, prefer, bucket, also), loaded_at, bucket, also)
 
 
 def upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:

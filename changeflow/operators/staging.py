@@ -194,6 +194,13 @@ def staged_rows(classified: DataFrame, keep_partitions: bool = False, carry: lis
     return classified.filter(F.col("reason").isNull()).select(*STAGED_COLUMNS, *extra)
 
 
+def with_text_attribute(landing: DataFrame, name: str) -> DataFrame:
+    """``landing`` with the top-level attribute of exactly that name as a column;
+    NULL unless it is text."""
+    value = F.try_variant_get(parse_whole("user_attributes"), f"$['{name}']", "variant")
+    return landing.withColumn(name, F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")))
+
+
 def quarantined_rows(classified: DataFrame) -> DataFrame:
     """The rows that do not cast: raw landing columns, reason and raw value."""
     return classified.filter(F.col("reason").isNotNull()).select(*LANDING_COLUMNS, "reason", "raw_value")

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from changeflow.functions.keys import millis_text, surrogate_key
 from changeflow.operators import history, quality, scd, staging
 from changeflow.session import run_folder, shared_root, use_utc
+from changeflow.sources import lake
 from changeflow.sources.store import TableStore
 from changeflow.sources.tables import read_table
 
@@ -239,6 +240,72 @@ def scd2_increment(
     return _increment_dimension(spark, folder, "user_scd2", scd.scd2, scd.scd2_increment, first_until, first_load, second_load)
 
 
+def widen_history(run: ModelRun, landing: DataFrame, attribute: str, loaded_at: str | None) -> None:
+    """Add a text attribute to the stored log and Type 2 dimension, for all past
+    rows and versions.
+
+    Ordinary runs refuse a changed schema. Here the log is staged anew from the
+    landing table, which still has the attribute, and held against the contract
+    with the new column before anything is written. Rows, ids and all other
+    columns stay as they are. Each table switches when its new version is
+    complete.
+    """
+    if attribute in [*staging.STAGED_COLUMNS, *staging.LANDING_COLUMNS]:
+        raise ValueError(f"{attribute} is a column already")
+    wider = T.StructType([*staging.STAGING_CONTRACT.fields, T.StructField(attribute, T.StringType())])
+    staged = staging.stage_changes(staging.with_text_attribute(landing, attribute), loaded_at, carry=[attribute])
+    quality.enforce_contract(staged, wider)
+    run.store.replace("user_cdc", staged)
+    run.store.replace("user_scd2", scd.scd2(run.store.read("user_cdc"), loaded_at, also=[attribute]))
+
+
+def widen_user_history(
+    spark: SparkSession, folder: str, attribute: str = "nickname", loaded_at: str | None = FIRST_LOAD
+) -> DataFrame:
+    """The stored Type 2 dimension after a further attribute was added to it."""
+    use_utc(spark)
+    run = ModelRun.fresh(spark, "widen")
+    landing = landing_table(spark, folder)
+    write_staging(run, landing, loaded_at)
+    run.store.replace("user_scd2", scd.scd2(run.store.read("user_cdc"), loaded_at))
+    widen_history(run, landing, attribute, loaded_at)
+    return run.store.read("user_scd2")
+
+
+#: Tables of the model chain that hold users.
+USER_TABLES = ["user_cdc", "user_cdc_quarantine", "user_scd1", "user_scd2"]
+
+
+def build_models(run: ModelRun, landing: DataFrame, loaded_at: str | None) -> None:
+    """Stage ``landing`` and build both dimensions, replacing all four tables."""
+    write_staging(run, landing, loaded_at)
+    cdc = run.store.read("user_cdc")
+    run.store.replace("user_scd1", scd.scd1(cdc, loaded_at))
+    run.store.replace("user_scd2", scd.scd2(cdc, loaded_at))
+
+
+def erase_users(spark: SparkSession, run: ModelRun, table: str, users: DataFrame | None = None) -> int:
+    """Erase ``users`` (user_id) from the landing table ``table`` of the catalog
+    and from every table of ``run``, whatever their rows hold.
+
+    By default they are those whose current version is a delete; a user who came
+    back isn't one. Landing partitions and tables without such users aren't
+    written, so a second run changes nothing. Each switches to its new files when
+    they are complete. Returns the number of landing partitions rewritten.
+    """
+    if users is None:
+        users = run.store.read("user_scd2").filter(F.col("is_current") & (F.col("event_type") == "D"))
+    # Written first: the list must outlast the tables that it comes from.
+    run.store.replace("erased_users", users.select("user_id").distinct())
+    erased = run.store.read("erased_users")
+    rewritten = lake.delete_rows(spark, table, run_folder(spark, "landing-erased"), erased, "user_id")
+    for name in filter(run.store.exists, USER_TABLES):
+        rows = run.store.read(name)
+        if not rows.join(erased, "user_id", "left_semi").isEmpty():
+            run.store.replace(name, rows.join(erased, "user_id", "left_anti").select(*rows.columns))
+    return rewritten
+
+
 MEASURE_SCHEMA = (
     "model string, row_count bigint, current_count bigint, quarantined bigint, "
     "null_failures bigint, duplicate_keys bigint"
@@ -462,6 +529,29 @@ SELECT upper(md5(user_id || '|' || strftime(updated_at, '%Y-%m-%d %H:%M:%S.%g'))
 FROM windowed
 """
 
+_STAGED_WITH_NICKNAME_SQL = STAGED_CHANGE_LOG_SQL.replace(
+    "    ts AS updated_at\nFROM t",
+    "    ts AS updated_at,\n    CASE WHEN json_type(j, '$.nickname') = 'VARCHAR' THEN j ->> '$.nickname' END AS nickname\nFROM t",
+)
+
+WIDENED_VERSIONS_SQL = f"""
+WITH staged AS ({_STAGED_WITH_NICKNAME_SQL}),
+collapsed AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id, updated_at ORDER BY {_TIE_ORDER}, nickname DESC NULLS LAST) AS rk
+        FROM staged
+    ) WHERE rk = 1
+),
+windowed AS (
+    SELECT *, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS next_at FROM collapsed
+)
+SELECT upper(md5(user_id || '|' || strftime(updated_at, '%Y-%m-%d %H:%M:%S.%g'))) AS user_scd2_id,
+       user_id, event_type, partner_id, program_id, program_start_date, client_name, nickname,
+       updated_at AS valid_from, coalesce(next_at, TIMESTAMP '9999-12-31 00:00:00') AS valid_to,
+       next_at IS NULL AS is_current, file_path, updated_at, TIMESTAMP '{FIRST_LOAD}' AS loaded_at
+FROM windowed
+"""
+
 QUALITY_TESTS_SQL = f"""
 WITH staged AS ({STAGED_WITH_LOAD_TIME_SQL})
 SELECT 'not_null' AS test, c AS column_name, n AS failures, n = 0 AS passed FROM (

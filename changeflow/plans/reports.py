@@ -11,10 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import documents, history, landing_profile, put_requests, staging
-from changeflow.operators.scd import scd1, scd2, upsert
+from changeflow.operators.scd import upsert
 from changeflow.plans import models as models_sql
 from changeflow.plans.models import (
-    FIRST_LOAD, ModelRun, landing_table, scd1_full_rows, scd2_full_versions, staged_full, write_staging,
+    FIRST_LOAD, ModelRun, build_models, landing_table, scd1_full_rows, scd2_full_versions, staged_full,
 )
 from changeflow.session import run_folder, shared_root, use_utc
 from changeflow.sources.store import TableStore
@@ -179,10 +179,7 @@ def document_change_facts(spark: SparkSession, folder: str) -> DataFrame:
     shared_root(spark)
     docs = read_table(spark, folder, "setting_docs")
     run = ModelRun.fresh(spark, "document-facts")
-    write_staging(run, landing_table(spark, folder), FIRST_LOAD)
-    cdc = run.store.read("user_cdc")
-    run.store.replace("user_scd1", scd1(cdc, FIRST_LOAD))
-    run.store.replace("user_scd2", scd2(cdc, FIRST_LOAD))
+    build_models(run, landing_table(spark, folder), FIRST_LOAD)
     changes = documents.captured_changes(docs).checkpoint()
     facts = documents.link_to_users(changes, run.store.read("user_scd1"), run.store.read("user_scd2"))
     run.store.replace("document_changes", facts)
