@@ -45,13 +45,15 @@ def unpack_numbers(data: bytes, kind: str = "<u8") -> np.ndarray:
 
 def with_counts(
     texts: DataFrame, extract: Extract, resolve: Resolve, schema: str,
-    summary: Callable[[np.ndarray, np.ndarray], list[int]] = lambda items, totals: [],
+    summary: Callable[[np.ndarray, np.ndarray], list[int]] = lambda items, totals: [], size: int | None = None,
 ) -> DataFrame:
-    """``resolve`` applied to every block of ``texts`` (doc_id, text and others)."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    """``resolve`` applied to every block of ``texts`` (doc_id, text and others),
+    which have ``size`` bytes, counted here if it isn't given."""
+    if size is None:
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     least = math.isqrt(ARRAY_BYTES * size)
     blocks, ranges = (size // max(x, least) + 1 for x in (BLOCK_BYTES, RANGE_BYTES))
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     step = -(-(1 << 64) // ranges)
 
     def ask(table: pa.Table) -> pa.Table:

@@ -8,14 +8,13 @@ distinct shingles. The join is exact and works in steps:
    than a partner could lack has no partner and is done; that is most of them.
 3. Of two linked texts, each has the other's among its rarest shingles, as many
    as a partner may lack and one more. Only these are looked up.
-4. What remains is parted into groups of similar documents by a minimum hash.
-   Within a group all pairs are compared, and linked documents merge; a few
-   rounds with other hashes merge what groups had kept apart.
-5. The token-group matrix: the groups are now the components, large ones in
-   parts, and each has the union of its members' shingles. A document whose
-   rarest shingles lead to another component is held against the unions first;
-   only if enough of its shingles are in one are that group's members opened.
-   The smaller component asks, the larger one answers.
+4. What remains is parted into groups of similar documents: first those with the
+   same most common shingle, then twice those with the same minimum hash. Within
+   a group all pairs are compared, and linked documents merge.
+5. The token-group matrix: the first groups stay, each with the union of its
+   members' shingles. A document whose rarest shingles occur in a later group,
+   and not just with members of its own component, is held against that group's
+   union first; only if enough of its shingles are there are the members opened.
 
 Shingles are 64-bit hashes. Defined cases: a text with fewer than five words is
 one shingle; null texts and texts without words have none and link to nothing;
@@ -29,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.components import merged
@@ -43,7 +42,7 @@ PERCENT = 80
 #: Documents in a group, and documents that ask a group at once.
 GROUP_DOCS = 256
 ASKING_DOCS = 1024
-ROUNDS = 3
+ROUNDS = 2
 
 #: Stands for a missing doc_id: the greatest number, so that copies with an id come first.
 _NO_ID = (1 << 63) - 1
@@ -76,13 +75,14 @@ def _extract(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return items, np.cumsum([len(s) for s in sets]), np.ones(len(items))
 
 
-_SETS = "doc_id long, digest binary, n_shingles long, shingles binary, rare array<bigint>"
+_SETS = "doc_id long, digest binary, n_shingles long, shingles binary, rare array<bigint>, common long"
 
 
 def _resolve(table: pa.Table, items: np.ndarray, ends: np.ndarray, totals: np.ndarray, told: np.ndarray) -> pa.Table:
-    """Set sizes; for texts that may have partners, also the set and the shared
-    ones among the rarest shingles that a partner can't all lack."""
-    sets, rare, start = [], [], 0
+    """Set sizes; for texts that may have partners, also the set, the shared
+    ones among the rarest shingles that a partner can't all lack, and the most
+    common one."""
+    sets, rare, common, start = [], [], [], 0
     for end in ends.tolist():
         own, counts = items[start:end], totals[start:end]
         lacking = len(own) - least_shared(len(own))
@@ -90,16 +90,19 @@ def _resolve(table: pa.Table, items: np.ndarray, ends: np.ndarray, totals: np.nd
         if len(own) == 0 or alone > lacking:
             sets.append(None)
             rare.append(None)
+            common.append(None)
         else:
             order = np.lexsort((own, counts))[alone : lacking + 1]
             sets.append(own.tobytes())
             rare.append(own[order].view(np.int64))
+            common.append(int(own[np.argmax(counts)].view(np.int64)))
         start = end
     # Repeated rows all come in one table; one of them is enough.
     rows = zip(table["doc_id"].to_pylist(), table["digest"].to_pylist(), strict=True)
     return pa.table({
         "doc_id": table["doc_id"], "digest": table["digest"], "n_shingles": pa.array(np.diff(ends, prepend=0), pa.int64()),
         "shingles": pa.array(sets, pa.binary()), "rare": pa.array(rare, pa.list_(pa.int64())),
+        "common": pa.array(common, pa.int64()),
     }).take(list({row: i for i, row in enumerate(rows)}.values()))
 
 
@@ -154,64 +157,66 @@ def _link_asking(members: pa.Table, asking: pa.Table) -> pa.Table:
     return _edges(list(found))
 
 
-def _grouped(spark: SparkSession, sets: DataFrame, seed: int) -> DataFrame:
-    """``sets`` with the ``g`` of a group: documents of equal minimum hash, large
+def _grouped(sets: DataFrame, key: Column) -> DataFrame:
+    """``sets`` with the ``g`` of a group: documents of equal ``key``, large
     groups dealt into several."""
+    keyed = sets.withColumn("g_key", key)
+    parts = keyed.groupBy("g_key").agg(F.ceil(F.count("*") / GROUP_DOCS).alias("g_parts"))
+    return keyed.join(parts, "g_key").withColumn(
+        "g", F.xxhash64("g_key", F.pmod(F.xxhash64("doc_id"), F.col("g_parts")))
+    ).drop("g_key", "g_parts")
+
+
+def _least_hash(seed: int) -> Column:
+    """The minimum hash of a document's shingles."""
 
     @F.arrow_udf("bigint")
     def least(shingles: pa.Array) -> pa.Array:
         salt = mixed(np.array([seed + 1], dtype=np.uint64))
         return pa.array([int(mixed(s ^ salt).min().view(np.int64)) for s in _sets(shingles)], pa.int64())
 
-    hashed = sets.withColumn("g_hash", least("shingles"))
-    parts = hashed.groupBy("g_hash").agg(F.ceil(F.count("*") / GROUP_DOCS).alias("g_parts"))
-    return hashed.join(parts, "g_hash").withColumn(
-        "g", F.xxhash64("g_hash", F.pmod(F.xxhash64("doc_id"), F.col("g_parts")))
-    ).drop("g_hash", "g_parts")
+    return least("shingles")
 
 
 def _components(spark: SparkSession, sets: DataFrame) -> DataFrame:
-    """(doc_id, component) of the documents in ``sets`` (doc_id, shingles, rare)."""
+    """(doc_id, component) of the documents in ``sets`` (doc_id, shingles, rare, common)."""
     labels = sets.select("doc_id", F.col("doc_id").alias("component")).distinct()
+    groups = stored(spark, _grouped(sets.withColumn("component", F.col("doc_id")), F.col("common")), "similar-groups")
+    labels = merged(spark, labels, groups.groupBy("g").applyInArrow(_link_members, "a long, b long"))
     for seed in range(ROUNDS):
-        # After the first round a component is stood for by its smallest document.
+        # From now on a component is stood for by its smallest document.
         standing = sets.join(labels.where("doc_id = component"), "doc_id").select("doc_id", "component", "shingles")
-        groups = stored(spark, _grouped(spark, standing, seed), "similar-groups")
-        labels = merged(spark, labels, groups.groupBy("g").applyInArrow(_link_members, "a long, b long"))
+        near = stored(spark, _grouped(standing, _least_hash(seed)), "similar-standing")
+        labels = merged(spark, labels, near.groupBy("g").applyInArrow(_link_members, "a long, b long"))
 
-    members = stored(spark, sets.join(labels, "doc_id"), "similar-members")
-    n = (F.octet_length("shingles") / 8).cast("long")
-    sizes = members.groupBy("component").agg(F.count("*").alias("size"), F.min(n).alias("low"), F.max(n).alias("high"))
-    sizes = stored(spark, sizes, "similar-sizes")
+    members = stored(spark, groups.drop("component").join(labels, "doc_id"), "similar-members")
     n = (F.octet_length("shingles") / 8).cast("long").alias("n")
-    rows = members.select("doc_id", "component", n, F.explode("rare").alias("token"))
-    # Shingles on which several components meet, and which components those are.
-    open_ = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rows = stored(spark, rows.join(open_.select("token"), "token").join(sizes, "component"), "similar-open")
-    held = rows.select("token", F.col("component").alias("to"), F.col("size").alias("to_size"), "low", "high").distinct()
+    rows = members.select("doc_id", "component", "g", n, F.explode("rare").alias("token"))
+    # What each group has of a shingle: components, and sizes of sets.
+    held = rows.groupBy("token", F.col("g").alias("to")).agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("low"), F.max("n").alias("high")
+    )
+    # Shingles that join groups and components.
+    open_ = held.groupBy("token").agg(F.min("x").alias("x"), F.max("y").alias("y"), F.count("*").alias("k")).where("x < y and k > 1")
+    held = stored(spark, held.join(open_.select("token"), "token", "left_semi"), "similar-held")
     asks = (
-        rows.drop("low", "high").join(held, "token")
-        # Sets of too different size can't link.
-        .where(f"100 * n >= {PERCENT} * low and 100 * high >= {PERCENT} * n and component <> to")
-        .where("size < to_size or (size = to_size and component > to)")
-        .select("doc_id", "to", "to_size").distinct()
+        rows.join(held, "token")
+        # Pairs inside a group are compared already; sets of too different size can't link.
+        .where("g < to and not (x = component and y = component)")
+        .where(f"100 * n >= {PERCENT} * low and 100 * high >= {PERCENT} * n")
+        .select("doc_id", "to").distinct()
     )
-    # A component's members make one group for every GROUP_DOCS of them.
-    group = F.explode(F.expr(f"sequence(0L, (to_size - 1) div {GROUP_DOCS})")).alias("g")
-    asks = stored(spark, asks.select("doc_id", "to", group), "similar-asks")
-    parts = asks.groupBy("to", "g").agg(F.ceil(F.count("*") / ASKING_DOCS).alias("parts"))
+    asks = stored(spark, asks, "similar-asks")
+    parts = stored(spark, asks.groupBy("to").agg(F.ceil(F.count("*") / ASKING_DOCS).alias("parts")), "similar-parts")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
-    asking = asks.join(parts, ["to", "g"]).select("doc_id", "to", "g", part).join(
+    asking = asks.join(parts, "to").select("doc_id", "to", part).join(
         members.select("doc_id", "component", "shingles"), "doc_id"
-    ).toDF("doc_id", "to", "g", "part", "component", "shingles")
-    own_group = F.expr(f"pmod(xxhash64(doc_id), (size - 1) div {GROUP_DOCS} + 1)").alias("g")
-    answering = members.join(sizes, "component").select(F.col("component").alias("to"), own_group, "component", "shingles")
-    answering = answering.join(parts, ["to", "g"]).select(
-        "to", "g", "component", "shingles", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")
+    ).toDF("doc_id", "to", "part", "component", "shingles")
+    answering = members.withColumnRenamed("g", "to").join(parts, "to").select(
+        "to", "component", "shingles", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")
     )
-    key = ["to", "g", "part"]
-    links = answering.groupBy(*key).cogroup(asking.groupBy(*key)).applyInArrow(_link_asking, "a long, b long")
-    return merged(spark, labels, links)
+    links = answering.groupBy("to", "part").cogroup(asking.groupBy("to", "part"))
+    return merged(spark, labels, links.applyInArrow(_link_asking, "a long, b long"))
 
 
 def link_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -219,13 +224,16 @@ def link_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     ``component_id``, the smallest doc_id that links lead to, itself included."""
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id")
     texts = docs.select(ids, F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.unhex(F.md5("text")))
-    digests = texts.select("doc_id", "digest")
+    digests = texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("bytes"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = stored(spark, digests.join(firsts, "digest"), "similar-copies")
 
-    ones = texts.join(copies.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
-    sized = stored(spark, with_counts(ones, _extract, _resolve, _SETS), "similar-sets")
-    labels = _components(spark, sized.where(f"shingles is not null and doc_id <> {_NO_ID}").select("doc_id", "shingles", "rare"))
+    # Further copies are few, so leaving them out moves no texts.
+    further = stored(spark, copies.where("doc_id <> first").select("doc_id", "digest").distinct(), "similar-further")
+    ones = texts.join(further, ["doc_id", "digest"], "left_anti")
+    size = copies.where("doc_id = first").agg(F.sum("bytes")).first()[0] or 0
+    sized = stored(spark, with_counts(ones, _extract, _resolve, _SETS, size=size), "similar-sets")
+    labels = _components(spark, sized.where(f"shingles is not null and doc_id <> {_NO_ID}").drop("digest", "n_shingles"))
     known = sized.select("doc_id", "digest", "n_shingles").join(labels, "doc_id", "left").select(
         F.col("doc_id").alias("first"), "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )

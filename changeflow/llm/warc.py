@@ -57,6 +57,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
         rows.where(F.col("size") >= dedup_bytes).groupBy("digest")
         .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
+    # Written first: its size is then known, and the pages stay where they are.
+    first = stored(pages.sparkSession, first, "warc-repeated")
     told = rows.join(first, "digest", "left").withColumn("again", F.expr("coalesce(page_id < first, false)"))
     target = F.regexp_replace("url", r"[\r\n]", " ")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit("\r\n\r\n"))

@@ -60,3 +60,11 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * _FACTOR + words[k : k + n]
     return mixed(out)
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of spans of code points."""
+    up, down = _powers(max(16, int(len(codes)).bit_length()))
+    spread = mixed(codes.astype(np.uint64) + np.uint64(1)) * up[: len(codes)]
+    sums = np.append(np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64))
+    return mixed((sums[ends] - sums[starts]) * down[starts])

@@ -210,13 +210,19 @@ def test_stored_tokens_come_back(spark, docs, rows):
     assert token_store.read_document(spark, path, 3).tolist() == np.frombuffer(got[3].ids, "<u4").tolist()
 
 
-def test_ids_are_the_same_once_memory_is_full(monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_PIECES", 2)
-    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
-        encoder = tokens.Encoder(tokens.tokenizer_file(name))
-        for t in ("one two", "one three \n ", "\n\n  ", "one two  "):
-            ids = encoder.tokenizer.encode(t, add_special_tokens=False).ids
-            assert np.frombuffer(encoder.ids([t])[0], "<u4").tolist() == ids
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_are_the_tokenizers_own_within_bounded_memory(monkeypatch, name):
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 4000)
+    encoder, random = tokens.Encoder(tokens.tokenizer_file(name)), np.random.default_rng(5)
+    # Made-up text: letters of several scripts, accents on their own, digits and all kinds of white space.
+    parts = ["one", "two", "été", "e\u0301", "x²", "Straße", "привет", "日本", "12", "_a", "it's", "!?", "𝄞", " ", " ", "  ", "\n", "\n\n", "\t", "\u00a0"]
+    texts = ["", "one two", "one three \n ", "\n\n  ", "one two  "]
+    texts += ["".join(random.choice(parts[: 20 if i % 9 == 0 else 18], 1 + i % 90)) for i in range(400)]
+    for start in range(0, len(texts), 50):
+        some = texts[start : start + 50]
+        got = [np.frombuffer(x, "<u4").tolist() for x in encoder.ids(some)]
+        assert got == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in some]
+        assert encoder.memory() <= 4000
 
 
 @pytest.mark.parametrize("seed", range(5))
