@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text in a block, and those whose items make up a range.
-BLOCK_BYTES = 8 << 20
-RANGE_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
+RANGE_BYTES = 8 << 20
 #: Bytes of text behind each packed array, at least: with more input, blocks and
 #: ranges grow by its square root (10 TB: 170 MB), and the arrays only by its size.
 ARRAY_BYTES = 3000

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.components import merged
@@ -75,14 +75,15 @@ def _extract(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return items, np.cumsum([len(s) for s in sets]), np.ones(len(items))
 
 
-_SETS = "doc_id long, digest binary, n_shingles long, shingles binary, rare array<bigint>, common long"
+_SETS = "doc_id long, digest binary, n_shingles long, shingles binary, rare array<bigint>, keys array<bigint>"
 
 
 def _resolve(table: pa.Table, items: np.ndarray, ends: np.ndarray, totals: np.ndarray, told: np.ndarray) -> pa.Table:
     """Set sizes; for texts that may have partners, also the set, the shared
-    ones among the rarest shingles that a partner can't all lack, and the most
-    common one."""
-    sets, rare, common, start = [], [], [], 0
+    ones among the rarest shingles that a partner can't all lack, and the keys
+    by which similar texts are grouped: the most common shingle and minimum hashes."""
+    sets, rare, keys, start = [], [], [], 0
+    salts = mixed(np.arange(1, ROUNDS + 1, dtype=np.uint64))
     for end in ends.tolist():
         own, counts = items[start:end], totals[start:end]
         lacking = len(own) - least_shared(len(own))
@@ -90,19 +91,19 @@ def _resolve(table: pa.Table, items: np.ndarray, ends: np.ndarray, totals: np.nd
         if len(own) == 0 or alone > lacking:
             sets.append(None)
             rare.append(None)
-            common.append(None)
+            keys.append(None)
         else:
             order = np.lexsort((own, counts))[alone : lacking + 1]
             sets.append(own.tobytes())
             rare.append(own[order].view(np.int64))
-            common.append(int(own[np.argmax(counts)].view(np.int64)))
+            keys.append(np.array([own[np.argmax(counts)], *(mixed(own ^ x).min() for x in salts)], dtype=np.uint64).view(np.int64))
         start = end
     # Repeated rows all come in one table; one of them is enough.
     rows = zip(table["doc_id"].to_pylist(), table["digest"].to_pylist(), strict=True)
     return pa.table({
         "doc_id": table["doc_id"], "digest": table["digest"], "n_shingles": pa.array(np.diff(ends, prepend=0), pa.int64()),
         "shingles": pa.array(sets, pa.binary()), "rare": pa.array(rare, pa.list_(pa.int64())),
-        "common": pa.array(common, pa.int64()),
+        "keys": pa.array(keys, pa.list_(pa.int64())),
     }).take(list({row: i for i, row in enumerate(rows)}.values()))
 
 
@@ -157,41 +158,45 @@ def _link_asking(members: pa.Table, asking: pa.Table) -> pa.Table:
     return _edges(list(found))
 
 
-def _grouped(sets: DataFrame, key: Column) -> DataFrame:
-    """``sets`` with the ``g`` of a group: documents of equal ``key``, large
-    groups dealt into several."""
-    keyed = sets.withColumn("g_key", key)
-    parts = keyed.groupBy("g_key").agg(F.ceil(F.count("*") / GROUP_DOCS).alias("g_parts"))
+def _grouped(docs: DataFrame, key: int) -> DataFrame:
+    """``docs`` (doc_id, component, keys and others) with the ``g`` of a group:
+    documents with an equal key, large groups dealt into several. ``mixed`` tells
+    if there are several components among them."""
+    keyed = docs.withColumn("g_key", F.col("keys")[key])
+    parts = keyed.groupBy("g_key").agg(
+        F.ceil(F.count("*") / GROUP_DOCS).alias("g_parts"), (F.min("component") < F.max("component")).alias("mixed")
+    )
     return keyed.join(parts, "g_key").withColumn(
         "g", F.xxhash64("g_key", F.pmod(F.xxhash64("doc_id"), F.col("g_parts")))
-    ).drop("g_key", "g_parts")
+    ).drop("g_key", "g_parts", "keys")
 
 
-def _least_hash(seed: int) -> Column:
-    """The minimum hash of a document's shingles."""
+def _components(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """(doc_id, component) of the documents in ``sets`` (doc_id, shingles, rare, keys).
 
-    @F.arrow_udf("bigint")
-    def least(shingles: pa.Array) -> pa.Array:
-        salt = mixed(np.array([seed + 1], dtype=np.uint64))
-        return pa.array([int(mixed(s ^ salt).min().view(np.int64)) for s in _sets(shingles)], pa.int64())
+    Groups and questions are found without the sets. These only go where there
+    is something to compare."""
+    shingles = sets.select(F.col("doc_id").alias("of"), "shingles")
 
-    return least("shingles")
+    def with_sets(docs: DataFrame, label: str) -> DataFrame:
+        docs = stored(spark, docs, label)
+        return docs.join(shingles, docs["doc_id"] == F.col("of")).drop("of").toDF(*docs.columns, "shingles")
 
+    def compared(labels: DataFrame, groups: DataFrame) -> DataFrame:
+        apart = with_sets(groups.where("mixed").select("doc_id", "component", "g"), "similar-groups")
+        return merged(spark, labels, apart.groupBy("g").applyInArrow(_link_members, "a long, b long"))
 
-def _components(spark: SparkSession, sets: DataFrame) -> DataFrame:
-    """(doc_id, component) of the documents in ``sets`` (doc_id, shingles, rare, common)."""
-    labels = sets.select("doc_id", F.col("doc_id").alias("component")).distinct()
-    groups = stored(spark, _grouped(sets.withColumn("component", F.col("doc_id")), F.col("common")), "similar-groups")
-    labels = merged(spark, labels, groups.groupBy("g").applyInArrow(_link_members, "a long, b long"))
-    for seed in range(ROUNDS):
+    n = (F.octet_length("shingles") / 8).cast("long").alias("n")
+    docs = stored(spark, sets.select("doc_id", F.col("doc_id").alias("component"), n, "rare", "keys"), "similar-documents")
+    first = stored(spark, _grouped(docs, 0), "similar-first-groups")
+    labels = compared(docs.select("doc_id", "component").distinct(), first)
+    for key in range(1, ROUNDS + 1):
         # From now on a component is stood for by its smallest document.
-        standing = sets.join(labels.where("doc_id = component"), "doc_id").select("doc_id", "component", "shingles")
-        near = stored(spark, _grouped(standing, _least_hash(seed)), "similar-standing")
-        labels = merged(spark, labels, near.groupBy("g").applyInArrow(_link_members, "a long, b long"))
+        standing = docs.drop("component").join(labels.where("doc_id = component"), "doc_id")
+        labels = compared(labels, _grouped(standing.select("doc_id", "component", "keys"), key))
 
-    members = stored(spark, groups.drop("component").join(labels, "doc_id"), "similar-members")
-    n = (F.octet_length("shingles") / 8).cast("long").alias("n")
-    rows = members.select("doc_id", "component", "g", n, F.explode("rare").alias("token"))
+    members = stored(spark, first.drop("component", "mixed").join(labels, "doc_id"), "similar-members")
+    rows = members.select("doc_id", "component", "g", "n", F.explode("rare").alias("token"))
     # What each group has of a shingle: components, and sizes of sets.
     held = rows.groupBy("token", F.col("g").alias("to")).agg(
         F.min("component").alias("x"), F.max("component").alias("y"), F.min("n").alias("low"), F.max("n").alias("high")
@@ -204,18 +209,16 @@ def _components(spark: SparkSession, sets: DataFrame) -> DataFrame:
         # Pairs inside a group are compared already; sets of too different size can't link.
         .where("g < to and not (x = component and y = component)")
         .where(f"100 * n >= {PERCENT} * low and 100 * high >= {PERCENT} * n")
-        .select("doc_id", "to").distinct()
+        .select("doc_id", "component", "to").distinct()
     )
     asks = stored(spark, asks, "similar-asks")
     parts = stored(spark, asks.groupBy("to").agg(F.ceil(F.count("*") / ASKING_DOCS).alias("parts")), "similar-parts")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
-    asking = asks.join(parts, "to").select("doc_id", "to", part).join(
-        members.select("doc_id", "component", "shingles"), "doc_id"
-    ).toDF("doc_id", "to", "part", "component", "shingles")
-    answering = members.withColumnRenamed("g", "to").join(parts, "to").select(
-        "to", "component", "shingles", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")
+    asking = with_sets(asks.join(parts, "to").select("doc_id", "component", "to", part), "similar-asking")
+    answering = members.select("doc_id", "component", F.col("g").alias("to")).join(parts, "to").select(
+        "doc_id", "component", "to", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")
     )
-    links = answering.groupBy("to", "part").cogroup(asking.groupBy("to", "part"))
+    links = with_sets(answering, "similar-answering").groupBy("to", "part").cogroup(asking.groupBy("to", "part"))
     return merged(spark, labels, links.applyInArrow(_link_asking, "a long, b long"))
 
 
