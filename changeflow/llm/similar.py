@@ -231,9 +231,10 @@ def link_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = stored(spark, digests.join(firsts, "digest"), "similar-copies")
 
-    # Further copies are few, so leaving them out moves no texts.
-    further = stored(spark, copies.where("doc_id <> first").select("doc_id", "digest").distinct(), "similar-further")
-    ones = texts.join(further, ["doc_id", "digest"], "left_anti")
+    # Further copies are left out. Their ids make a small table, so that no texts
+    # need to move for it; a doc_id that also has a text of its own isn't in it.
+    further = copies.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("first")).alias("copy")).where("copy").select("doc_id")
+    ones = texts.join(stored(spark, further, "similar-further"), "doc_id", "left_anti")
     size = copies.where("doc_id = first").agg(F.sum("bytes")).first()[0] or 0
     sized = stored(spark, with_counts(ones, _extract, _resolve, _SETS, size=size), "similar-sets")
     labels = _components(spark, sized.where(f"shingles is not null and doc_id <> {_NO_ID}").drop("digest", "n_shingles"))
