@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.json_text import parse_whole
 from changeflow.operators.staging import arrival_date, parse_attributes
 
 PARQUET_PREFIX = "landing/parquet/"
@@ -28,7 +29,7 @@ def json_type(v: Column) -> Column:
 
 def object_fields(text: Column) -> Column:
     """Top-level fields of a JSON object as ``map<string, variant>``; NULL otherwise."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    return F.try_variant_get(parse_whole(text), "$", "map<string,variant>")
 
 
 def daily_change_counts(landing: DataFrame) -> DataFrame:

@@ -164,14 +164,15 @@ def scd2(
     return versions(collapse_for_versions(staged, prefer, bucket, also), loaded_at, bucket, also)
 
 
-def upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
+def upsert(target: DataFrame, delta: DataFrame, key: str | list[str]) -> DataFrame:
     """Rows of ``target`` replaced by ``delta`` on ``key``; new keys added.
 
     An anti-join keeps the untouched target rows. Adaptive execution
     broadcasts the delta's keys when they are small at run time, so the
     target is not shuffled for a small increment.
     """
-    kept = target.join(delta.select(key).distinct(), key, "left_anti")
+    keys = [key] if isinstance(key, str) else key
+    kept = target.join(delta.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(delta.select(*target.columns))
 
 
@@ -187,7 +188,8 @@ def scd2_increment(target: DataFrame, staged: DataFrame, loaded_at: str | dt.dat
 
     Changes above the mark become versions; each affected user's open version
     is closed at that user's earliest new time, keeping its id and file path.
-    The result is the target upserted on ``user_scd2_id``.
+    The result is the target upserted on ``user_scd2_id`` and ``valid_from``:
+    ids hold milliseconds, so versions within one share theirs.
     """
     mark = target.agg(F.max("updated_at")).scalar()
     new = collapse_for_versions(newer_than(staged, mark), bucket=bucket)
@@ -205,4 +207,4 @@ def scd2_increment(target: DataFrame, staged: DataFrame, loaded_at: str | dt.dat
         )
         .select(*SCD2_COLUMNS)
     )
-    return upsert(target, new_versions.unionByName(closing), "user_scd2_id")
+    return upsert(target, new_versions.unionByName(closing), ["user_scd2_id", "valid_from"])

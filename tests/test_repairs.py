@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from changeflow.operators import documents, normalize, scd, staging
+from changeflow.operators import documents, landing_profile, normalize, scd, staging
 from changeflow.session import run_folder, use_utc
 from changeflow.sources.landing import convert_json_landing
 
@@ -74,3 +74,26 @@ def test_versions_of_rows_without_a_user_follow_each_other(spark):
     rows = landed(spark, ("2025-10-01 12:00:00", None), ("2025-10-01 15:00:00", None)).withColumn("user_id", F.lit(None).cast("string"))
     got = scd.scd2(staging.stage_changes(rows)).select("is_current").collect()
     assert sorted(r.is_current for r in got) == [False, True]
+
+
+def test_a_deeply_nested_item_stops_no_other_record(spark):
+    deep = '{"user_id":{"S":"1"},"a":' + '{"L":[' * 30_000 + "]}" * 30_000 + "}"
+    rows = records(spark, deep, '{"user_id":{"S":"2"}}')
+    assert {r.batch_id: r.status for r in normalize.classify_changes(rows).collect()} == {0: "rejected", 1: "delivered"}
+    decoded = normalize.decode_items(rows.withColumn("old_image", F.lit(None).cast("string"))).collect()
+    assert {r.batch_id: r.new_ok for r in decoded} == {0: False, 1: True}
+
+
+def test_increment_keeps_versions_within_a_millisecond(spark):
+    use_utc(spark)
+    stamps = ["2025-10-01 12:00:00", "2025-10-01 12:00:01.000100", "2025-10-01 12:00:01.000200", "2025-10-01 12:00:01.000300"]
+    first, everything = (staging.stage_changes(landed(spark, *((s, "{}") for s in some))) for some in (stamps[:2], stamps))
+    columns = [c for c in scd.SCD2_COLUMNS if c != "loaded_at"]
+    full = scd.scd2(everything).select(*columns).orderBy("valid_from").collect()
+    grown = scd.scd2_increment(scd.scd2(first), everything).select(*columns).orderBy("valid_from").collect()
+    assert len(full) == 4 and grown == full
+
+
+def test_text_behind_an_object_makes_it_no_object(spark):
+    rows = landed(spark, (None, '{"a":1} junk'), (None, '{"b":1}'))
+    assert [r.attribute for r in landing_profile.attribute_schema(rows).collect()] == ["b"]
