@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,16 +69,34 @@ class Runs:
         return low
 
 
-def tile(doc: Runs, item: Runs, seeds: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+def run_starts(
+    doc: np.ndarray, windows: dict[int, list[int]], item: np.ndarray, places: list[tuple[int, int]]
+) -> Iterator[tuple[int, int]]:
+    """Where common runs of SEED_WORDS words and more start in ``doc`` and ``item``.
+
+    ``windows`` has the places in ``doc`` by the number of their window, ``places``
+    the item's places with that number. A run starts where the words before differ;
+    places are taken by the word before them, so that the many equal windows
+    inside repetitive texts aren't paired with each other."""
+    before: dict[int, dict[int | None, list[int]]] = {}
+    for j, window in places:
+        if window not in before:
+            before[window] = defaultdict(list)
+            for i in windows[window]:
+                before[window][int(doc[i - 1]) if i else None].append(i)
+        own = int(item[j - 1]) if j else None
+        for word, starts in before[window].items():
+            if word is None or word != own:
+                yield from ((i, j) for i in starts)
+
+
+def tile(doc: Runs, item: Runs, starts: Iterable[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """Tiles (place in the document, place in the item, length), longest first.
-    ``seeds`` are the places where SEED_WORDS words are equal."""
-    seen, heap = set(seeds), []
-    for i, j in seeds:
-        if (i - 1, j - 1) not in seen:
-            heap.append((-doc.common(i, item, j, SEED_WORDS), i, j))
+    ``starts`` are the places where common runs start."""
+    heap = [(-doc.common(i, item, j, SEED_WORDS), i, j) for i, j in starts]
     heapq.heapify(heap)
     tiles, doc_marks, item_marks = [], set(), set()
-    while heap:
+    while heap and len(item_marks) + SEED_WORDS < len(item.sums):
         length, i, j = heapq.heappop(heap)
         free = [k for k in range(-length) if i + k not in doc_marks and j + k not in item_marks]
         if len(free) == -length:
@@ -138,7 +156,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-_FOUND = "doc_id long, item_id long, coverage double, tiles array<struct<doc_start: bigint, item_start: bigint, length: bigint>>"
+_FOUND = "doc_id long, item_id long, coverage double, doc_words long, tiles array<struct<doc_start: bigint, item_start: bigint, length: bigint>>"
 
 
 def _leaks_of(docs: DataFrame, items: list[tuple[int, str]], min_coverage: float) -> DataFrame:
@@ -158,8 +176,9 @@ def _leaks_of(docs: DataFrame, items: list[tuple[int, str]], min_coverage: float
             texts, doc_ids = batch["text"].to_pylist(), batch["doc_id"].to_pylist()
             for part in slices([len(t or "") for t in texts], 1 << 20):
                 own, own_ends = word_hashes(texts[part])
+                lengths = np.diff(own_ends, prepend=0).tolist()
                 rows = [
-                    (doc_ids[part][k], items[item][0], 1.0, [(at, 0, n)])
+                    (doc_ids[part][k], items[item][0], 1.0, lengths[k], [(at, 0, n)])
                     for k, item, at, n in _whole_runs(own, own_ends, short)
                 ]
                 windows = window_hashes(own, SEED_WORDS)
@@ -172,33 +191,33 @@ def _leaks_of(docs: DataFrame, items: list[tuple[int, str]], min_coverage: float
                 for group in np.split(hits, cuts) if len(hits) else []:
                     k = int(np.searchsorted(own_ends, group[0], side="right"))
                     begin = int(own_ends[k - 1]) if k else 0
-                    seeds = defaultdict(list)
-                    for at in group.tolist():
-                        g = int(first[at])
-                        while g < len(grams) and grams[g] == windows[at]:
-                            item = int(owner[places[g]])
-                            seeds[item].append((at - begin, int(places[g] - starts[item])))
-                            g += 1
+                    at_window, items_hit = defaultdict(list), defaultdict(list)
+                    for at, g in zip((group - begin).tolist(), first[group].tolist(), strict=True):
+                        at_window[g].append(at)
+                    for g in at_window:
+                        for place in places[g : np.searchsorted(grams, grams[g], side="right")].tolist():
+                            items_hit[int(owner[place])].append((place - int(starts[owner[place]]), g))
                     doc = None
-                    for item, found in seeds.items():
+                    for item, found in items_hit.items():
                         n = int(ends[item] - starts[item])
                         # Tiles lie within the seeds, so these bound what they can cover.
-                        if len({j + x for _, j in found for x in range(SEED_WORDS)}) < min_coverage * n:
+                        if len({j + x for j, _ in found for x in range(SEED_WORDS)}) < min_coverage * n:
                             continue
                         doc = doc or Runs(own[begin : own_ends[k]])
                         if item not in runs:
                             runs[item] = Runs(words[starts[item] : ends[item]])
-                        tiles = tile(doc, runs[item], found)
+                        common = run_starts(own[begin : own_ends[k]], at_window, words[starts[item] : ends[item]], found)
+                        tiles = tile(doc, runs[item], common)
                         coverage = sum(t[2] for t in tiles) / n
                         if coverage >= min_coverage:
-                            rows.append((doc_ids[part][k], items[item][0], coverage, tiles))
+                            rows.append((doc_ids[part][k], items[item][0], coverage, lengths[k], tiles))
                 if rows:
                     kind = pa.struct([(x, pa.int64()) for x in ("doc_start", "item_start", "length")])
-                    told = [[dict(zip(("doc_start", "item_start", "length"), t, strict=True)) for t in r[3]] for r in rows]
+                    told = [[dict(zip(("doc_start", "item_start", "length"), t, strict=True)) for t in r[4]] for r in rows]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                         pa.array([r[2] for r in rows]), pa.array(told, pa.list_(kind))],
-                        names=["doc_id", "item_id", "coverage", "tiles"],
+                         pa.array([r[2] for r in rows]), pa.array([r[3] for r in rows], pa.int64()), pa.array(told, pa.list_(kind))],
+                        names=["doc_id", "item_id", "coverage", "doc_words", "tiles"],
                     )
 
     return docs.mapInArrow(search, _FOUND) if len(grams) or short else docs.sparkSession.createDataFrame([], _FOUND)
@@ -208,7 +227,8 @@ def find_leaks(
     spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:
     """One row per document and benchmark item (item_id, text) that it leaks:
-    doc_id, item_id, the ``coverage`` of the item and the ``tiles``."""
+    doc_id, item_id, the ``coverage`` of the item, the document's number of words
+    and the ``tiles``."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = spark.createDataFrame([], _FOUND)
     for block in _blocks(benchmark):
@@ -217,6 +237,14 @@ def find_leaks(
 
 
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that leak a benchmark item, columns unchanged."""
-    leaking = find_leaks(spark, docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
+    """``docs`` without those that leak a benchmark item, columns unchanged.
+
+    Items of fewer than SEED_WORDS words are common phrases: a document goes for
+    one only if it has no other words. Rows that share a doc_id go together; rows
+    without one are told apart by their texts."""
+    by_text = F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))
+    number = F.coalesce(docs["doc_id"].cast("long"), by_text)
+    leaks = find_leaks(spark, docs.select(number.alias("doc_id"), "text"), benchmark)
+    leaks = leaks.where(f"tiles[0].length >= {SEED_WORDS} or tiles[0].length = doc_words")
+    leaking = stored(spark, leaks.select("doc_id").distinct(), "leaking").toDF("leaking_id")
+    return docs.join(leaking, number == F.col("leaking_id"), "left_anti")

@@ -95,6 +95,8 @@ def text_statistics(docs: DataFrame, keep: list[str], text: str = "text") -> Dat
         n_symbols=(F.length("q_text") - F.length(F.translate("q_text", "#*$%&|<>", ""))).cast("long"),
     )
     # Windows as sorted numbers: a hash above, the position in the lowest q_bits.
+    # In long texts few bits of the hash are left, so windows that are equal by
+    # them are only candidates; those are compared by the whole hash.
     df = _computed(
         df.select(
             *keep, "word_chars", "n_symbols", "q_words",
@@ -106,11 +108,22 @@ def text_statistics(docs: DataFrame, keep: list[str], text: str = "text") -> Dat
             shiftleft(xxhash64(q_words[i], q_words[i + 1], q_words[i + 2]), q_bits) | cast(i as bigint))))""",
     )
     df = _computed(
-        df.drop("q_words"),
-        q_starts="""sort_array(transform(filter(transform(q_windows, (x, k) -> if(
+        df,
+        q_near="""filter(transform(q_windows, (x, k) -> if(
               (k > 0 and shiftright(get(q_windows, k - 1), q_bits) = shiftright(x, q_bits))
               or (k + 1 < size(q_windows) and shiftright(get(q_windows, k + 1), q_bits) = shiftright(x, q_bits)),
-              x & (shiftleft(1L, q_bits) - 1), -1L)), p -> p >= 0), p -> p))""",
+              cast(x & (shiftleft(1L, q_bits) - 1) as int), -1)), p -> p >= 0)""",
+    )
+    df = _computed(
+        df.drop("q_windows"),
+        q_same="""sort_array(transform(q_near, p ->
+            struct(xxhash64(q_words[p], q_words[p + 1], q_words[p + 2]) as h, p as p)))""",
+    )
+    df = _computed(
+        df.drop("q_words", "q_near"),
+        q_starts="""sort_array(transform(filter(transform(q_same, (x, k) -> if(
+              (k > 0 and get(q_same, k - 1).h = x.h) or (k + 1 < size(q_same) and get(q_same, k + 1).h = x.h),
+              x.p, -1)), p -> p >= 0), p -> cast(p as bigint)))""",
     )
     repeats = F.expr(
         "aggregate(transform(q_starts, (p, k) -> "
@@ -134,13 +147,14 @@ def _distance() -> Column:
     return total
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and whitening matrix of each group, from its closest rows, as one row per group."""
+def _estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean, whitening matrix and the covariance's determinant (``log_det``) of
+    the rows with equal ``keys``, as one row each."""
     names = list(FEATURES)
     d = len(names)
     aggs = [F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)]
     aggs += [(F.covar_pop(names[i], names[j]) * CONSISTENCY).alias(f"c_{i}_{j}") for i in range(d) for j in range(i + 1)]
-    est = rows.groupBy(*_GROUP).agg(*aggs)
+    est = rows.groupBy(*keys).agg(*aggs)
     for i, (_, least) in enumerate(FEATURES.values()):
         est = est.withColumn(f"c_{i}_{i}", F.col(f"c_{i}_{i}") + F.lit(least * least))
     for i in range(d):  # Cholesky factor, row by row
@@ -160,51 +174,66 @@ def _estimate(rows: DataFrame) -> DataFrame:
                     value = value - F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}")
                 value = value / F.col(f"l_{i}_{i}")
             est = _computed(est, **{f"w_{i}_{j}": value})
+    log_det = sum((2 * F.ln(f"l_{i}_{i}") for i in range(d)), F.lit(0.0)).alias("log_det")
     return est.select(
-        *_GROUP, *(f"m_{i}" for i in range(d)), *(f"w_{i}_{j}" for i in range(d) for j in range(i + 1))
+        *keys, *(f"m_{i}" for i in range(d)), *(f"w_{i}_{j}" for i in range(d) for j in range(i + 1)), log_det
     )
 
 
-def _middle(rows: DataFrame) -> DataFrame:
-    """A first estimate that junk in up to a quarter of a group can't move: the
-    median and the quartiles' range of every statistic, each for itself."""
+def _starts(rows: DataFrame) -> DataFrame:
+    """First estimates of every group, numbered by ``start``: around the median,
+    with the quartiles' range of every statistic as its spread, which junk in up
+    to a quarter of the group can't move; around the median with the least
+    spreads; and the mean and covariance of all rows."""
     quartiles = (F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"r_{i}") for i, n in enumerate(FEATURES))
-    columns = []
-    for i, (_, least) in enumerate(FEATURES.values()):
-        spread = (F.col(f"r_{i}")[2] - F.col(f"r_{i}")[0]) / 1.349  # of a normal distribution
-        columns += [F.col(f"r_{i}")[1].alias(f"m_{i}"), *(F.lit(0.0).alias(f"w_{i}_{j}") for j in range(i))]
-        columns.append((1 / F.sqrt(spread * spread + least * least)).alias(f"w_{i}_{i}"))
-    return rows.groupBy(*_GROUP).agg(*quartiles).select(*_GROUP, *columns)
+    middle = rows.groupBy(*_GROUP).agg(*quartiles)
+    found = _estimate(rows, _GROUP).drop("log_det").withColumn("start", F.lit(0))
+    for start, share in enumerate((1.0, 0.0), 1):
+        columns = []
+        for i, (_, least) in enumerate(FEATURES.values()):
+            spread = share * (F.col(f"r_{i}")[2] - F.col(f"r_{i}")[0]) / 1.349  # of a normal distribution
+            columns += [F.col(f"r_{i}")[1].alias(f"m_{i}"), *(F.lit(0.0).alias(f"w_{i}_{j}") for j in range(i))]
+            columns.append((1 / F.sqrt(spread * spread + least * least)).alias(f"w_{i}_{i}"))
+        found = found.unionByName(middle.select(*_GROUP, *columns, F.lit(start).alias("start")))
+    return found
 
 
 def _group_estimates(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimates: start from the middle of every
-    statistic, then repeatedly re-estimate from the closest SUBSET_SHARE of the
-    group's rows."""
-    est = stored(spark, _middle(rows), "quality-estimate")
+    """Minimum-covariance-determinant estimates: from each start, repeatedly
+    re-estimate from the closest SUBSET_SHARE of the group's rows; of the results,
+    the one whose covariance has the least determinant stands. Estimates and
+    bounds are written, so that their size is known and rows needn't move to them."""
+    keys = [*_GROUP, "start"]
+    est = stored(spark, _starts(rows), "quality-estimate")
     for _ in range(STEPS):
-        far = rows.join(est, _GROUP).select(*_GROUP, *FEATURES, _distance().alias("d2"))
-        bound = far.groupBy(*_GROUP).agg(F.percentile_approx("d2", SUBSET_SHARE, 1000).alias("q_bound"))
-        est = stored(spark, _estimate(far.join(bound, _GROUP).where("d2 <= q_bound")), "quality-estimate")
-    return est
+        far = rows.join(est, _GROUP).select(*keys, *FEATURES, _distance().alias("d2"))
+        bound = far.groupBy(*keys).agg(F.percentile_approx("d2", SUBSET_SHARE, 1000).alias("q_bound"))
+        bound = stored(spark, bound, "quality-bound")
+        est = stored(spark, _estimate(far.join(bound, keys).where("d2 <= q_bound"), keys), "quality-estimate")
+    values = [c for c in est.columns if c not in _GROUP]
+    best = est.groupBy(*_GROUP).agg(F.min_by(F.struct(*values), F.struct("log_det", "start")).alias("best"))
+    return stored(spark, best.select(*_GROUP, "best.*").drop("start", "log_det"), "quality-estimate")
 
 
-def judge_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text, lang, source): its
-    statistics, ``base_failed`` (fewer than MIN_WORDS words, or more than
-    MAX_REPEAT_PERCENT of them in repeated windows), ``distance`` (squared, from
-    its group's bulk; null if the floors rejected it) and ``kept``."""
-    named = docs.select(
-        "doc_id", "text",
-        F.coalesce("lang", F.lit("")).alias("g_lang"), F.coalesce("source", F.lit("")).alias("g_source"),
-    )
+def _row_hash() -> Column:
+    """All that a row's verdict depends on, as a number."""
+    return F.xxhash64(*(F.coalesce(c, F.lit("")) for c in ("lang", "source", "text")))
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    groups = (F.coalesce(c, F.lit("")).alias(g) for c, g in zip(("lang", "source"), _GROUP, strict=True))
+    return docs.select("doc_id", "text", *groups, _row_hash().alias("q_row"))
+
+
+def _judged(spark: SparkSession, docs: DataFrame, keep: list[str]) -> DataFrame:
+    """``judge_quality`` with the columns ``keep`` in place of the doc_id."""
     failed = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    stats = text_statistics(named, ["doc_id", *_GROUP]).withColumn("base_failed", F.expr(failed))
+    stats = text_statistics(_named(docs), [*keep, *_GROUP]).withColumn("base_failed", F.expr(failed))
     stats = stored(spark, stats, "quality-statistics")
     rows = stats.where("not base_failed").select("*", *(F.expr(x).alias(n) for n, (x, _) in FEATURES.items()))
-    est = _group_estimates(spark, rows)
+    est = _group_estimates(spark, rows.select(*_GROUP, *FEATURES))
     judged = rows.join(est, _GROUP, "left").withColumn("distance", _distance())
-    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    columns = [*keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     passed = judged.select(*columns, "distance", (F.col("distance") <= MAX_DISTANCE).alias("kept"))
     floor = stats.where("base_failed").select(
         *columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")
@@ -212,8 +241,18 @@ def judge_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return passed.unionByName(floor)
 
 
+def judge_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text, lang, source): its
+    statistics, ``base_failed`` (fewer than MIN_WORDS words, or more than
+    MAX_REPEAT_PERCENT of them in repeated windows), ``distance`` (squared, from
+    its group's bulk; null if the floors rejected it) and ``kept``."""
+    return _judged(spark, docs, ["doc_id"])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without those that ``judge_quality`` rejects, columns unchanged.
-    Rows that share a doc_id go together: one rejected row removes them all."""
-    rejected = judge_quality(spark, docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    Rows are judged one by one, also those that share a doc_id or have none."""
+    rejected = _judged(spark, docs, ["doc_id", "q_row"]).where("not kept").select("doc_id", "q_row").distinct()
+    rejected = stored(spark, rejected, "quality-rejected").toDF("q_id", "q_rejected")
+    same = docs["doc_id"].eqNullSafe(F.col("q_id")) & (_row_hash() == F.col("q_rejected"))
+    return docs.join(rejected, same, "left_anti")

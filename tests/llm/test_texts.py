@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -60,6 +60,21 @@ def test_text_statistics(spark, docs, rows):
     assert all(not r.kept for r in judged.values() if r.base_failed)
 
 
+def test_long_texts_without_repeats_have_none(spark):
+    docs = spark.range(1).selectExpr("id as doc_id", "array_join(transform(sequence(1, 5000000), x -> conv(x, 10, 36)), ' ') as text")
+    found = quality.text_statistics(docs, ["doc_id"]).first()
+    assert (found.n_words, found.n_repeat_words) == (5_000_000, 0)
+
+
+def test_rows_without_id_are_judged_one_by_one(spark):
+    made = [(None, text(i, 100), "en", "s") for i in range(20)] + [(None, "too short", "en", "s"), (None, None, None, None)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, source string")
+    assert sorted(r.text for r in quality.keep_good_documents(spark, docs).collect()) == sorted(r[1] for r in made[:20])
+    items = spark.createDataFrame([(1, text(3, 100))], "item_id long, text string")
+    left = decontaminate.drop_leaking_documents(spark, docs, items)
+    assert left.count() == 21 and left.where(F.col("text") == text(3, 100)).count() == 0
+
+
 def test_outliers_of_a_group_are_rejected(spark):
     plain = [(i, text(i, 100 + i % 50), "en", "s") for i in range(200)]
     junk = [(1000 + i, re.sub(" ", "$$$ ", text(i, 100)), "en", "s") for i in range(5)]
@@ -123,6 +138,53 @@ def test_short_items_leak_as_whole_runs(spark):
         assert got == [(1, 7, 1.0, (0, 0, 2)), (1, 8, 1.0, (0, 0, 2)), (3, 7, 1.0, (3, 0, 2)), (3, 8, 1.0, (3, 0, 2))]
 
 
+def test_common_phrases_of_the_benchmark_remove_only_equal_documents(spark):
+    docs = spark.createDataFrame([(1, "Yes"), (2, "yes, of course"), (3, "they said yes to it")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "yes")], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.find_leaks(spark, docs, items).collect()} == {1, 3}
+    assert {r.doc_id for r in decontaminate.drop_leaking_documents(spark, docs, items).collect()} == {2, 3}
+
+
+def test_tiles_match_a_plain_search():
+    """Against a search for the longest unmarked match, started anew for every tile."""
+    def plain(a, b):
+        free_a, free_b, covered = set(range(len(a))), set(range(len(b))), 0
+        while True:
+            best = (0, 0, 0)
+            for i in range(len(a)):
+                for j in range(len(b)):
+                    n = 0
+                    while i + n in free_a and j + n in free_b and a[i + n] == b[j + n]:
+                        n += 1
+                    best = max(best, (n, -i, -j))
+            n, i, j = best
+            if n < decontaminate.SEED_WORDS:
+                return covered
+            free_a -= set(range(-i, n - i))
+            free_b -= set(range(-j, n - j))
+            covered += n
+
+    for seed in range(40):
+        rng = np.random.default_rng(seed)
+        a, b = (rng.integers(0, 2 + seed % 3, n).astype(np.uint64) for n in (50, 30))
+        windows = defaultdict(list)
+        for i, w in enumerate(decontaminate.window_hashes(a, 5).tolist()):
+            windows[w].append(i)
+        places = [(j, w) for j, w in enumerate(decontaminate.window_hashes(b, 5).tolist()) if w in windows]
+        tiles = decontaminate.tile(decontaminate.Runs(a), decontaminate.Runs(b), decontaminate.run_starts(a, windows, b, places))
+        for i, j, n in tiles:
+            assert a[i : i + n].tolist() == b[j : j + n].tolist()
+        covered = [j + k for _, j, n in tiles for k in range(n)]
+        assert len(covered) == len(set(covered)) == plain(a.tolist(), b.tolist())
+
+
+def test_repetitive_texts_take_little_time(spark):
+    docs = spark.createDataFrame([(1, "ha " * 20_000)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "ha " * 5_000)], "item_id long, text string")
+    found = decontaminate.find_leaks(spark, docs, items).first()
+    assert (found.coverage, len(found.tiles), found.doc_words) == (1.0, 1, 20_000)
+
+
 def test_blocks_of_the_benchmark_are_done_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 10)
     made = [(i, text(i, 40)) for i in range(3)]
