@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.items import DELIVERED, decode_image, envelope_parts, image_states
 from changeflow.operators.asof import with_previous
 from changeflow.operators.normalize import cdc_type, distinct_records
-from changeflow.operators.staging import ATTRIBUTE_COLUMNS, uncastable_attributes
+from changeflow.operators.staging import ATTRIBUTE_COLUMNS, parse_attributes, uncastable_attributes
 
 RECORD_COLUMNS = [
     "event_id", "batch_id", "record_pos", "event_name", "approx_created_at", "sequence_number",
@@ -254,3 +254,28 @@ def reconcile(items: DataFrame, versions: DataFrame) -> DataFrame:
     return both.withColumn("_differing", differing).withColumn("problem", problem).filter("problem is not null").select(
         "user_id", "problem", F.coalesce(attributes, none).alias("attributes"), "source_changed_at", "dimension_updated_at"
     )
+
+
+def trace_to_versions(outcomes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Where each normalised record went.
+
+    ``outcome`` is ``skipped`` or ``rejected`` by the normaliser, ``quarantined``
+    by staging, ``version`` if the user's Type 2 version of that second has the
+    record's values, or ``superseded`` if another record of that second was
+    chosen. Records meet versions by user and second, so a busy user's spread.
+    """
+    typed = parse_attributes(outcomes)
+    held = versions.select(
+        F.col("user_id").alias("_user"), F.col("valid_from").alias("_at"), "user_scd2_id",
+        F.struct("event_type", *ATTRIBUTE_COLUMNS).alias("_version"),
+    )
+    staged = (F.col("status") == DELIVERED) & F.col("reason").isNull()
+    found = typed.join(held, staged & (F.col("user_id") == F.col("_user")) & (F.col("updated_at") == F.col("_at")), "left")
+    same = F.struct(F.col("cdc_type").alias("event_type"), *ATTRIBUTE_COLUMNS).eqNullSafe(F.col("_version"))
+    outcome = (
+        F.when(F.col("status") != DELIVERED, F.col("status"))
+        .when(F.col("reason").isNotNull(), "quarantined")
+        .when(same, "version")
+        .otherwise("superseded")
+    )
+    return found.select("batch_id", "record_pos", "event_id", "user_id", outcome.alias("outcome"), "user_scd2_id")

@@ -240,3 +240,25 @@ def consistency_audit(scd1_rows: DataFrame, versions: DataFrame, bucket: str = "
         overlaps.select("overlaps").scalar().alias("overlaps"),
         mismatch.select("scd1_mismatch").scalar().alias("scd1_mismatch"),
     )
+
+
+def partner_users_by_day(versions: DataFrame) -> DataFrame:
+    """Per day and partner with any movement: users at the end of the day, and
+    those who joined and left since the end of the day before.
+
+    A version counts for the days whose end it covers. It enters its partner on
+    the first of them and leaves on the day after the last; where a user's next
+    version has the same partner, the two cancel out, as do moves undone within
+    a day. Only counts per day are ordered by time, never the versions.
+    """
+    first, after = F.to_date("valid_from"), F.to_date("valid_to")
+    covering = versions.filter((F.col("event_type") != "D") & (first < after))
+    leaving = F.struct(F.when(~F.col("is_current"), after).alias("day"), F.lit(-1).alias("move"))
+    moves = covering.select("user_id", "partner_id", F.inline(F.array(F.struct(first.alias("day"), F.lit(1).alias("move")), leaving)))
+    net = moves.filter("day is not null").groupBy("user_id", "partner_id", "day").agg(F.sum("move").alias("move"))
+    days = net.filter("move <> 0").groupBy("day", "partner_id").agg(
+        F.count_if(F.col("move") > 0).alias("users_joined"), F.count_if(F.col("move") < 0).alias("users_left")
+    )
+    so_far = Window.partitionBy("partner_id").orderBy("day")
+    users = F.sum(F.col("users_joined") - F.col("users_left")).over(so_far)
+    return days.select("day", "partner_id", users.alias("users"), "users_joined", "users_left")

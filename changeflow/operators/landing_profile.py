@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.json_text import parse_whole
-from changeflow.operators.staging import arrival_date, parse_attributes
+from changeflow.operators.delivery import lag_seconds
+from changeflow.operators.staging import arrival_date, parse_attributes, stamped_at
 
 PARQUET_PREFIX = "landing/parquet/"
 PARQUET_SUFFIX = ".parquet"
@@ -130,6 +131,23 @@ def duplicate_notices(notices: DataFrame) -> DataFrame:
     return agg.filter(F.col("copies") >= 2)
 
 
+def notice_lag_by_file(landing: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per landing file, the seconds from its rows' newest and oldest stamp to the
+    first notice about it.
+
+    Stamps that are no time don't count. Files without a notice stay, with NULL.
+    """
+    files = landing.groupBy("object_key").agg(
+        F.max(stamped_at()).alias("newest_stamp"), F.min(stamped_at()).alias("oldest_stamp")
+    )
+    noticed = notices.groupBy("object_key").agg(F.min("event_time").alias("first_notice"))
+    return files.join(noticed, "object_key", "left").select(
+        "object_key", "newest_stamp", "oldest_stamp", "first_notice",
+        lag_seconds("newest_stamp", "first_notice").alias("lag_s"),
+        lag_seconds("oldest_stamp", "first_notice").alias("longest_lag_s"),
+    )
+
+
 def reject_summary(landing: DataFrame) -> DataFrame:
     """Quarantined rows per arrival day and reason, with their share of the day."""
     rejected = (

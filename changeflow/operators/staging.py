@@ -92,7 +92,7 @@ def _cast_attributes(df: DataFrame, attributes: str, stamp: str) -> DataFrame:
                     _raw_json(v, "program_start_date"),
                     F.try_variant_get(v, "$.program_start_date", "string"),
                     F.try_variant_get(v, "$.client_name", "string"),
-                    F.try_to_timestamp(F.col(stamp), F.lit(STAMP_PATTERN)).cast("timestamp_ntz"),
+                    stamped_at(stamp),
                 ).cast(
                     "struct<_bad_json: boolean, _raw_partner: string, _raw_program: string, _raw_date: string,"
                     " _date_text: string, client_name: string, updated_at: timestamp_ntz>"
@@ -253,6 +253,11 @@ def high_water_mark(df: DataFrame, ts_col: str = "updated_at") -> Column:
     return df.agg(F.max(ts_col)).scalar()
 
 
+def stamped_at(stamp: str = "processing_timestamp") -> Column:
+    """A landed row's stamp as a time; NULL if it is none."""
+    return F.try_to_timestamp(F.col(stamp), F.lit(STAMP_PATTERN)).cast("timestamp_ntz")
+
+
 def newer_than(df: DataFrame, mark: Column, ts_col: str = "updated_at") -> DataFrame:
     """Rows strictly newer than ``mark``; a NULL mark keeps every row."""
     return df.filter(mark.isNull() | (F.col(ts_col) > mark))

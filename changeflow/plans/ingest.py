@@ -65,7 +65,7 @@ def normalise_and_land(spark: SparkSession, records: DataFrame, invocations: Dat
     classified = normalize.classify_changes(records, invocations)
     raw = F.to_json(F.struct(*RECORD_COLUMNS))
     return land_outcomes(spark, classified.select(
-        *OUTPUT_COLUMNS, "status", F.when(F.col("status") == REJECTED, raw).alias("raw_record")
+        *OUTPUT_COLUMNS, "event_id", "status", F.when(F.col("status") == REJECTED, raw).alias("raw_record")
     ), run)
 
 
@@ -173,22 +173,33 @@ def approx_hot_users(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.hot_users(records)
 
 
-def changes_to_dimensions(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
-    """Raw change records all the way to the stored Type 2 dimension.
+def flow_to_dimensions(spark: SparkSession, folder: str, loaded_at: str | None) -> tuple[DataFrame, TableStore]:
+    """Normalise and land the change records, stage the Parquet landing with each
+    row's landing file as ``file_path``, then build and store both dimensions.
 
-    Normalise and land, stage the Parquet landing with each row's landing
-    file as ``file_path``, then build and store both dimensions.
+    Returns the normaliser's stored outcomes and the store of the models.
     """
     records, invocations = records_and_batches(spark, folder)
     run = LandingRun(run_folder(spark, "changes-to-dimensions"))
-    normalise_and_land(spark, records, invocations, run)
+    outcomes = normalise_and_land(spark, records, invocations, run)
     landed = landing.read_parquet_landing(spark, run.parquet)
     store = TableStore(spark, f"{run.root}/models")
     stage_into(store, landed, loaded_at)
     cdc = store.read("user_cdc")
     store.replace("user_scd1", scd.scd1(cdc, loaded_at))
     store.replace("user_scd2", scd.scd2(cdc, loaded_at))
-    return store.read("user_scd2")
+    return outcomes, store
+
+
+def changes_to_dimensions(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
+    """Raw change records all the way to the stored Type 2 dimension."""
+    return flow_to_dimensions(spark, folder, loaded_at)[1].read("user_scd2")
+
+
+def trace_changes(spark: SparkSession, folder: str, loaded_at: str | None = FIRST_LOAD) -> DataFrame:
+    """Every delivered record with the dimension version that holds it, or the step where it ended."""
+    outcomes, store = flow_to_dimensions(spark, folder, loaded_at)
+    return delivery.trace_to_versions(outcomes, store.read("user_scd2"))
 
 
 def change_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,6 +141,7 @@ def stage_increment(run: ModelRun, landing: DataFrame, loaded_at: str | None, fi
 
     Rows that do not cast never load and never count toward the mark; those
     that arrived on or after ``first_until`` are appended to the quarantine.
+    Rows that are neither are left out by their stamp, before they are parsed.
     The increment must match the stored log's columns and types. Returns the
     number of rows quarantined by this run.
     """
@@ -149,9 +150,9 @@ def stage_increment(run: ModelRun, landing: DataFrame, loaded_at: str | None, fi
     if store.exists("user_cdc"):
         probe = staging.staged_rows(staging.classify_landing(landing.limit(0), loaded_at))
         quality.check_schema_change(probe, store.read("user_cdc").schema)
-    counts = stage_into(
-        store, landing, loaded_at, kind="append", keep=~staging.arrived_before(first_until), mark=mark
-    )
+    keep = ~staging.arrived_before(first_until)
+    fresh = landing.filter(mark.isNull() | (staging.stamped_at() > mark) | keep)
+    counts = stage_into(store, fresh, loaded_at, kind="append", keep=keep, mark=mark)
     return counts.get("user_cdc_quarantine", 0)
 
 
@@ -205,14 +206,20 @@ def _increment_dimension(
     spark: SparkSession, folder: str, name: str, build, increment,
     first_until: str, first_load: str | None, second_load: str | None,
 ) -> DataFrame:
-    """Build dimension ``name`` on early arrivals, then upsert it above its mark."""
+    """Build dimension ``name`` on early arrivals, then upsert it above its mark.
+
+    The second run parses only rows stamped after the mark, and those once: they
+    are staged into a table of their own, which the upsert reads.
+    """
     use_utc(spark)
     run = ModelRun.fresh(spark, name.replace("_", "-"))
     landing = landing_table(spark, folder)
     first = staging.stage_changes(landing.filter(staging.arrived_before(first_until)), first_load)
     run.store.replace(name, build(first, first_load))
-    everything = staging.stage_changes(landing, second_load)
-    run.store.replace(name, increment(run.store.read(name), everything, second_load))
+    mark = staging.high_water_mark(run.store.read(name))
+    fresh = landing.filter(mark.isNull() | (staging.stamped_at() > mark))
+    run.store.replace("user_cdc_new", staging.stage_changes(fresh, second_load))
+    run.store.replace(name, increment(run.store.read(name), run.store.read("user_cdc_new"), second_load))
     return run.store.read(name)
 
 

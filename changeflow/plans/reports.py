@@ -43,6 +43,13 @@ def partner_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return history.partner_transitions(scd2_full_versions(spark, folder))
 
 
+def partner_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each partner's users at the end of every day on which some joined or left, as a stored snapshot table."""
+    store = TableStore(spark, run_folder(spark, "partner-users"))
+    store.replace("partner_users_by_day", history.partner_users_by_day(scd2_full_versions(spark, folder)))
+    return store.read("partner_users_by_day")
+
+
 def attribute_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Per tracked attribute: changes between consecutive versions and the users that saw one."""
     return history.attribute_churn(scd2_full_versions(spark, folder))
@@ -125,6 +132,12 @@ def quarantine_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return landing_profile.quarantine_by_file(landing_table(spark, folder))
 
 
+def notice_lag_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: the seconds from its newest and oldest stamp to its first notice."""
+    use_utc(spark)
+    return landing_profile.notice_lag_by_file(landing_table(spark, folder), read_table(spark, folder, "object_events"))
+
+
 def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day: staged rows, rows stamped on an earlier day, and the longest delay in days."""
     use_utc(spark)
@@ -448,3 +461,31 @@ SELECT c._id, c.op, c.captured_at, c.user_id,
         WHERE v.user_id = c.user_id AND v.valid_from <= c.captured_at AND c.captured_at < v.valid_to) AS user_scd2_id
 FROM changes c
 """
+
+NOTICE_LAG_BY_FILE_SQL = """
+SELECT f.*, first_notice, (epoch_us(first_notice) - epoch_us(newest)) / 1e6, (epoch_us(first_notice) - epoch_us(oldest)) / 1e6
+FROM (
+    SELECT object_key, max(t) AS newest, min(t) AS oldest
+    FROM (
+        SELECT object_key, CASE WHEN regexp_full_match(processing_timestamp, '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')
+            THEN TRY_CAST(processing_timestamp AS TIMESTAMP) END AS t
+        FROM landed_changes
+    ) GROUP BY ALL
+) f LEFT JOIN (SELECT object_key, min(event_time) AS first_notice FROM object_events GROUP BY ALL) n USING (object_key)
+"""
+
+# Membership at the end of every single day, compared with the day before.
+PARTNER_USERS_BY_DAY_SQL = _VERSIONS + """, days AS (
+    SELECT unnest(generate_series(min(valid_from)::DATE, max(valid_from)::DATE + 1, INTERVAL 1 DAY))::DATE AS day FROM versions
+), members AS (
+    SELECT day, user_id, partner_id FROM versions JOIN days ON valid_from < day + 1 AND day + 1 <= valid_to WHERE event_type <> 'D'
+), compared AS (
+    SELECT coalesce(t.day, y.day + 1) AS day, CASE WHEN t.day IS NULL THEN y.partner_id ELSE t.partner_id END AS partner_id,
+           t.day IS NOT NULL AS today, y.day IS NOT NULL AS yesterday
+    FROM members t FULL JOIN members y
+    ON t.day = y.day + 1 AND t.user_id = y.user_id AND coalesce(t.partner_id, -1) = coalesce(y.partner_id, -1)
+)
+SELECT day, partner_id, count(*) FILTER (today), count(*) FILTER (today AND NOT yesterday), count(*) FILTER (yesterday AND NOT today)
+FROM compared WHERE day <= (SELECT max(day) FROM days)
+GROUP BY ALL HAVING bool_or(today <> yesterday)
+"""

@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from changeflow.operators import delivery
 from changeflow.plans import ingest, reports
 from tests.oracle import as_multiset, assert_same_rows, duck
 
@@ -76,3 +77,24 @@ def test_hot_users_reported(spark, sf001):
     records = spark.read.parquet(f"{sf001}/change_records.parquet")
     n = records.select("event_id").distinct().count()
     assert all(v >= 0.005 * n for v in hot.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_record_is_traced_to_its_end(spark, data_root, folder):
+    d = str(data_root / folder)
+    outcomes, store = ingest.flow_to_dimensions(spark, d, ingest.FIRST_LOAD)
+    versions = store.read("user_scd2").collect()
+    traced = delivery.trace_to_versions(outcomes, store.read("user_scd2")).collect()
+    ends = {(r.batch_id, r.record_pos): (r.status, r.user_id, r.cdc_type, r.processing_timestamp) for r in outcomes.collect()}
+    assert len(traced) == len(ends) and {(r.batch_id, r.record_pos) for r in traced} == set(ends)
+    by_second = {(v.user_id, str(v.valid_from)): v for v in versions}
+    for r in traced:
+        status, user, kind, stamp = ends[r.batch_id, r.record_pos]
+        if status != "delivered":
+            assert (r.outcome, r.user_id, r.user_scd2_id) == (status, None, None)
+        elif r.outcome != "quarantined":
+            held = by_second[user, stamp]
+            assert (r.user_id, r.user_scd2_id) == (user, held.user_scd2_id)
+            assert r.outcome == "superseded" or held.event_type == kind
+    assert {v.user_scd2_id for v in versions} == {r.user_scd2_id for r in traced if r.outcome == "version"}
+    assert store.read("user_cdc_quarantine").count() == sum(r.outcome == "quarantined" for r in traced)

@@ -101,3 +101,19 @@ def test_restaging_twice_gives_the_same_table(spark, sf001):
     models.restage_day(landing, target, "2025-10-05", models.SECOND_LOAD)
     twice = models.read_partitioned_staging(spark, target).collect()
     assert sorted(map(repr, once)) == sorted(map(repr, twice))
+
+
+def test_increments_leave_old_rows_out_before_parsing(spark, sf001, monkeypatch):
+    """Only rows after the mark reach the parser in the second run."""
+    seen = []
+    stage = models.staging.stage_changes
+
+    def counted(landing, *args, **kwargs):
+        seen.append(landing.count())
+        return stage(landing, *args, **kwargs)
+
+    monkeypatch.setattr(models.staging, "stage_changes", counted)
+    models.scd2_increment(spark, sf001)
+    first, second = seen
+    total = models.landing_table(spark, sf001).count()
+    assert 0 < second and first + second <= total

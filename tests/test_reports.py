@@ -29,6 +29,8 @@ CASES = [
     ("quarantine_by_file", reports.QUARANTINE_BY_FILE_SQL),
     ("late_arrivals_by_day", reports.LATE_ARRIVALS_BY_DAY_SQL),
     ("reject_summary", reports.REJECT_SUMMARY_SQL),
+    ("notice_lag_by_file", reports.NOTICE_LAG_BY_FILE_SQL),
+    ("partner_users_by_day", reports.PARTNER_USERS_BY_DAY_SQL),
 ]
 
 
