@@ -27,7 +27,7 @@ from changeflow.operators import normalize
 from changeflow.operators.delivery import RECORD_COLUMNS
 from changeflow.operators.normalize import PARTITION_COLUMNS, ndjson_lines
 from changeflow.session import session_setting, state_partitions
-from changeflow.sources.landing import ENVELOPE_FIELDS
+from changeflow.sources.landing import ENVELOPE_FIELDS, balanced_by_date
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -144,26 +144,30 @@ def start_outcomes(
 def start_landing(
     spark: SparkSession, layout: StreamLayout, policy: FlushPolicy = FlushPolicy(), catch_up: bool = False
 ) -> list[StreamingQuery]:
-    """Stages two to four: NDJSON, Parquet and error sinks fed by the outcomes."""
+    """Stages two to four: NDJSON, Parquet and error sinks fed by the outcomes.
+
+    Rows of a date meet before they are written, so that files follow the size
+    of the data and not the number of tasks.
+    """
     outcomes = spark.readStream.schema(OUTCOME_SCHEMA).parquet(layout.outcomes)
     delivered = outcomes.filter(F.col("status") == DELIVERED)
     rejected = outcomes.filter(F.col("status") == REJECTED)
 
     json_writer = (
-        ndjson_lines(delivered).writeStream.format("text")
+        balanced_by_date(ndjson_lines(delivered)).writeStream.format("text")
         .partitionBy(*PARTITION_COLUMNS)
         .option("compression", "gzip")
         .option("maxRecordsPerFile", policy.json_records_per_file)
         .option("checkpointLocation", layout.checkpoint("json"))
     )
     parquet_writer = (
-        delivered.select(*ENVELOPE_FIELDS, *PARTITION_COLUMNS).writeStream.format("parquet")
+        balanced_by_date(delivered.select(*ENVELOPE_FIELDS, *PARTITION_COLUMNS)).writeStream.format("parquet")
         .partitionBy(*PARTITION_COLUMNS)
         .option("maxRecordsPerFile", policy.parquet_records_per_file)
         .option("checkpointLocation", layout.checkpoint("parquet"))
     )
     error_writer = (
-        rejected.select(F.col("raw_record").alias("value"), *PARTITION_COLUMNS).writeStream.format("text")
+        balanced_by_date(rejected.select(F.col("raw_record").alias("value"), *PARTITION_COLUMNS)).writeStream.format("text")
         .partitionBy(*PARTITION_COLUMNS)
         .option("compression", "gzip")
         .option("checkpointLocation", layout.checkpoint("errors"))

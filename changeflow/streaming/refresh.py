@@ -146,13 +146,17 @@ def rebuild_dimensions(store: TableStore, new_staged: DataFrame, loaded_at: str
 
 
 def stage_and_rebuild(store: TableStore, landed_rows: DataFrame, loaded_at: str | dt.datetime | None, tag: str) -> None:
-    """Append the staged form of ``landed_rows`` and rebuild affected users."""
+    """Append the staged form of ``landed_rows`` and rebuild affected users.
+
+    Rows meet by bucket before they are written: a bucket then gets a file or a
+    few by its size, not one from every task.
+    """
     classified = staging.classify_landing(landed_rows, loaded_at)
     outputs = {
         "user_cdc": (staging.STAGED, [*staging.STAGED_COLUMNS, USER_BUCKET]),
         "user_cdc_quarantine": (staging.QUARANTINED, staging.QUARANTINE_COLUMNS),
     }
-    rows = staging.outcome_rows(classified).withColumn(USER_BUCKET, user_bucket())
+    rows = staging.outcome_rows(classified).withColumn(USER_BUCKET, user_bucket()).hint("rebalance", USER_BUCKET)
     store.write_outcomes(rows, "_outcome", outputs, kind="append", tag=tag, sub_partition=USER_BUCKET)
     own_part = [c[2] for c in store.commits("user_cdc") if c[3] == tag]
     reader = store.spark.read.schema(store.schema("user_cdc"))
