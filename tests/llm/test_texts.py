@@ -66,6 +66,14 @@ def test_long_texts_without_repeats_have_none(spark):
     assert (found.n_words, found.n_repeat_words) == (5_000_000, 0)
 
 
+def test_texts_do_not_move_to_their_verdicts(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c", "en", "web", 5)], "doc_id long, text string, lang string, source string, n int")
+    kept = quality.keep_good_documents(spark, docs)
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert kept.schema == docs.schema and "doc_id" in plan and "LeftAnti" not in plan
+
+
 def test_rows_without_id_are_judged_one_by_one(spark):
     made = [(None, text(i, 100), "en", "s") for i in range(20)] + [(None, "too short", "en", "s"), (None, None, None, None)]
     docs = spark.createDataFrame(made, "doc_id long, text string, lang string, source string")
