@@ -23,15 +23,17 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.storage import stored
 from changeflow.llm.tokens import slices
-from changeflow.llm.words import window_hashes, word_hashes
+from changeflow.llm.words import HASHED_CHARS, window_hashes, word_hashes
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.5
@@ -173,9 +175,9 @@ def _leaks_of(docs: DataFrame, items: list[tuple[int, str]], min_coverage: float
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[int, Runs] = {}
         for batch in batches:
-            texts, doc_ids = batch["text"].to_pylist(), batch["doc_id"].to_pylist()
-            for part in slices([len(t or "") for t in texts], 1 << 20):
-                own, own_ends = word_hashes(texts[part])
+            doc_ids = batch["doc_id"].to_pylist()
+            for part in slices(pc.binary_length(batch["text"]).fill_null(0).to_pylist(), HASHED_CHARS):
+                own, own_ends = word_hashes(batch["text"][part].to_pylist())
                 lengths = np.diff(own_ends, prepend=0).tolist()
                 rows = [
                     (doc_ids[part][k], items[item][0], 1.0, lengths[k], [(at, 0, n)])
@@ -230,10 +232,9 @@ def find_leaks(
     doc_id, item_id, the ``coverage`` of the item, the document's number of words
     and the ``tiles``."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = spark.createDataFrame([], _FOUND)
-    for block in _blocks(benchmark):
-        found = found.unionByName(stored(spark, _leaks_of(docs, block, min_coverage), "leaks"))
-    return found
+    found = [stored(spark, _leaks_of(docs, block, min_coverage), "leaks") for block in _blocks(benchmark)]
+    # An empty table made here would cost every executor more Python processes to read it.
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], _FOUND)
 
 
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from changeflow.llm.components import merged
 from changeflow.llm.counts import with_counts
 from changeflow.llm.storage import stored
 from changeflow.llm.tokens import slices
-from changeflow.llm.words import mixed, window_hashes, word_hashes
+from changeflow.llm.words import HASHED_CHARS, mixed, window_hashes, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
@@ -51,7 +51,7 @@ _NO_ID = (1 << 63) - 1
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """Each text's distinct shingles, sorted."""
     sets = []
-    for part in slices([len(t or "") for t in texts], 1 << 20):
+    for part in slices([len(t or "") for t in texts], HASHED_CHARS):
         words, ends = word_hashes(texts[part])
         windows = window_hashes(words, SHINGLE)
         start = 0

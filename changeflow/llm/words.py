@@ -7,12 +7,17 @@ where those characters stand for themselves.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 
+#: Characters of text to hash at once. The arrays for it take some fifty bytes a
+#: character, and a worker process keeps much of what it once took.
+HASHED_CHARS = 1 << 18
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_USUAL_BITS = 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -27,9 +32,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the factor and of its inverse, for 2**bits bytes of text."""
+    """Powers of the factor and of its inverse, for 2**bits bytes of text. Only the
+    last table is kept; all but very long texts need the same."""
     size = 1 << bits
     out = []
     for factor in (_FACTOR, _INVERSE):
@@ -46,7 +52,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(b"\n".join([*data, b""]), dtype=np.uint8)
     edges = np.flatnonzero(np.diff(_SPACE[raw], prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(max(16, int(len(raw)).bit_length()))
+    up, down = _powers(max(_USUAL_BITS, int(len(raw)).bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[raw] * up[: len(raw)], dtype=np.uint64)])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts])
     text_ends = np.cumsum([len(x) + 1 for x in data])
@@ -64,7 +70,7 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of spans of code points."""
-    up, down = _powers(max(16, int(len(codes)).bit_length()))
+    up, down = _powers(max(_USUAL_BITS, int(len(codes)).bit_length()))
     spread = mixed(codes.astype(np.uint64) + np.uint64(1)) * up[: len(codes)]
     sums = np.append(np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64))
     return mixed((sums[ends] - sums[starts]) * down[starts])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -202,6 +203,25 @@ def test_blocks_of_the_benchmark_are_done_one_by_one(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_found_passages_are_read_without_python_processes(spark):
+    made = [(i, text(i, 40)) for i in range(2)]
+    docs, items = spark.createDataFrame(made, "doc_id long, text string"), spark.createDataFrame(made, "item_id long, text string")
+    found = decontaminate.find_leaks(spark, docs, items)
+    assert "ExistingRDD" not in found._jdf.queryExecution().toString()
+    assert found.count() == 2
+
+
+def test_hashing_many_texts_takes_memory_for_few():
+    texts = [text(k, 20_000) for k in range(40)]  # 3 MB
+    similar.shingle_sets(texts[:1])
+    tracemalloc.start()
+    try:
+        assert len(similar.shingle_sets(texts)) == 40
+        assert tracemalloc.get_traced_memory()[1] < 25 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_packed_sequences_hold_all_tokens(spark, docs, rows):
     file = tokens.tokenizer_file("byte_bpe_50k.json")
     pieces = stored(spark, packing.cut_documents(docs, file, size=256), "packing-test")
