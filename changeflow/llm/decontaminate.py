@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.storage import stored
+from changeflow.llm.storage import at_hand, stored
 from changeflow.llm.tokens import slices
 from changeflow.llm.words import HASHED_CHARS, window_hashes, word_hashes
 
@@ -247,5 +247,5 @@ def drop_leaking_documents(spark: SparkSession, docs: DataFrame, benchmark: Data
     number = F.coalesce(docs["doc_id"].cast("long"), by_text)
     leaks = find_leaks(spark, docs.select(number.alias("doc_id"), "text"), benchmark)
     leaks = leaks.where(f"tiles[0].length >= {SEED_WORDS} or tiles[0].length = doc_words")
-    leaking = stored(spark, leaks.select("doc_id").distinct(), "leaking").toDF("leaking_id")
+    leaking = at_hand(stored(spark, leaks.select("doc_id").distinct(), "leaking").toDF("leaking_id"))
     return docs.join(leaking, number == F.col("leaking_id"), "left_anti")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.components import merged
 from changeflow.llm.counts import with_counts
-from changeflow.llm.storage import stored
+from changeflow.llm.storage import at_hand, stored
 from changeflow.llm.tokens import slices
 from changeflow.llm.words import HASHED_CHARS, mixed, window_hashes, word_hashes
 
@@ -234,7 +234,7 @@ def link_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # Further copies are left out. Their ids make a small table, so that no texts
     # need to move for it; a doc_id that also has a text of its own isn't in it.
     further = copies.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("first")).alias("copy")).where("copy").select("doc_id")
-    ones = texts.join(stored(spark, further, "similar-further"), "doc_id", "left_anti")
+    ones = texts.join(at_hand(stored(spark, further, "similar-further")), "doc_id", "left_anti")
     size = copies.where("doc_id = first").agg(F.sum("bytes")).first()[0] or 0
     sized = stored(spark, with_counts(ones, _extract, _resolve, _SETS, size=size), "similar-sets")
     labels = _components(spark, sized.where(f"shingles is not null and doc_id <> {_NO_ID}").drop("digest", "n_shingles"))
@@ -252,10 +252,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every component, columns unchanged: the one
     the component is called by. Of repeated rows one stays; rows without a doc_id
     all stay, since nothing tells them apart."""
-    linked = stored(spark, link_similar(spark, docs).where("doc_id is not null"), "similar-linked")
-    extra = linked.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = linked.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    linked = link_similar(spark, docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("extra"), (F.count("*") > 1).alias("repeated")
+    )
+    linked = stored(spark, linked.where("extra or repeated"), "similar-linked")
+    extra = at_hand(linked.where("extra").select("doc_id"))
     kept = docs.join(extra, docs["doc_id"] == extra["doc_id"], "left_anti")
+    repeated = at_hand(linked.where("not extra").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
     once = kept.join(repeated, kept["doc_id"] == repeated["doc_id"], "left_anti")
     again = kept.join(repeated, kept["doc_id"] == repeated["doc_id"], "left_semi")
     return once.union(again.dropDuplicates(["doc_id", "text"]))

@@ -13,10 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.llm import chat, decontaminate, language_model, packing, quality, similar, token_store, tokens, url_filter, warc
+from changeflow.llm import chat, decontaminate, language_model, packing, quality, similar, storage, token_store, tokens, url_filter, warc
 from changeflow.llm.html_text import extract_text, visible_text
 from changeflow.llm.storage import stored
-from changeflow.session import run_folder
+from changeflow.session import run_folder, session_setting
 
 WORDS = [f"w{i}" for i in range(300)]
 
@@ -342,6 +342,20 @@ def test_similar_rows_without_id_and_repeated_ones(spark, odd):
     assert sorted(kept, key=str) == [1, 2, None, None, None]
 
 
+def test_documents_are_dropped_without_moving_texts(spark, docs, rows, monkeypatch):
+    benchmark = spark.createDataFrame([(1, rows[20][1])], "item_id long, text string")
+    drops = [lambda: similar.keep_one_of_similar(spark, docs), lambda: decontaminate.drop_leaking_documents(spark, docs, benchmark)]
+    # As if the ids were too many for Spark to send them round unasked.
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for drop, gone in zip(drops, [{4, 7, 8, 9}, {20}], strict=True):
+            left = drop()
+            assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+            assert sorted(r.doc_id for r in left.collect()) == [i for i, _ in rows if i not in gone]
+            with monkeypatch.context() as patch:
+                patch.setattr(storage, "IDS_AT_HAND", 0)
+                assert sorted(drop().collect()) == sorted(left.collect())
+
+
 def test_every_odd_row_gets_its_result(spark, odd):
     assert language_model.score_documents(spark, odd).count() == 7
     assert quality.judge_quality(spark, odd).count() == 7
